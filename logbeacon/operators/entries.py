@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from logbeacon.functions.categories import log_level
 from logbeacon.functions.timeparse import iso_timestamp
+from logbeacon.sources.messages import parsed_once
 
 ENTRY_SOURCE = "kafka-consumer"
 DEFAULT_STATUS = 200
@@ -29,32 +30,30 @@ DISPLAY_COLUMNS = ENTRY_COLUMNS + ["level", "message", "id"]
 ALARM_WORDS = ("anomaly", "timeout", "error")
 
 
-def _field(body: Column, name: str) -> Column:
-    return F.try_variant_get(body, f"$.{name}", "variant")
+# Fields the dashboard reads.  Integer candidates and the time stay JSON
+# values (VARIANT) so that their JSON type can be tested; text fields are
+# read as text.  The corrupt-record column marks bodies that are not one
+# JSON object.
+ENTRY_BODY_SCHEMA = (
+    "struct<timestamp: variant, status_code: variant, status: variant, response_time: variant, "
+    "responseTime: variant, ip: string, method: string, endpoint: string, user_id: string, userId: string, "
+    "session_id: string, sessionId: string, _corrupt: string>"
+)
+STRICT_JSON = {"allowSingleQuotes": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
 
 
-def _json_type(value: Column) -> Column:
-    return F.schema_of_variant(value)
-
-
-def _json_int(body: Column, name: str) -> Column:
-    """The field when it is a JSON integer within 32 bits, else NULL."""
-    value = _field(body, name)
-    return F.when(_json_type(value) == "BIGINT", F.try_variant_get(value, "$", "int"))
-
-
-def _json_text(body: Column, name: str) -> Column:
-    return F.try_variant_get(body, f"$.{name}", "string")
+def _json_int(value: Column) -> Column:
+    """The value when it is a JSON integer within 32 bits, else NULL."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "int"))
 
 
 def _non_empty(c: Column) -> Column:
     return F.when(c != "", c)
 
 
-def _event_time(body: Column, fallback: Column) -> Column:
+def _event_time(value: Column, fallback: Column) -> Column:
     """ISO-8601 text, or a JSON number of epoch milliseconds, else the fallback."""
-    value = _field(body, "timestamp")
-    kind = _json_type(value)
+    kind = F.schema_of_variant(value)
     is_number = (kind == "BIGINT") | (kind == "DOUBLE") | (kind == "FLOAT") | kind.startswith("DECIMAL")
     millis = F.try_variant_get(value, "$", "decimal(38,6)")
     from_millis = F.timestamp_micros((millis * F.lit(1000)).try_cast("bigint"))
@@ -69,23 +68,25 @@ def normalize_entries(messages: DataFrame) -> DataFrame:
     status: the first of status_code, status that is a JSON integer, else
     200.  response_time: response_time, else responseTime (0 is kept).
     user_id / session_id also accept userId / sessionId; empty text is
-    missing.  The time falls back to the broker time.
+    missing.  The time falls back to the broker time.  The body is parsed
+    once, into only the fields read here.
     """
-    body = F.try_parse_json("msg_value")
-    parsed = messages.select("msg_offset", "broker_ts", body.alias("body"))
-    objects = parsed.where(_json_type(F.col("body")).startswith("OBJECT"))
+    body = F.from_json("msg_value", ENTRY_BODY_SCHEMA, STRICT_JSON)
+    has_text = (F.trim("msg_value") != "").alias("has_text")
+    parsed = parsed_once(messages, ("msg_offset", "broker_ts", has_text), body)
+    objects = parsed.where(F.col("has_text") & F.col("body").isNotNull() & F.col("body._corrupt").isNull())
     b = F.col("body")
     return objects.select(
         "msg_offset",
-        _event_time(b, F.col("broker_ts")).alias("timestamp"),
+        _event_time(b["timestamp"], F.col("broker_ts")).alias("timestamp"),
         F.lit(ENTRY_SOURCE).alias("source"),
-        _json_text(b, "ip").alias("ip"),
-        _json_text(b, "method").alias("method"),
-        _json_text(b, "endpoint").alias("endpoint"),
-        F.coalesce(_json_int(b, "status_code"), _json_int(b, "status"), F.lit(DEFAULT_STATUS)).alias("status"),
-        F.coalesce(_json_int(b, "response_time"), _json_int(b, "responseTime")).alias("response_time"),
-        F.coalesce(_non_empty(_json_text(b, "user_id")), _non_empty(_json_text(b, "userId"))).alias("user_id"),
-        F.coalesce(_non_empty(_json_text(b, "session_id")), _non_empty(_json_text(b, "sessionId"))).alias("session_id"),
+        b["ip"].alias("ip"),
+        b["method"].alias("method"),
+        b["endpoint"].alias("endpoint"),
+        F.coalesce(_json_int(b["status_code"]), _json_int(b["status"]), F.lit(DEFAULT_STATUS)).alias("status"),
+        F.coalesce(_json_int(b["response_time"]), _json_int(b["responseTime"])).alias("response_time"),
+        F.coalesce(_non_empty(b["user_id"]), _non_empty(b["userId"])).alias("user_id"),
+        F.coalesce(_non_empty(b["session_id"]), _non_empty(b["sessionId"])).alias("session_id"),
     )
 
 

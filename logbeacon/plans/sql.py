@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from logbeacon.operators.enrich import enrich_logs, timed_logs
 from logbeacon.operators.entries import ENTRY_SOURCE
 from logbeacon.operators.windows import window_anomalies, windowed_metrics
 from logbeacon.plans.common import REPORT_AS_OF, prepare
+from logbeacon.session import fresh_dir
 from logbeacon.sources.tables import request_logs, sql_requests
 
 log = logging.getLogger(__name__)
@@ -169,27 +171,35 @@ def query_box_result(spark: SparkSession, text: str | None) -> tuple[str, str |
     return "ok", None, rows
 
 
-def sql_box(spark: SparkSession, submissions: DataFrame) -> DataFrame:
+def _run_one(spark: SparkSession, text_id: int, text: str | None, output: str) -> tuple[int, str, str | None]:
+    status, error, rows = query_box_result(spark, text)
+    if rows is None:
+        return text_id, status, error
+    try:
+        rows.write.mode("overwrite").parquet(f"{output}/text_id={text_id}")
+    except PySparkException as exc:  # errors raised while running, e.g. a failed cast
+        return text_id, "failed", str(exc).splitlines()[0][:500]
+    return text_id, "ok", None
+
+
+def sql_box(spark: SparkSession, submissions: DataFrame, output: str, concurrency: int | None = None) -> DataFrame:
     """Run every submitted text over the registered views and return its rows.
 
     One output row per result row (``row`` is the row as JSON), or a single
     row with NULL ``row`` for a rejected, failed or empty result.  Identical
-    texts are planned once; all results form one union, so the work runs as
-    one Spark job and no result passes through the driver.
+    texts run once.  Each text is its own Spark job writing its rows to its
+    own folder under ``output``; several jobs run at once so the cluster is
+    shared by the queries, and no result passes through the driver.
     """
     texts = [r["query_text"] for r in submissions.select("query_text").distinct().collect()]
-    outcomes, parts = [], []
-    for i, text in enumerate(texts):
-        status, error, rows = query_box_result(spark, text)
-        outcomes.append((i, text, status, error))
-        if rows is not None:
-            parts.append(rows.select(F.lit(i).alias("text_id"), "row"))
+    workers = concurrency or max(1, min(16, spark.sparkContext.defaultParallelism))
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        done = list(pool.map(lambda item: _run_one(spark, item[0], item[1], output), enumerate(texts)))
+    outcomes = [(i, texts[i], status, error) for i, status, error in done]
     outcome_df = spark.createDataFrame(outcomes, "text_id int, query_text string, status string, error string")
     keyed = submissions.join(F.broadcast(outcome_df), submissions["query_text"].eqNullSafe(outcome_df["query_text"]))
-    if parts:
-        results = parts[0]
-        for p in parts[1:]:
-            results = results.unionByName(p)
+    if any(status == "ok" for _, _, status, _ in outcomes):
+        results = spark.read.schema("row string, text_id int").parquet(output)
         out = keyed.join(results, "text_id", "left")
     else:
         out = keyed.withColumn("row", F.lit(None).cast("string"))
@@ -199,4 +209,4 @@ def sql_box(spark: SparkSession, submissions: DataFrame) -> DataFrame:
 def run_sql_box_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every SQL text submitted to the query box against the logs view."""
     _register(spark, data_dir)
-    return sql_box(spark, sql_requests(spark, data_dir))
+    return sql_box(spark, sql_requests(spark, data_dir), fresh_dir(spark, "sql_box"))

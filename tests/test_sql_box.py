@@ -14,11 +14,11 @@ def submissions(spark, texts):
     return spark.createDataFrame(rows, "request_id bigint, client_id string, query_text string")
 
 
-def test_rejects_empty_and_refuses_non_queries(spark, small_dir):
+def test_rejects_empty_and_refuses_non_queries(spark, small_dir, scratch):
     sql.register_log_views(spark, request_logs(spark, small_dir))
     texts = [None, "", "  \n\t ", "DROP TABLE logs", "SELEC * FRM logs", "SELECT count(*) AS n FROM logs;",
              "SELECT 1 AS one -- trailing comment", "CREATE TABLE x AS SELECT 1", "SELECT * FROM missing_table"]
-    out = sql.sql_box(spark, submissions(spark, texts)).collect()
+    out = sql.sql_box(spark, submissions(spark, texts), f"{scratch}/box").collect()
     status = {}
     for r in out:
         status.setdefault(r["request_id"], set()).add(r["status"])
@@ -30,10 +30,10 @@ def test_rejects_empty_and_refuses_non_queries(spark, small_dir):
     assert n == [spark.table("logs").count()]
 
 
-def test_results_equal_direct_sql(spark, small_dir):
+def test_results_equal_direct_sql(spark, small_dir, scratch):
     sql.register_log_views(spark, request_logs(spark, small_dir))
     text = "SELECT endpoint, count(*) AS hits FROM logs WHERE status >= 400 GROUP BY endpoint"
-    out = sql.sql_box(spark, submissions(spark, [text, text])).collect()
+    out = sql.sql_box(spark, submissions(spark, [text, text]), f"{scratch}/box").collect()
     direct = Counter((r["endpoint"], r["hits"]) for r in spark.sql(text).collect())
     for rid in (0, 1):
         rows = Counter((json.loads(r["row"]).get("endpoint"), json.loads(r["row"])["hits"]) for r in out if r["request_id"] == rid)
