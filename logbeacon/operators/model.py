@@ -62,16 +62,15 @@ def _scaled(name: str, scale: Column) -> Column:
 def scaled_features(logs: DataFrame) -> DataFrame:
     """Each feature divided by its sample standard deviation over training rows.
 
-    The three deviations come from one scalar aggregate that Catalyst merges
-    into a single subquery; rows are not centred.  A zero deviation gives 0.
+    The three deviations come from one aggregate (one row, read on the
+    driver) and are inlined as literals; rows are not centred.  A zero
+    deviation gives 0.
     """
     rows = training_rows(logs)
-    stats = rows.agg(*[F.stddev_samp(F.col(n).cast("double")).alias(n) for n in MODEL_FEATURES])
+    stats = rows.agg(*[F.stddev_samp(F.col(n).cast("double")).alias(n) for n in MODEL_FEATURES]).first()
     names = ("scaled_latency", "scaled_status", "scaled_bytes")
-    return rows.select(
-        "log_id",
-        *[_scaled(n, stats.select(n).scalar()).alias(out) for n, out in zip(MODEL_FEATURES, names)],
-    )
+    scales = [F.lit(stats[n]).cast("double") for n in MODEL_FEATURES]
+    return rows.select("log_id", *[_scaled(n, s).alias(out) for n, s, out in zip(MODEL_FEATURES, scales, names)])
 
 
 def model_frame(spark: SparkSession, model: ClusterModel, trained_at: dt.datetime | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from logbeacon.operators import dashboard, reports, windows
 from logbeacon.operators.enrich import distinct_request_logs, enrich_logs, timed_logs
 from logbeacon.operators.scoring import rule_scores
 from logbeacon.plans.common import REPORT_AS_OF, prepare
-from logbeacon.session import fresh_dir
+from logbeacon.session import cut_lineage, fresh_dir
 from logbeacon.sources.tables import request_logs
 
 
@@ -52,7 +52,8 @@ def run_window_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_relative_traffic_spikes(spark: SparkSession, data_dir: str, factor: float = 3.0) -> DataFrame:
     """Windows with more than three times the mean window request count."""
-    return windows.relative_traffic_spikes(windows.windowed_metrics(_logs(spark, data_dir)), factor)
+    metrics = cut_lineage(windows.windowed_metrics(_logs(spark, data_dir)).drop("unique_ips"))
+    return windows.relative_traffic_spikes(metrics, factor)
 
 
 def run_sliding_endpoint_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

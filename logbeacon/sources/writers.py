@@ -50,8 +50,16 @@ def export_json_lines(logs: DataFrame, path: str) -> None:
     logs.write.mode("overwrite").options(**JSON_WRITE_OPTIONS).json(path)
 
 
-def read_json_lines(spark: SparkSession, path: str, schema=REQUEST_LOG_SCHEMA) -> DataFrame:
-    return spark.read.schema(schema).options(timestampFormat=JSON_TIMESTAMP_FORMAT, timeZone="UTC").json(path)
+def read_json_lines(spark: SparkSession, path: str, schema=REQUEST_LOG_SCHEMA, array_form: bool = False) -> DataFrame:
+    """Read JSON Lines back with a fixed schema.
+
+    ``array_form`` reads files that each hold one JSON array of rows instead
+    (such a file cannot be split, so it is read by one task per file).
+    """
+    reader = spark.read.schema(schema).options(timestampFormat=JSON_TIMESTAMP_FORMAT, timeZone="UTC")
+    if array_form:
+        reader = reader.option("multiLine", "true")
+    return reader.json(path)
 
 
 def keyed_json_messages(logs: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logbeacon.operators.enrich import enrich_logs
 from logbeacon.operators.entries import normalize_entries
 from logbeacon.operators.live import live_window_measures
-from logbeacon.operators.scoring import ClusterModel, score_with_fallback
+from logbeacon.operators.scoring import ClusterModel, route_by_method, score_with_fallback
 from logbeacon.operators.windows import window_anomalies, windowed_metrics
 from logbeacon.schema import ENRICHED_COLUMNS, PARTITION_COLUMNS, RAW_LOG_COLUMNS, SCORE_COLUMNS
 from logbeacon.sources.messages import parse_json_logs
@@ -65,9 +65,11 @@ def start_scoring(
     checkpoint, so switching method between runs never mixes progress.  The
     optional console view prints the key columns of scored rows untruncated.
     """
-    scored = score_with_fallback(enriched_messages(messages), model, use_model).select(*SCORED_STREAM_COLUMNS)
+    scored = score_with_fallback(enriched_messages(messages), model, use_model)
+    rule_rows, model_rows = route_by_method(scored)
     method_is_model = use_model and model is not None
-    output, label = (model_output, "model") if method_is_model else (rule_output, "rule")
+    rows, output, label = (model_rows, model_output, "model") if method_is_model else (rule_rows, rule_output, "rule")
+    scored = rows.select(*SCORED_STREAM_COLUMNS)
     queries = [_partitioned_sink(scored, output, f"{checkpoint_root}/{label}", trigger, None)]
     if console:
         view = scored.select("timestamp", "ip", "endpoint", "is_anomaly", "anomaly_type", "ml_confidence", "detection_method")

@@ -116,3 +116,15 @@ def test_merged_schema_read_of_required_columns(spark, scratch):
     spark.range(1).select(F.lit(2).alias("a"), F.lit("x").alias("b")).write.mode("append").parquet(path)
     got = sorted(writers.read_table(spark, path, merge_schema=True).collect())
     assert [tuple(r) for r in got] == [(1, None), (2, "x")]
+
+
+def test_json_array_form_reads_the_same_rows(spark, small_dir, scratch):
+    import json as _json
+
+    logs = request_logs(spark, small_dir)
+    rows = [_json.loads(r) for r in logs.select(F.to_json(F.struct("*"), writers.JSON_WRITE_OPTIONS)).toPandas().iloc[:, 0]]
+    path = f"{scratch}/array.json"
+    with open(path, "w", encoding="utf-8") as fh:
+        _json.dump(rows, fh, ensure_ascii=False)
+    back = writers.read_json_lines(spark, path, array_form=True)
+    assert bag(back) == bag(logs)
