@@ -1,16 +1,21 @@
-"""Layout jobs of a stored log table: compaction with clustering, and a file profile."""
+"""Layout jobs of a stored log table: Z-order compaction and a file profile."""
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logbeacon.schema import PARTITION_COLUMNS
 
 CLUSTER_COLUMNS = ("endpoint", "status_code")
 ROWS_PER_FILE = 2_000_000
+# Z-order resolution: 2**8 range buckets per column, cut points from at most
+# this many sampled values.
+ZORDER_BITS = 8
+SAMPLE_ROWS = 100_000
+SEED = 42
 
 
 def table_file_profile(table: DataFrame) -> DataFrame:
@@ -27,20 +32,64 @@ def table_file_profile(table: DataFrame) -> DataFrame:
     )
 
 
-def compact_table(spark: SparkSession, source: str, target: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Rewrite a partitioned table into fewer, larger files clustered on endpoint and status.
+def sampled_boundaries(table: DataFrame, column: str, buckets: int, total: int, sample_rows: int = SAMPLE_ROWS) -> list:
+    """About ``buckets - 1`` ascending cut points of a column from a bounded random sample."""
+    fraction = min(1.0, sample_rows / max(total, 1))
+    sample = table.select(column).where(F.col(column).isNotNull()).sample(fraction=fraction, seed=SEED)
+    values = sorted(r[0] for r in sample.collect())
+    if not values:
+        return []
+    cuts = [values[min(len(values) - 1, (i * len(values)) // buckets)] for i in range(1, buckets)]
+    return sorted(set(cuts))
 
-    Rows are range-partitioned on (date, hour, endpoint, status_code) into
-    about ``rows / rows_per_file`` tasks, so each task holds one contiguous
-    key range and writes one file per partition it touches; rows are sorted
-    within each task, so every file (and row group) covers a narrow slice
-    of endpoints and statuses.  The source is only read; the result goes to
-    ``target``, which readers of the source never see half-written.
+
+def range_bucket(column: Column, cuts: list) -> Column:
+    """Order-preserving bucket of a value: NULL is 0, else 1 + number of cut points at or below it."""
+    if not cuts:
+        return F.when(column.isNull(), F.lit(0)).otherwise(F.lit(1))
+    bounds = F.array(*[F.lit(c) for c in cuts])
+    return F.when(column.isNull(), F.lit(0)).otherwise(F.size(F.filter(bounds, lambda b: b <= column)) + 1)
+
+
+def z_value(buckets: list[Column], bits: int) -> Column:
+    """Interleave the low ``bits`` bits of each bucket id (Morton order)."""
+    z = F.lit(0).cast("long")
+    n = len(buckets)
+    for bit in range(bits):
+        for i, b in enumerate(buckets):
+            one = F.shiftright(b.cast("long"), bit).bitwiseAND(F.lit(1))
+            z = z.bitwiseOR(F.shiftleft(one, bit * n + i))
+    return z
+
+
+def compact_table(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    rows_per_file: int = ROWS_PER_FILE,
+    cluster_columns: tuple[str, ...] = CLUSTER_COLUMNS,
+    bits: int = ZORDER_BITS,
+) -> DataFrame:
+    """Rewrite a partitioned table into fewer, larger files Z-ordered on the cluster columns.
+
+    Each cluster column is mapped to an order-preserving bucket (cut points
+    from a bounded sample, so the driver never sees more than
+    ``SAMPLE_ROWS`` values per column), the bucket bits are interleaved into
+    one Z-value, and rows are range-partitioned on (date, hour, z) into
+    about ``rows / rows_per_file`` tasks and sorted within each.  Every file
+    then covers a compact box of endpoint and status values, which keeps
+    Parquet min/max statistics selective for filters on either column.  The
+    source is only read; the result goes to ``target``.
     """
     table = spark.read.parquet(source)
     total = table.count()
     tasks = max(1, math.ceil(total / rows_per_file))
-    keys = [*PARTITION_COLUMNS, *CLUSTER_COLUMNS]
-    clustered = table.repartitionByRange(tasks, *keys).sortWithinPartitions(*keys)
-    clustered.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(target)
+    buckets = [
+        range_bucket(F.col(c), sampled_boundaries(table, c, 2**bits - 1, total)) for c in cluster_columns
+    ]
+    keyed = table.withColumn("_z", z_value(buckets, bits))
+    clustered = keyed.repartitionByRange(tasks, *PARTITION_COLUMNS, "_z").sortWithinPartitions(
+        *PARTITION_COLUMNS, "_z", *cluster_columns
+    )
+    clustered.drop("_z").write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(target)
     return spark.read.parquet(target)

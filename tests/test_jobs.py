@@ -63,10 +63,6 @@ def _file_endpoint_pairs(spark, path):
     return files.count()
 
 
-def _key(endpoint, status):
-    return ((0, "") if endpoint is None else (1, endpoint), (0, 0) if status is None else (1, status))
-
-
 def test_compaction_keeps_rows_and_clusters_files(spark, sf_dir, scratch):
     source, target, split = f"{scratch}/src", f"{scratch}/dst", f"{scratch}/split"
     rows = enrich_logs(timed_logs(request_logs(spark, sf_dir)))
@@ -81,21 +77,25 @@ def test_compaction_keeps_rows_and_clusters_files(spark, sf_dir, scratch):
     assert all(files_after[k] <= files_before[k] for k in files_after)
     assert _file_endpoint_pairs(spark, target) < _file_endpoint_pairs(spark, source)
 
-    # Split finely, files of one partition hold disjoint, ordered key ranges.
+    # Split finely, files are compact in both columns: fewer distinct values
+    # per file than a random split of the same rows into as many files.
     compact_table(spark, source, split, rows_per_file=40)
-    per_file = {}
-    for r in spark.read.parquet(split).select(*PARTITION_COLUMNS, F.col("_metadata.file_path").alias("f"), "endpoint", "status_code").collect():
-        k = _key(r["endpoint"], r["status_code"])
-        lo, hi = per_file.get((r["date"], r["hour"], r["f"]), (k, k))
-        per_file[(r["date"], r["hour"], r["f"])] = (min(lo, k), max(hi, k))
-    by_partition = {}
-    for (d, h, _), rng in per_file.items():
-        by_partition.setdefault((d, h), []).append(rng)
-    assert any(len(v) > 1 for v in by_partition.values())
-    for ranges in by_partition.values():
-        ranges.sort()
-        for (_, hi), (lo, _) in zip(ranges, ranges[1:]):
-            assert hi <= lo
+    files = spark.read.parquet(split).select("*", F.col("_metadata.file_path").alias("f"))
+    per_partition = files.groupBy(*PARTITION_COLUMNS).agg(F.count_distinct("f").alias("k"))
+    assert per_partition.where("k > 1").count() > 0
+    shuffled = files.join(per_partition, PARTITION_COLUMNS).withColumn("rf", F.floor(F.rand(7) * F.col("k")))
+    for column in ("endpoint", "status_code"):
+        clustered = files.groupBy(*PARTITION_COLUMNS, "f").agg(F.count_distinct(column).alias("n")).agg(F.sum("n")).first()[0]
+        random = shuffled.groupBy(*PARTITION_COLUMNS, "rf").agg(F.count_distinct(column).alias("n")).agg(F.sum("n")).first()[0]
+        assert clustered < random, column
+
+
+def test_z_value_interleaves_bits(spark):
+    from logbeacon.operators.layout import z_value
+
+    df = spark.createDataFrame([(0, 0), (1, 0), (0, 1), (1, 1), (2, 0), (3, 3)], "a int, b int")
+    got = [r[0] for r in df.select(z_value([F.col("a"), F.col("b")], 2)).collect()]
+    assert got == [0, 1, 2, 3, 4, 15]
 
 
 def test_file_profile_counts_rows_per_partition(spark, small_dir):
