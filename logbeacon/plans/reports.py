@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 
-from logbeacon.operators import dashboard, reports, windows
+from logbeacon.operators import dashboard, reports, traffic, windows
 from logbeacon.operators.enrich import distinct_request_logs, enrich_logs, timed_logs
 from logbeacon.operators.scoring import rule_scores
 from logbeacon.plans.common import REPORT_AS_OF, prepare
@@ -155,3 +155,13 @@ def run_top_anomalous_ips(spark: SparkSession, data_dir: str, as_of: dt.datetime
     return dashboard.top_anomalous_ips(_logs(spark, data_dir), as_of)
 
 
+
+
+def run_late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late rows land per event date, and the share a two-minute watermark drops."""
+    return traffic.late_arrival_profile(_logs(spark, data_dir))
+
+
+def run_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, errors and duration of every client session (30-minute inactivity gap)."""
+    return traffic.session_summary(_logs(spark, data_dir))

@@ -186,3 +186,48 @@ def test_sliding_windows_match_direct_windows(spark, sf_dir):
     a = {(r[0], r[1]): (r[2], None if r[3] is None else round(r[3], 6)) for r in fast.select("window_start", "endpoint", "request_count", "avg_response_time").collect()}
     b = {(r[0], r[1]): (r[2], None if r[3] is None else round(r[3], 6)) for r in direct.collect()}
     assert a == b
+
+
+def test_late_arrival_profile_counts_and_ranks(spark, sf_dir):
+    import duckdb
+
+    from logbeacon.operators.traffic import late_arrival_profile
+    from logbeacon.sources.tables import request_logs
+
+    got = {r["date"]: r for r in late_arrival_profile(request_logs(spark, sf_dir)).collect()}
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    rows = con.execute(
+        f"SELECT CAST(timezone('UTC', timestamp) AS DATE) AS d, "
+        f"(epoch_us(ingested_at) - epoch_us(timestamp)) / 1e6 AS delay "
+        f"FROM read_parquet('{sf_dir}/request_logs.parquet') WHERE timestamp IS NOT NULL"
+    ).fetchall()
+    by_day = {}
+    for d, delay in rows:
+        by_day.setdefault(d, []).append(delay)
+    assert set(got) == set(by_day)
+    for d, delays in by_day.items():
+        r = got[d]
+        delays.sort()
+        n = len(delays)
+        assert r["rows"] == n and r["late_rows"] == sum(x > 120 for x in delays)
+        assert abs(r["max_delay_s"] - delays[-1]) < 1e-6
+        for p, col in ((0.5, "p50_delay_s"), (0.95, "p95_delay_s")):
+            rank = sum(x <= r[col] + 1e-9 for x in delays)
+            assert abs(rank - p * n) <= max(1, 0.001 * n) + 1
+
+
+def test_sessions_break_at_the_gap(spark):
+    from logbeacon.operators.traffic import session_summary
+
+    t = dt.datetime(2026, 3, 1, 12, 0, tzinfo=UTC)
+    gaps = [0, 29 * 60 + 59, 30 * 60, 10, 45 * 60]  # seconds after the previous request
+    times, now = [], t
+    for g in gaps:
+        now = now + dt.timedelta(seconds=g)
+        times.append(now)
+    rows = [{"log_id": i, "timestamp": ts, "session_id": "s1", "status_code": 500 if i == 3 else 200} for i, ts in enumerate(times)]
+    rows.append({"log_id": 99, "timestamp": t, "session_id": None})
+    got = sorted(session_summary(log_rows(spark, rows)).collect(), key=lambda r: r["first_request"])
+    assert [(r["requests"], r["errors"]) for r in got] == [(2, 0), (2, 1), (1, 0)]
+    assert got[0]["duration_s"] == 29 * 60 + 59
