@@ -18,7 +18,7 @@ nearest AS (
          arg_min(risk, (d, cluster_id)) AS risk
   FROM pts GROUP BY ctid_rn, log_id, status_code, response_time),
 scored AS (
-  SELECT *, [0.1, 0.5, 0.9][risk + 1] AS anomaly_score, ['NORMAL', 'MEDIUM_RISK', 'HIGH_RISK'][risk + 1] AS anomaly_type FROM nearest)
+  SELECT *, ([0.1, 0.5, 0.9]::DOUBLE[])[risk + 1] AS anomaly_score, ['NORMAL', 'MEDIUM_RISK', 'HIGH_RISK'][risk + 1] AS anomaly_type FROM nearest)
 SELECT log_id, cluster, anomaly_score, anomaly_score > 0.7 AS is_anomaly,
        CASE WHEN anomaly_score > 0.8 THEN 'high' WHEN anomaly_score > 0.5 THEN 'medium' ELSE 'low' END AS ml_confidence,
        anomaly_type, 'ML' AS detection_method

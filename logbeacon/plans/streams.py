@@ -7,6 +7,7 @@ Checkpoints and sinks live in a fresh folder under ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from logbeacon.operators.model import choose_model
@@ -50,19 +51,19 @@ def run_score_stream_logs(spark: SparkSession, data_dir: str, use_model: bool =
         _topic(spark, data_dir), f"{root}/rule", f"{root}/model", f"{root}/checkpoint", model, use_model, RUN_ONCE
     )
     _finish(queries)
-    written = [p for p in (f"{root}/rule", f"{root}/model") if _exists(spark, p)]
-    tables = [read_table(spark, p, merge_schema=True).select(*pipelines.SCORED_STREAM_COLUMNS) for p in written]
+    tables = [t for t in (_read_if_written(spark, f"{root}/{name}") for name in ("rule", "model")) if t is not None]
     out = tables[0]
     for t in tables[1:]:
         out = out.unionByName(t)
     return out
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+def _read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """A scored table read back, or None when this run wrote nothing there."""
+    try:
+        return read_table(spark, path, merge_schema=True).select(*pipelines.SCORED_STREAM_COLUMNS)
+    except AnalysisException:
+        return None
 
 
 def run_detect_window_anomalies(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

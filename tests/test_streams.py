@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from logbeacon.operators.entries import normalize_entries
@@ -22,7 +23,7 @@ ONCE = {"availableNow": True}
 def stage_topic(spark, data_dir, folder, parts=4):
     """Split the topic into arrival-ordered files; return the folder per slice."""
     msgs = log_messages(spark, data_dir)
-    slices = msgs.withColumn("slice", F.ntile(parts).over(__import__("pyspark.sql.window", fromlist=["Window"]).Window.orderBy("msg_offset")))
+    slices = msgs.withColumn("slice", F.ntile(parts).over(Window.orderBy("msg_offset")))
     for i in range(1, parts + 1):
         slices.where(F.col("slice") == i).drop("slice").coalesce(1).write.mode("append").parquet(f"{folder}/slice={i}")
     return [f"{folder}/slice={i}" for i in range(1, parts + 1)]
