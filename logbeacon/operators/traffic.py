@@ -95,3 +95,32 @@ def session_summary(logs: DataFrame, gap: dt.timedelta = SESSION_GAP) -> DataFra
         "requests",
         "errors",
     )
+
+
+# Path segments that identify one object rather than a route: all digits,
+# or 8 and more hex digits.  Each becomes "{id}".
+ID_SEGMENT = r"/(?:[0-9]+|[0-9a-fA-F]{8,})(?=/|$)"
+
+
+def endpoint_template(endpoint):
+    """The route of a request path, with id segments folded into ``{id}``."""
+    return F.regexp_replace(endpoint, ID_SEGMENT, "/{id}")
+
+
+def endpoint_template_report(logs: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Requests, errors, mean and approximate p95 latency, and distinct paths per route.
+
+    Paths are compared exactly apart from id folding, so case, blanks and
+    slashes still separate routes; NULL is a route of its own.  The number
+    of distinct paths is a HyperLogLog++ estimate: an exact distinct count
+    in the same aggregate would make Spark keep a percentile sketch per
+    (route, path) pair, and busy routes have millions of item paths.
+    """
+    rows = logs.where(F.col("timestamp").isNotNull()).withColumn("template", endpoint_template(F.col("endpoint")))
+    return rows.groupBy("template").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("status_code") >= 400).alias("errors"),
+        F.avg("response_time").alias("avg_response_time"),
+        F.percentile_approx("response_time", 0.95, accuracy).alias("p95_response_time"),
+        F.approx_count_distinct("endpoint", 0.02).alias("distinct_paths"),
+    )

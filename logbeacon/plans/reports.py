@@ -165,3 +165,8 @@ def run_late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, errors and duration of every client session (30-minute inactivity gap)."""
     return traffic.session_summary(_logs(spark, data_dir))
+
+
+def run_endpoint_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic, errors and latency per route, with item ids folded out of the paths."""
+    return traffic.endpoint_template_report(_logs(spark, data_dir))

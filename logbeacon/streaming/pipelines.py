@@ -125,14 +125,20 @@ def start_window_metrics(
     return queries
 
 
+LIVE_LATE_AFTER = "10 minutes"
+
+
 def live_metrics_updates(
-    messages: DataFrame, length: str = "60 seconds", slide: str = "5 seconds", late_after: str | None = None
+    messages: DataFrame, length: str = "60 seconds", slide: str = "5 seconds", late_after: str | None = LIVE_LATE_AFTER
 ) -> DataFrame:
     """Sliding-window live measures over the entries of a message stream.
 
     Distinct sessions come from a per-window set of session ids (a NULL
     session counts once); the set holds at most the sessions active within
-    one window.  ``late_after`` sets a watermark that bounds state.
+    one window.  ``late_after`` sets the watermark that lets finished
+    windows leave the state store (ten minutes by default: the dashboard
+    shows the last minute, so later entries no longer matter to it); None
+    keeps every window open for good.
     """
     entries = normalize_entries(messages)
     if late_after:
@@ -149,7 +155,7 @@ def live_metrics_updates(
 
 
 def start_live_metrics(
-    messages: DataFrame, output: str, checkpoint: str, trigger: dict | None = None, late_after: str | None = None
+    messages: DataFrame, output: str, checkpoint: str, trigger: dict | None = None, late_after: str | None = LIVE_LATE_AFTER
 ) -> StreamingQuery:
     """Emit updated window measures each trigger into a table of updates.
 

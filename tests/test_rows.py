@@ -231,3 +231,21 @@ def test_sessions_break_at_the_gap(spark):
     got = sorted(session_summary(log_rows(spark, rows)).collect(), key=lambda r: r["first_request"])
     assert [(r["requests"], r["errors"]) for r in got] == [(2, 0), (2, 1), (1, 0)]
     assert got[0]["duration_s"] == 29 * 60 + 59
+
+
+def test_endpoint_templates_fold_ids(spark):
+    from logbeacon.operators.traffic import endpoint_template, endpoint_template_report
+
+    paths = ["/api/v2/catalog/items/172807", "/api/v2/catalog/items/5/reviews", "/api/v2", "/orders/00ab12cd34ef",
+             "/API/v2/items/7", "/x/12a", None, ""]
+    df = spark.createDataFrame([(p,) for p in paths], "endpoint string")
+    got = [r[0] for r in df.select(endpoint_template(F.col("endpoint"))).collect()]
+    assert got == ["/api/v2/catalog/items/{id}", "/api/v2/catalog/items/{id}/reviews", "/api/v2", "/orders/{id}",
+                   "/API/v2/items/{id}", "/x/12a", None, ""]
+    t = dt.datetime(2026, 3, 1, tzinfo=UTC)
+    logs = log_rows(spark, [{"log_id": i, "timestamp": t, "endpoint": f"/items/{i}", "status_code": 404 if i % 2 else 200,
+                             "response_time": i} for i in range(1, 101)])
+    r = endpoint_template_report(logs).first()
+    assert (r["template"], r["requests"], r["errors"]) == ("/items/{id}", 100, 50)
+    assert abs(r["distinct_paths"] - 100) <= 6  # HyperLogLog++ at 2% relative standard deviation
+    assert 94 <= r["p95_response_time"] <= 96
