@@ -32,15 +32,18 @@ def table_file_profile(table: DataFrame) -> DataFrame:
     )
 
 
-def sampled_boundaries(table: DataFrame, column: str, buckets: int, total: int, sample_rows: int = SAMPLE_ROWS) -> list:
-    """About ``buckets - 1`` ascending cut points of a column from a bounded random sample."""
+def sampled_boundaries(
+    table: DataFrame, columns: tuple[str, ...], buckets: int, total: int, sample_rows: int = SAMPLE_ROWS
+) -> dict[str, list]:
+    """About ``buckets - 1`` ascending cut points per column, from one bounded random sample."""
     fraction = min(1.0, sample_rows / max(total, 1))
-    sample = table.select(column).where(F.col(column).isNotNull()).sample(fraction=fraction, seed=SEED)
-    values = sorted(r[0] for r in sample.collect())
-    if not values:
-        return []
-    cuts = [values[min(len(values) - 1, (i * len(values)) // buckets)] for i in range(1, buckets)]
-    return sorted(set(cuts))
+    sample = table.select(*columns).sample(fraction=fraction, seed=SEED).collect()
+    cuts = {}
+    for i, column in enumerate(columns):
+        values = sorted(r[i] for r in sample if r[i] is not None)
+        picked = [values[min(len(values) - 1, (k * len(values)) // buckets)] for k in range(1, buckets)] if values else []
+        cuts[column] = sorted(set(picked))
+    return cuts
 
 
 def range_bucket(column: Column, cuts: list) -> Column:
@@ -84,9 +87,8 @@ def compact_table(
     table = spark.read.parquet(source)
     total = table.count()
     tasks = max(1, math.ceil(total / rows_per_file))
-    buckets = [
-        range_bucket(F.col(c), sampled_boundaries(table, c, 2**bits - 1, total)) for c in cluster_columns
-    ]
+    cuts = sampled_boundaries(table, cluster_columns, 2**bits - 1, total)
+    buckets = [range_bucket(F.col(c), cuts[c]) for c in cluster_columns]
     keyed = table.withColumn("_z", z_value(buckets, bits))
     clustered = keyed.repartitionByRange(tasks, *PARTITION_COLUMNS, "_z").sortWithinPartitions(
         *PARTITION_COLUMNS, "_z", *cluster_columns
