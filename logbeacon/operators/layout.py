@@ -89,9 +89,13 @@ def compact_table(
     tasks = max(1, math.ceil(total / rows_per_file))
     cuts = sampled_boundaries(table, cluster_columns, 2**bits - 1, total)
     buckets = [range_bucket(F.col(c), cuts[c]) for c in cluster_columns]
-    keyed = table.withColumn("_z", z_value(buckets, bits))
-    clustered = keyed.repartitionByRange(tasks, *PARTITION_COLUMNS, "_z").sortWithinPartitions(
+    # A deterministic row hash ends the range key, so the partitioner can cut
+    # inside one hot (date, hour, z) cell instead of giving it to one task;
+    # being deterministic, a retried task sees the same cut points.
+    row_hash = F.xxhash64(*[F.col(c) for c in table.columns if c not in PARTITION_COLUMNS])
+    keyed = table.withColumns({"_z": z_value(buckets, bits), "_h": row_hash})
+    clustered = keyed.repartitionByRange(tasks, *PARTITION_COLUMNS, "_z", "_h").sortWithinPartitions(
         *PARTITION_COLUMNS, "_z", *cluster_columns
     )
-    clustered.drop("_z").write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(target)
+    clustered.drop("_z", "_h").write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(target)
     return spark.read.parquet(target)
