@@ -123,3 +123,16 @@ def test_live_stream_equals_batch_windows(spark, small_dir, scratch):
     batch = sliding_live_metrics(normalize_entries(log_messages(spark, small_dir)))
     cols = ["window_start", "window_end", "requests", "errors", "events_per_sec", "error_rate", "avg_response_time", "active_sessions"]
     assert Counter(tuple(r) for r in streamed.select(*cols).collect()) == Counter(tuple(r) for r in batch.select(*cols).collect())
+
+
+def test_console_views_run_alongside_the_sinks(spark, small_dir, scratch, capsys):
+    topic = file_messages(spark, small_dir, file_pattern="log_messages.parquet")
+    queries = pipelines.start_scoring(topic, f"{scratch}/rule", f"{scratch}/model", f"{scratch}/cp", None, True, ONCE, console=True)
+    assert len(queries) == 2
+    run(queries)
+    write_enriched_table(request_logs(spark, small_dir), f"{scratch}/logs")
+    detect = pipelines.start_window_metrics(
+        table_stream(spark, f"{scratch}/logs"), f"{scratch}/alerts", f"{scratch}/dcp", trigger=ONCE, console=True
+    )
+    run(detect)
+    assert spark.read.parquet(f"{scratch}/rule").count() > 0
