@@ -32,3 +32,12 @@ def day_start(as_of: dt.datetime | str | None) -> dt.datetime:
 def recent_since(as_of: dt.datetime | str | None) -> dt.datetime:
     """Start of "recent" traffic: UTC midnight of the day before as_of's date."""
     return day_start(as_of) - dt.timedelta(days=1)
+
+
+_UNIT_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
+
+
+def interval_seconds(interval: str) -> int:
+    """Seconds in a window length such as ``"5 minutes"`` or ``"60 seconds"``."""
+    value, unit = interval.split()
+    return int(value) * _UNIT_SECONDS[unit.lower().rstrip("s")]

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logbeacon.functions.arith import mean_half_up
-from logbeacon.functions.timeframes import to_instant
+from logbeacon.functions.timeframes import interval_seconds, to_instant
 
 SERVER_ERROR = 500
 LIVE_WINDOW = dt.timedelta(seconds=60)
@@ -108,8 +108,9 @@ def sliding_live_metrics(entries: DataFrame, length: str = "60 seconds", slide:
     counts are fanned out to the ``length / slide`` windows covering each
     bucket; distinct sessions are counted over the fanned-out session rows.
     """
-    length_s = int(length.split()[0]) * (60 if "minute" in length else 1)
-    slide_s = int(slide.split()[0]) * (60 if "minute" in slide else 1)
+    length_s, slide_s = interval_seconds(length), interval_seconds(slide)
+    if length_s % slide_s:
+        raise ValueError("the window length must be a multiple of the slide")
     steps = length_s // slide_s
     per_bucket = entries.groupBy(
         F.window("timestamp", slide).start.alias("bucket"), F.col("session_id")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logbeacon.functions.categories import ip_class
+from logbeacon.functions.timeframes import interval_seconds
 
 # Window alert thresholds: more than 1000 requests, error share above 0.1,
 # mean latency above 2000 ms; every test is strict.
@@ -122,12 +123,6 @@ def relative_traffic_spikes(metrics: DataFrame, factor: float = 3.0) -> DataFram
     )
 
 
-def _seconds(interval: str) -> int:
-    value, unit = interval.split()
-    scale = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
-    return int(value) * scale
-
-
 def sliding_endpoint_metrics(
     logs: DataFrame, length: str = "5 minutes", slide: str = "1 minute"
 ) -> DataFrame:
@@ -139,7 +134,7 @@ def sliding_endpoint_metrics(
     the ``length / slide`` windows covering a bucket, so the expansion costs
     buckets, not rows.
     """
-    length_s, slide_s = _seconds(length), _seconds(slide)
+    length_s, slide_s = interval_seconds(length), interval_seconds(slide)
     timed = logs.where(F.col("timestamp").isNotNull())
     if length_s % slide_s:
         direct = timed.groupBy(F.window("timestamp", length, slide).alias("w"), F.col("endpoint")).agg(

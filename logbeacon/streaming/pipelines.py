@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from logbeacon.functions.timeframes import interval_seconds
 from logbeacon.operators.enrich import enrich_logs
 from logbeacon.operators.entries import normalize_entries
 from logbeacon.operators.live import live_window_measures
@@ -143,7 +144,7 @@ def live_metrics_updates(
     entries = normalize_entries(messages)
     if late_after:
         entries = entries.withWatermark("timestamp", late_after)
-    length_s = int(length.split()[0]) * (60 if "minute" in length else 1)
+    length_s = interval_seconds(length)
     per_window = entries.groupBy(F.window("timestamp", length, slide).alias("w")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(F.col("status") >= 500).alias("errors"),
