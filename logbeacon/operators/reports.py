@@ -33,6 +33,25 @@ def between_times(logs: DataFrame, start: dt.datetime, end: dt.datetime, start_i
     return logs.where(cond)
 
 
+def time_range_filter(logs: DataFrame, as_of=None, since: str = "yesterday", span: dt.timedelta | None = None) -> DataFrame:
+    """Rows in a range relative to ``as_of`` (always bounded above by it).
+
+    ``since``: ``"yesterday"`` (UTC midnight of the day before), ``"today"``
+    (UTC midnight of as_of's day), or ``"trailing"`` (the ``span`` before
+    as_of, start excluded).
+    """
+    t = to_instant(as_of)
+    if since == "yesterday":
+        return between_times(logs, recent_since(t), t)
+    if since == "today":
+        return between_times(logs, day_start(t), t)
+    if since == "trailing":
+        if span is None:
+            raise ValueError("a trailing range needs a span")
+        return between_times(logs, t - span, t, start_inclusive=False)
+    raise ValueError(f"unknown range start {since!r}")
+
+
 def recent_logs_since_yesterday(logs: DataFrame, as_of=None) -> DataFrame:
     t = to_instant(as_of)
     return between_times(logs, recent_since(t), t)

@@ -249,3 +249,37 @@ def test_endpoint_templates_fold_ids(spark):
     assert (r["template"], r["requests"], r["errors"]) == ("/items/{id}", 100, 50)
     assert abs(r["distinct_paths"] - 100) <= 6  # HyperLogLog++ at 2% relative standard deviation
     assert 94 <= r["p95_response_time"] <= 96
+
+
+def test_named_time_ranges(spark):
+    as_of = dt.datetime(2026, 3, 14, 12, 0, tzinfo=UTC)
+    times = [
+        dt.datetime(2026, 3, 12, 23, 59, 59, tzinfo=UTC),
+        dt.datetime(2026, 3, 13, 0, 0, tzinfo=UTC),
+        dt.datetime(2026, 3, 14, 0, 0, tzinfo=UTC),
+        dt.datetime(2026, 3, 14, 11, 0, tzinfo=UTC),
+        as_of,
+        dt.datetime(2026, 3, 14, 12, 0, 1, tzinfo=UTC),
+    ]
+    logs = log_rows(spark, [{"log_id": i, "timestamp": t} for i, t in enumerate(times)])
+
+    def ids(df):
+        return sorted(r["log_id"] for r in df.collect())
+
+    assert ids(reports.time_range_filter(logs, as_of, "yesterday")) == [1, 2, 3, 4]
+    assert ids(reports.time_range_filter(logs, as_of, "today")) == [2, 3, 4]
+    assert ids(reports.time_range_filter(logs, as_of, "trailing", dt.timedelta(hours=1))) == [4]
+
+
+def test_stored_table_registers_with_partitions(spark, small_dir, scratch):
+    from logbeacon.plans import sql
+    from logbeacon.plans.jobs import write_enriched_table
+    from logbeacon.sources.tables import request_logs
+
+    path = f"{scratch}/stored"
+    logs = request_logs(spark, small_dir)
+    write_enriched_table(logs, path)
+    table = sql.register_table(spark, "stored_logs_test", path)
+    assert "date" in table.columns and "hour" in table.columns
+    assert spark.sql("SELECT count(*) AS n FROM stored_logs_test").first()["n"] == logs.where("timestamp IS NOT NULL").count()
+    spark.sql("DROP TABLE stored_logs_test")
