@@ -194,12 +194,16 @@ def train_cluster_model(
         raise TrainingError(f"need at least {k} complete rows to train, found {0 if stats is None else stats['n']}")
     scale = tuple(float(stats[f"s_{n}"] or 0.0) for n in MODEL_FEATURES)
     mean = tuple(float(stats[f"m_{n}"]) for n in MODEL_FEATURES)
-    points = rows.select(
+    scaled = rows.select(
         *[_scaled(n, F.lit(s)).alias(f"x{i}") for i, (n, s) in enumerate(zip(MODEL_FEATURES, scale))]
-    ).persist()
+    )
+    # One cached copy serves both MLlib (the vector column) and the exact
+    # Lloyd steps (the scalar columns); MLlib does not cache it again.
+    points = VectorAssembler(
+        inputCols=[f"x{i}" for i in range(len(MODEL_FEATURES))], outputCol="features"
+    ).transform(scaled).persist()
     try:
-        assembled = VectorAssembler(inputCols=[f"x{i}" for i in range(len(MODEL_FEATURES))], outputCol="features").transform(points)
-        fitted = KMeans(k=k, seed=seed, maxIter=50, tol=1e-6, featuresCol="features").fit(assembled)
+        fitted = KMeans(k=k, seed=seed, maxIter=50, tol=1e-6, featuresCol="features").fit(points)
         centres = [tuple(float(v) for v in c) for c in fitted.clusterCenters()]
         if len(centres) != k:
             raise TrainingError(f"K-means returned {len(centres)} centres, wanted {k}")

@@ -71,7 +71,8 @@ def quarantine_bad_messages(messages: DataFrame) -> DataFrame:
     not ISO-8601.  Kept and quarantined messages together cover every
     message exactly once, because both follow the same time test.
     """
-    body = F.from_json("msg_value", RAW_LOG_SCHEMA, JSON_OPTIONS)
-    bad = messages.where(iso_timestamp(body["timestamp"]).isNull())
+    columns = ("msg_offset", "msg_partition", "msg_key", "msg_value", "broker_ts")
+    parsed = parse_body(messages, columns)
+    bad = parsed.where(iso_timestamp(F.col("body.timestamp")).isNull())
     reason = F.when(is_json_object("msg_value"), "bad_time").otherwise("not_object")
-    return bad.select("msg_offset", "msg_partition", "msg_key", "msg_value", "broker_ts", reason.alias("reason"))
+    return bad.select(*columns, reason.alias("reason"))
