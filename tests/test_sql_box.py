@@ -16,6 +16,7 @@ def submissions(spark, texts):
 
 def test_rejects_empty_and_refuses_non_queries(spark, small_dir, scratch):
     sql.register_log_views(spark, request_logs(spark, small_dir))
+    # Made-up submissions: blanks, a destructive statement, misspelled SQL and valid queries.
     texts = [None, "", "  \n\t ", "DROP TABLE logs", "SELEC * FRM logs", "SELECT count(*) AS n FROM logs;",
              "SELECT 1 AS one -- trailing comment", "CREATE TABLE x AS SELECT 1", "SELECT * FROM missing_table"]
     out = sql.sql_box(spark, submissions(spark, texts), f"{scratch}/box").collect()
