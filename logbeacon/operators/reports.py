@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 
 from logbeacon.functions.arith import mean_half_up
 from logbeacon.functions.timeframes import day_start, recent_since, to_instant
+from logbeacon.functions.categories import ip_class
 from logbeacon.operators.scoring import rule_scores
+from logbeacon.operators.windows import HIGH_ERROR_RATE, SLOW_RESPONSE_MS, SPIKE_REQUESTS
+from logbeacon.session import cut_lineage
 
 
 def between_times(logs: DataFrame, start: dt.datetime, end: dt.datetime, start_inclusive: bool = True) -> DataFrame:
@@ -170,26 +173,64 @@ def temporal_patterns(logs: DataFrame, as_of=None) -> DataFrame:
     return per_hour.orderBy("hour")
 
 
-def daily_endpoint_health(logs: DataFrame, alerts: DataFrame) -> DataFrame:
+def daily_endpoint_health(
+    logs: DataFrame,
+    spike_requests: int = SPIKE_REQUESTS,
+    high_error_rate: float = HIGH_ERROR_RATE,
+    slow_response_ms: float = SLOW_RESPONSE_MS,
+) -> DataFrame:
     """Daily volume, errors, latency mean and exact p95, and alert minutes per endpoint.
 
-    The percentile is Spark's exact ``percentile`` (linear interpolation at
-    ``0.95 * (n - 1)``); its buffer holds one count per distinct latency
-    value, so a busy endpoint costs memory in distinct values, not rows, and
-    partial buffers merge before the shuffle.  Alert minutes come from the
-    window alerts, reduced to (date, endpoint) before a null-safe equi-join
-    of two already-aggregated tables.
+    One scan and one shuffle: the rows are aggregated under two grouping
+    sets at once (the result is checkpointed, so this runs a job), (minute, endpoint, IP class) for the window alerts and
+    (date, endpoint, latency) for the daily figures.  The exact 95th
+    percentile (linear interpolation at ``0.95 * (n - 1)``) is then taken
+    from the per-latency counts with ``percentile``'s frequency argument,
+    so no group ever holds more than one entry per distinct latency value.
+    Alert minutes are the distinct alerting minutes per (date, endpoint),
+    joined null-safely onto the daily rows; both sides are aggregates.
     """
-    timed = logs.where(F.col("timestamp").isNotNull())
-    daily = timed.groupBy(F.to_date("timestamp").alias("date"), F.col("endpoint")).agg(
-        F.count(F.lit(1)).alias("requests"),
+    ip_cls = ip_class("ip") if "ip_class" not in logs.columns else F.col("ip_class")
+    timed = logs.where(F.col("timestamp").isNotNull()).select(
+        F.to_date("timestamp").alias("date"),
+        F.window("timestamp", "1 minute").start.alias("minute"),
+        F.col("endpoint"),
+        ip_cls.alias("ip_class"),
+        F.col("response_time"),
+        F.col("status_code"),
+    )
+    sets = timed.groupingSets(
+        [["minute", "endpoint", "ip_class"], ["date", "endpoint", "response_time"]],
+        "minute", "endpoint", "ip_class", "date", "response_time",
+    ).agg(
+        F.grouping_id().alias("gid"),
+        F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("status_code") >= 400).alias("errors"),
         F.count_if(F.col("status_code") >= 500).alias("server_errors"),
-        F.avg("response_time").alias("avg_response_time"),
-        F.percentile("response_time", 0.95).alias("p95_response_time"),
+        F.sum("response_time").alias("latency_sum"),
+        F.count("response_time").alias("latency_n"),
+    )
+    # Both branches below read this aggregate; written once to the shared
+    # checkpoint folder, it is computed from a single scan (left as a plan,
+    # Catalyst would prune each branch's grouping set into its own scan).
+    sets = cut_lineage(sets)
+    minute_gid = 0b00011  # date and response_time rolled up
+    windows_ = sets.where(F.col("gid") == minute_gid)
+    alerting = windows_.where(
+        (F.col("n") > spike_requests)
+        | (F.col("errors") / F.col("n") > high_error_rate)
+        | F.coalesce(F.try_divide(F.col("latency_sum"), F.col("latency_n")) > slow_response_ms, F.lit(False))
+    )
+    minutes = alerting.groupBy(F.to_date("minute").alias("a_date"), F.col("endpoint").alias("a_endpoint")).agg(
+        F.count_distinct("minute").alias("alert_minutes")
     )
-    minutes = alerts.groupBy(F.to_date("window_start").alias("a_date"), F.col("endpoint").alias("a_endpoint")).agg(
-        F.count_distinct("window_start").alias("alert_minutes")
+    by_latency = sets.where(F.col("gid") != minute_gid)
+    daily = by_latency.groupBy("date", "endpoint").agg(
+        F.sum("n").alias("requests"),
+        F.sum("errors").alias("errors"),
+        F.sum("server_errors").alias("server_errors"),
+        F.try_divide(F.sum("latency_sum"), F.sum("latency_n")).alias("avg_response_time"),
+        F.percentile(F.col("response_time"), F.lit(0.95), F.col("n")).alias("p95_response_time"),
     )
     joined = daily.join(
         minutes,
@@ -204,5 +245,5 @@ def daily_endpoint_health(logs: DataFrame, alerts: DataFrame) -> DataFrame:
         "server_errors",
         "avg_response_time",
         "p95_response_time",
-        F.coalesce(F.col("alert_minutes"), F.lit(0)).alias("alert_minutes"),
+        F.coalesce(F.col("alert_minutes"), F.lit(0)).cast("bigint").alias("alert_minutes"),
     )

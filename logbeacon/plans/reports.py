@@ -113,7 +113,7 @@ def run_temporal_patterns(spark: SparkSession, data_dir: str, as_of: dt.datetime
 def run_daily_endpoint_health(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Backfill the daily endpoint health table, partitioned by date, and read it back."""
     logs = _logs(spark, data_dir)
-    health = reports.daily_endpoint_health(logs, windows.window_anomalies(windows.windowed_metrics(logs)))
+    health = reports.daily_endpoint_health(logs)
     path = output or fresh_dir(spark, "daily_endpoint_health")
     health.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path)
     stored = spark.read.parquet(path)
