@@ -124,3 +124,46 @@ def endpoint_template_report(logs: DataFrame, accuracy: int = 10000) -> DataFram
         F.percentile_approx("response_time", 0.95, accuracy).alias("p95_response_time"),
         F.approx_count_distinct("endpoint", 0.02).alias("distinct_paths"),
     )
+
+
+# User-agent families, tested in this order (case-insensitive): self-declared
+# crawlers, scripted HTTP clients, browsers; anything else is "other" and a
+# missing or blank agent is "missing".
+AGENT_FAMILIES = (
+    ("crawler", r"(?i)bot|crawler|spider|slurp"),
+    ("script", r"(?i)python|curl|wget|httpclient|okhttp|java/|go-http|-sync/"),
+    ("browser", r"(?i)mozilla|browser|safari|chrome|firefox"),
+)
+
+
+def agent_family(user_agent):
+    text = F.trim(user_agent)
+    expr = F.when(user_agent.isNull() | (text == ""), "missing")
+    for family, pattern in AGENT_FAMILIES:
+        expr = expr.when(user_agent.rlike(pattern), family)
+    return expr.otherwise("other")
+
+
+def crawler_share(logs: DataFrame) -> DataFrame:
+    """Traffic, errors, latency and distinct clients per user-agent family, with each family's share.
+
+    The share's denominator is a window over the aggregated families, at
+    most five rows, so it never gathers request rows in one task.
+    """
+    rows = logs.where(F.col("timestamp").isNotNull()).withColumn("family", agent_family(F.col("user_agent")))
+    per_family = rows.groupBy("family").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("status_code") >= 400).alias("errors"),
+        F.avg("response_time").alias("avg_response_time"),
+        F.count_distinct("ip").alias("distinct_ips"),
+    )
+    everything = Window.partitionBy(F.lit(1))
+    return per_family.select(
+        "family",
+        "requests",
+        (F.col("requests") / F.sum("requests").over(everything)).alias("request_share"),
+        "errors",
+        (F.col("errors") / F.col("requests")).alias("error_rate"),
+        "avg_response_time",
+        "distinct_ips",
+    )

@@ -170,3 +170,8 @@ def run_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_endpoint_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic, errors and latency per route, with item ids folded out of the paths."""
     return traffic.endpoint_template_report(_logs(spark, data_dir))
+
+
+def run_crawler_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of traffic, errors and latency per user-agent family (crawlers, scripts, browsers)."""
+    return traffic.crawler_share(_logs(spark, data_dir))

@@ -11,14 +11,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from logbeacon.operators.model import choose_model
+from logbeacon.operators.scoring import score_with_fallback
+from logbeacon.operators.windows import ALERT_COLUMNS
 from logbeacon.plans.common import prepare
 from logbeacon.plans.jobs import write_enriched_table
 from logbeacon.session import fresh_dir
-from logbeacon.sources.tables import model_centres, request_logs
+from logbeacon.sources.tables import log_messages, model_centres, request_logs
 from logbeacon.sources.writers import read_table
 from logbeacon.streaming import pipelines
 from logbeacon.streaming.topic import file_messages, table_stream
-from logbeacon.operators.windows import ALERT_COLUMNS
 
 RUN_ONCE = {"availableNow": True}
 
@@ -52,6 +53,10 @@ def run_score_stream_logs(spark: SparkSession, data_dir: str, use_model: bool =
     )
     _finish(queries)
     tables = [t for t in (_read_if_written(spark, f"{root}/{name}") for name in ("rule", "model")) if t is not None]
+    if not tables:
+        # Nothing was kept: an empty table with the scored layout (planned, not run).
+        batch = score_with_fallback(pipelines.enriched_messages(log_messages(spark, data_dir)), model, use_model)
+        return spark.createDataFrame([], batch.select(*pipelines.SCORED_STREAM_COLUMNS).schema)
     out = tables[0]
     for t in tables[1:]:
         out = out.unionByName(t)
