@@ -136,3 +136,23 @@ def test_console_views_run_alongside_the_sinks(spark, small_dir, scratch, capsys
     )
     run(detect)
     assert spark.read.parquet(f"{scratch}/rule").count() > 0
+
+
+def test_stream_table_gains_score_columns_on_restart(spark, small_dir, scratch):
+    from logbeacon.sources.writers import read_table
+
+    stage_topic(spark, small_dir, f"{scratch}/staged", parts=2)
+    staged = spark.read.parquet(f"{scratch}/staged")
+    table, root = f"{scratch}/table", f"{scratch}/cp"
+    staged.where("slice = 1").drop("slice").write.parquet(f"{scratch}/topic/a")
+    run([pipelines.start_ingest(file_messages(spark, f"{scratch}/topic/*"), table, f"{root}/rule", ONCE)])
+    first = spark.read.parquet(table).count()
+    # The same query restarted as the scoring job writes the wider rows into the same table.
+    staged.where("slice = 2").drop("slice").write.parquet(f"{scratch}/topic/b")
+    run(pipelines.start_scoring(file_messages(spark, f"{scratch}/topic/*"), table, f"{scratch}/unused", root, None, True, ONCE))
+    merged = read_table(spark, table, merge_schema=True)
+    assert "anomaly_score" in merged.columns
+    total = parse_json_logs(log_messages(spark, small_dir)).count()
+    assert merged.count() == total
+    assert merged.where("anomaly_score IS NULL").count() == first
+    assert merged.where("detection_method = 'RULE_BASED'").count() == total - first
