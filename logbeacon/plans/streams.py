@@ -28,6 +28,11 @@ def _topic(spark: SparkSession, data_dir: str):
     return file_messages(spark, data_dir, file_pattern="log_messages.parquet")
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """State partitions of a new stateful query: one per core of the cluster."""
+    return spark.sparkContext.defaultParallelism
+
+
 def _finish(queries) -> None:
     for q in queries:
         q.awaitTermination()
@@ -77,7 +82,9 @@ def run_detect_window_anomalies(spark: SparkSession, data_dir: str, root: str |
     root = root or fresh_dir(spark, "detect")
     write_enriched_table(request_logs(spark, data_dir), f"{root}/logs")
     stream = table_stream(spark, f"{root}/logs")
-    _finish(pipelines.start_window_metrics(stream, f"{root}/alerts", f"{root}/checkpoint", trigger=RUN_ONCE))
+    _finish(pipelines.start_window_metrics(
+        stream, f"{root}/alerts", f"{root}/checkpoint", trigger=RUN_ONCE, partitions=_state_partitions(spark)
+    ))
     return spark.read.parquet(f"{root}/alerts").select(*ALERT_COLUMNS)
 
 
@@ -85,7 +92,9 @@ def run_live_metrics_stream(spark: SparkSession, data_dir: str, root: str | None
     """Stream the topic's entries into sliding live measures; return each window's latest value."""
     prepare(spark)
     root = root or fresh_dir(spark, "live")
-    _finish([pipelines.start_live_metrics(_topic(spark, data_dir), f"{root}/updates", f"{root}/checkpoint", RUN_ONCE)])
+    _finish([pipelines.start_live_metrics(
+        _topic(spark, data_dir), f"{root}/updates", f"{root}/checkpoint", RUN_ONCE, partitions=_state_partitions(spark)
+    )])
     return pipelines.current_live_metrics(spark.read.parquet(f"{root}/updates")).select(
         "window_start", "window_end", "requests", "errors", "events_per_sec", "error_rate",
         "avg_response_time", "active_sessions",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +18,7 @@ from logbeacon.schema import ENRICHED_COLUMNS, PARTITION_COLUMNS, RAW_LOG_COLUMN
 from logbeacon.sources.messages import parse_json_logs
 
 INGEST_TRIGGER = {"processingTime": "10 seconds"}
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 DETECT_TRIGGER = {"processingTime": "30 seconds"}
 LIVE_TRIGGER = {"processingTime": "5 seconds"}
 
@@ -23,6 +26,26 @@ ENRICHED_STREAM_COLUMNS = ["msg_offset", *RAW_LOG_COLUMNS, *ENRICHED_COLUMNS]
 SCORED_STREAM_COLUMNS = ENRICHED_STREAM_COLUMNS + SCORE_COLUMNS
 
 
+@contextmanager
+def state_partitions(frame: DataFrame, n: int | None):
+    """Start a stateful query with ``n`` state partitions (None: the session's setting).
+
+    A streaming query copies the session's settings when it starts, and its
+    state keeps that partitioning for good, so the setting is applied only
+    while the query starts and then restored for the caller's session.
+    """
+    if n is None:
+        yield
+        return
+    conf = frame.sparkSession.conf
+    before = conf.get(SHUFFLE_PARTITIONS)
+    conf.set(SHUFFLE_PARTITIONS, str(n))
+    try:
+        yield
+    finally:
+        conf.set(SHUFFLE_PARTITIONS, before)
+
+
 def enriched_messages(messages: DataFrame) -> DataFrame:
     """Parse, validate and enrich topic messages (stateless, one row per kept message)."""
     return enrich_logs(parse_json_logs(messages)).select(*ENRICHED_STREAM_COLUMNS)
@@ -106,6 +129,7 @@ def start_window_metrics(
     rsd: float = 0.02,
     trigger: dict | None = None,
     console: bool = False,
+    partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Append each window once the watermark passes its end (alerts only by default).
 
@@ -114,15 +138,16 @@ def start_window_metrics(
     """
     metrics = watermarked_window_metrics(logs, delay, window, rsd)
     rows = window_anomalies(metrics) if alerts_only else metrics
-    queries = [
-        rows.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-        .outputMode("append").trigger(**(trigger or DETECT_TRIGGER)).start(output)
-    ]
-    if console:
-        queries.append(
-            rows.writeStream.format("console").option("truncate", "false").outputMode("append")
-            .option("checkpointLocation", f"{checkpoint}-console").trigger(**(trigger or DETECT_TRIGGER)).start()
-        )
+    with state_partitions(rows, partitions):
+        queries = [
+            rows.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+            .outputMode("append").trigger(**(trigger or DETECT_TRIGGER)).start(output)
+        ]
+        if console:
+            queries.append(
+                rows.writeStream.format("console").option("truncate", "false").outputMode("append")
+                .option("checkpointLocation", f"{checkpoint}-console").trigger(**(trigger or DETECT_TRIGGER)).start()
+            )
     return queries
 
 
@@ -156,7 +181,12 @@ def live_metrics_updates(
 
 
 def start_live_metrics(
-    messages: DataFrame, output: str, checkpoint: str, trigger: dict | None = None, late_after: str | None = LIVE_LATE_AFTER
+    messages: DataFrame,
+    output: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    late_after: str | None = LIVE_LATE_AFTER,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Emit updated window measures each trigger into a table of updates.
 
@@ -169,10 +199,11 @@ def start_live_metrics(
     def append_batch(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(output)
 
-    return (
-        updates.writeStream.outputMode("update").foreachBatch(append_batch)
-        .option("checkpointLocation", checkpoint).trigger(**(trigger or LIVE_TRIGGER)).start()
-    )
+    with state_partitions(updates, partitions):
+        return (
+            updates.writeStream.outputMode("update").foreachBatch(append_batch)
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or LIVE_TRIGGER)).start()
+        )
 
 
 def current_live_metrics(updates: DataFrame) -> DataFrame:

@@ -156,3 +156,15 @@ def test_stream_table_gains_score_columns_on_restart(spark, small_dir, scratch):
     assert merged.count() == total
     assert merged.where("anomaly_score IS NULL").count() == first
     assert merged.where("detection_method = 'RULE_BASED'").count() == total - first
+
+
+def test_state_partitions_apply_to_the_query_only(spark, small_dir, scratch):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    write_enriched_table(request_logs(spark, small_dir), f"{scratch}/logs")
+    queries = pipelines.start_window_metrics(
+        table_stream(spark, f"{scratch}/logs"), f"{scratch}/alerts", f"{scratch}/cp", trigger=ONCE, partitions=3
+    )
+    run(queries)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    progress = [p for p in queries[0].recentProgress if p["stateOperators"]]
+    assert progress and progress[0]["stateOperators"][0]["numStateStoreInstances"] == 3
