@@ -39,7 +39,12 @@ ENTRY_BODY_SCHEMA = (
     "responseTime: variant, ip: string, method: string, endpoint: string, user_id: string, userId: string, "
     "session_id: string, sessionId: string, _corrupt: string>"
 )
-STRICT_JSON = {"allowSingleQuotes": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "_corrupt",
+}
 
 
 def _json_int(value: Column) -> Column:

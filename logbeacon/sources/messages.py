@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from logbeacon.functions.timeparse import iso_timestamp
 from logbeacon.schema import RAW_LOG_COLUMNS, RAW_LOG_SCHEMA
 
-JSON_OPTIONS = {"allowSingleQuotes": "true", "mode": "PERMISSIVE"}
+# Single-quoted names and strings are accepted; NaN and Infinity, which are
+# not JSON, are not.
+JSON_OPTIONS = {"allowSingleQuotes": "true", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 
 
 def parsed_once(frame: DataFrame, keep: tuple[str | Column, ...], parsed: Column, name: str = "body") -> DataFrame:

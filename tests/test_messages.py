@@ -32,6 +32,7 @@ BODIES = {
     13: None,
     14: '{"timestamp": null, "ip": null}',
     15: '{"timestamp": "2026-03-01T10:00:00", "ip": null, "user_id": "", "userId": "acct-9", "status_code": 3000000000, "status": 418}',
+    16: '{"timestamp": "2026-03-01T10:00:00", "response_time": NaN}',
 }
 
 
@@ -57,7 +58,7 @@ def test_quarantine_covers_every_dropped_message_once(spark):
     assert bad == {
         3: "bad_time", 4: "bad_time", 5: "bad_time", 6: "bad_time", 14: "bad_time",
         7: "not_object", 8: "not_object", 9: "not_object", 10: "not_object",
-        11: "not_object", 12: "not_object", 13: "not_object",
+        11: "not_object", 12: "not_object", 13: "not_object", 16: "not_object",
     }
 
 
@@ -73,7 +74,7 @@ def test_kept_and_quarantined_partition_the_topic(spark, sf_dir, odd_dir):
 def test_normalize_entries_accepts_aliases_and_epoch_millis(spark):
     got = {r["msg_offset"]: r for r in E.normalize_entries(messages(spark)).collect()}
     # Strict JSON objects only: single quotes, arrays, null, blanks and broken text are skipped.
-    assert set(got) == {0, 1, 3, 4, 5, 6, 14, 15}
+    assert set(got) == {0, 1, 3, 4, 5, 6, 14, 15}  # 16 holds NaN, which strict JSON does not allow
     assert (got[0]["status"], got[0]["response_time"], got[0]["source"]) == (200, 0, "kafka-consumer")
     assert (got[1]["status"], got[1]["response_time"]) == (200, None)
     assert got[3]["timestamp"] == dt.datetime(2026, 3, 1, 10, 0, 0, 123456)
