@@ -16,16 +16,17 @@ from logbeacon.operators.windows import ALERT_COLUMNS
 from logbeacon.plans.common import prepare
 from logbeacon.plans.jobs import write_enriched_table
 from logbeacon.session import fresh_dir
-from logbeacon.sources.tables import log_messages, model_centres, request_logs
+from logbeacon.sources.tables import log_messages, model_centres, request_logs, table_path
 from logbeacon.sources.writers import read_table
 from logbeacon.streaming import pipelines
-from logbeacon.streaming.topic import file_messages, table_stream
+from logbeacon.streaming.topic import file_messages, stream_location, table_stream
 
 RUN_ONCE = {"availableNow": True}
 
 
 def _topic(spark: SparkSession, data_dir: str):
-    return file_messages(spark, data_dir, file_pattern="log_messages.parquet")
+    folder, pattern = stream_location(spark, table_path(data_dir, "log_messages"))
+    return file_messages(spark, folder, file_pattern=pattern)
 
 
 def _state_partitions(spark: SparkSession) -> int:

@@ -168,3 +168,12 @@ def test_state_partitions_apply_to_the_query_only(spark, small_dir, scratch):
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     progress = [p for p in queries[0].recentProgress if p["stateOperators"]]
     assert progress and progress[0]["stateOperators"][0]["numStateStoreInstances"] == 3
+
+
+def test_topic_stored_as_a_folder_streams_too(spark, small_dir, scratch):
+    from logbeacon.plans import streams
+
+    folder = f"{scratch}/data"
+    log_messages(spark, small_dir).repartition(3).write.parquet(f"{folder}/log_messages.parquet")
+    got = streams.run_ingest_enriched_logs(spark, folder, root=f"{scratch}/run")
+    assert got.count() == parse_json_logs(log_messages(spark, small_dir)).count()
