@@ -2,10 +2,11 @@
 
 The dashboard accepts more producer shapes than the log tables do: camelCase
 aliases, epoch-millisecond times and missing fields with defaults.  The body
-must be strict JSON (double quotes only) and one object; it is parsed into a
-VARIANT so that each field's JSON type can be tested (``503`` is a number,
-``"503"`` is text).  Everything stays a built-in expression, so a streaming
-query can use the same parser.
+must be strict JSON (double quotes only, no NaN) and one object.  It is
+parsed once, into only the fields read here; the integer candidates and the
+time are kept as VARIANT values so that their JSON type can be tested
+(``503`` is a number, ``"503"`` is text).  Everything stays a built-in
+expression, so a streaming query can use the same parser.
 """
 
 from __future__ import annotations
@@ -29,7 +30,6 @@ DISPLAY_COLUMNS = ENTRY_COLUMNS + ["level", "message", "id"]
 # Words in a message text that mark an entry as alarming (case-sensitive).
 ALARM_WORDS = ("anomaly", "timeout", "error")
 
-
 # Fields the dashboard reads.  Integer candidates and the time stay JSON
 # values (VARIANT) so that their JSON type can be tested; text fields are
 # read as text.  The corrupt-record column marks bodies that are not one
