@@ -109,3 +109,57 @@ def test_half_up_means_are_exact(spark, pairs):
     for r in rows:
         assert r["m0"] == python_half_up(r["total"], r["n"], 0)
         assert abs(Fraction(r["m2"]) - python_half_up(r["total"], r["n"], 2)) <= Fraction(1, 10**12) * max(1, r["m2"])
+
+
+def json_value():
+    return st.one_of(
+        st.none(),
+        st.integers(-(2**31), 2**31 - 1),
+        st.integers(2**31, 2**40),
+        st.integers(0, 999).map(str),
+        st.floats(allow_nan=False, allow_infinity=False, width=32),
+        st.booleans(),
+        st.text(max_size=6),
+    )
+
+
+def python_int(body: dict, *names):
+    for name in names:
+        v = body.get(name)
+        if isinstance(v, int) and not isinstance(v, bool) and -(2**31) <= v < 2**31:
+            return v
+    return None
+
+
+def python_text(body: dict, *names):
+    """First present, non-empty text value."""
+    for name in names:
+        v = body.get(name)
+        if v is not None and v != "":
+            return v
+    return None
+
+
+@SETTINGS
+@given(st.lists(st.fixed_dictionaries({}, optional={
+    **{name: json_value() for name in ("status_code", "status", "response_time", "responseTime")},
+    **{name: st.one_of(st.none(), st.text(max_size=6)) for name in ("user_id", "userId", "session_id", "sessionId")},
+}), min_size=1, max_size=60))
+def test_lenient_entries_follow_the_field_rules(spark, bodies):
+    import json
+
+    from logbeacon.operators.entries import normalize_entries
+    from logbeacon.schema import MESSAGE_SCHEMA
+
+    broker = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    rows = [(i, 0, None, json.dumps(b), broker) for i, b in enumerate(bodies)]
+    got = {r["msg_offset"]: r for r in normalize_entries(spark.createDataFrame(rows, MESSAGE_SCHEMA)).collect()}
+    assert set(got) == set(range(len(bodies)))
+    for i, body in enumerate(bodies):
+        r = got[i]
+        status = python_int(body, "status_code", "status")
+        assert r["status"] == (200 if status is None else status)
+        assert r["response_time"] == python_int(body, "response_time", "responseTime")
+        for field, alias in (("user_id", "userId"), ("session_id", "sessionId")):
+            assert r[field] == python_text(body, field, alias), (field, body)
+        assert r["timestamp"] == broker.replace(tzinfo=None)
