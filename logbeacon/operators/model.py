@@ -201,7 +201,14 @@ def train_cluster_model(
     # Lloyd steps (the scalar columns); MLlib does not cache it again.
     points = VectorAssembler(
         inputCols=[f"x{i}" for i in range(len(MODEL_FEATURES))], outputCol="features"
-    ).transform(scaled).persist()
+    ).transform(scaled)
+    # The cached points are read once per iteration; when the scan yields
+    # fewer partitions than there are cores (a small input), spread them over
+    # all cores first.  Large inputs already arrive in many splits.
+    cores = logs.sparkSession.sparkContext.defaultParallelism
+    if points.rdd.getNumPartitions() < cores:
+        points = points.repartition(cores)
+    points = points.persist()
     try:
         fitted = KMeans(k=k, seed=seed, maxIter=50, tol=1e-6, featuresCol="features").fit(points)
         centres = [tuple(float(v) for v in c) for c in fitted.clusterCenters()]
