@@ -30,7 +30,9 @@ def backfill_enriched_table(logs: DataFrame, path: str) -> None:
     only the partitions this load touches are replaced, so running it again
     on the same input leaves the table as it was.
     """
-    rows = enrich_logs(timed_logs(distinct_request_logs(logs)))
+    # Filter before de-duplicating: copies share their time, and the filter
+    # cannot be pushed below the de-duplication's shuffle by the optimizer.
+    rows = enrich_logs(distinct_request_logs(timed_logs(logs)))
     writers.write_partitioned(rows.select(*ENRICHED_TABLE_COLUMNS), path, replace_partitions=True)
 
 
@@ -44,6 +46,7 @@ def read_enriched_table(spark: SparkSession, path: str, columns=ENRICHED_TABLE_C
 
 
 def run_backfill_enriched_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Backfill the partitioned enriched table from the landed log and return it read back."""
     prepare(spark)
     path = output or fresh_dir(spark, "enriched")
     backfill_enriched_table(request_logs(spark, data_dir), path)
