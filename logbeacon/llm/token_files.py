@@ -20,6 +20,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -27,9 +28,10 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from logbeacon.llm.frames import table
-from logbeacon.llm.texts import text_blocks
+from logbeacon.llm.frames import free_name, table, with_struct
+from logbeacon.llm.texts import TextBlock, text_blocks
 from logbeacon.session import fresh_dir
 
 END_ID = 1
@@ -79,17 +81,32 @@ class WordEncoder:
         return out
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_json: str) -> WordEncoder:
+    """The encoder of this Python process, which keeps the words it knows from task to task."""
+    return WordEncoder(tokenizer_json)
+
+
+def _texts(block: TextBlock) -> list[bytes]:
+    raw, bounds = block.data.tobytes(), block.bounds.tolist()
+    return [raw[s:e] for s, e in zip(bounds[:-1], bounds[1:], strict=True)]
+
+
+def tokenizer_file(tokenizer_dir: str | None = None) -> str:
+    """The tokenizer's definition, from a folder that defaults to TOKENIZER_DIR."""
+    return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE).read_text()
+
+
 def encoded(documents: DataFrame, tokenizer_json: str, key: str, text: str, end_id: int) -> DataFrame:
     """``(part, key, start, n_tokens, tokens)``; ``start`` counts from the beginning of the partition."""
     source = documents.select(F.col(key).alias("doc_key"), F.col(text).alias("doc_text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, at = WordEncoder(tokenizer_json), TaskContext.get().partitionId(), 0
+        encoder, part, at = shared_encoder(tokenizer_json), TaskContext.get().partitionId(), 0
         end = np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             for block in text_blocks(batch.column(1)):
-                raw, bounds = block.data.tobytes(), block.bounds.tolist()
-                ids = encoder.encode([raw[s:e] for s, e in zip(bounds[:-1], bounds[1:], strict=True)])
+                ids = encoder.encode(_texts(block))
                 sizes = np.array([len(i) // 4 + 1 for i in ids], dtype=np.int64)
                 ends = np.cumsum(sizes)
                 values = np.frombuffer(end.join([*ids, b""]), dtype="<i4")
@@ -109,6 +126,19 @@ def encoded(documents: DataFrame, tokenizer_json: str, key: str, text: str, end_
     return source.mapInArrow(run, f"part int, doc_key {kind}, start long, n_tokens long, tokens array<int>").withColumnRenamed("doc_key", key)
 
 
+def with_token_count(documents: DataFrame, tokenizer_json: str, text: str = "text", keep: list[str] | None = None) -> tuple[DataFrame, str]:
+    """Append a struct with the number of tokens ``n`` of each text, without an end token; returns also its name."""
+    name = free_name(documents.columns, "tokens")
+
+    def compute(texts: pa.Array) -> dict[str, np.ndarray]:
+        encoder, sizes = shared_encoder(tokenizer_json), []
+        for block in text_blocks(texts):
+            sizes += [len(ids) // 4 for ids in encoder.encode(_texts(block))]
+        return {"n": np.array(sizes, dtype=np.int64)}
+
+    return with_struct(documents, name, T.StructType([T.StructField("n", T.LongType())]), text, compute, keep), name
+
+
 def write_tokens(
     documents: DataFrame, path: str, tokenizer_json: str, key: str = "doc_id", text: str = "text", end_id: int = END_ID
 ) -> None:
@@ -143,7 +173,6 @@ def _checksums(tokens: DataFrame) -> DataFrame:
 
 def run_token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write the token ids of every document, read them back, and return position, length and checksum of each."""
-    vocabulary = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE).read_text()
     path = fresh_dir(spark, "tokens")
-    write_tokens(table(spark, data_dir, "documents"), path, vocabulary)
+    write_tokens(table(spark, data_dir, "documents"), path, tokenizer_file(tokenizer_dir))
     return _checksums(read_tokens(spark, path).select("doc_id", "start", "n_tokens", "tokens"))
