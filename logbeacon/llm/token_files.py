@@ -6,9 +6,9 @@ dictionary-encoded, the other columns delta-encoded; row groups and pages are
 small, and Parquet's page index lets a reader with a filter on the id fetch
 only the pages it needs, or the metadata without any ids.
 
-A tokenizer whose tokens never cross ASCII white space gives a word the same
-ids wherever it stands.  Each task therefore encodes a word once and looks it up
-from then on.
+The tokenizer folds case, and its tokens never cross ASCII white space, so a word
+has the same ids wherever it stands.  Each task therefore encodes a word once and
+looks it up from then on.
 
 Defined results: a null or empty text has only the end token; rows without an
 id come first; rows that repeat an id are ordered by their text; an empty table
@@ -18,10 +18,12 @@ gives an empty dataset.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -38,9 +40,18 @@ END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 #: A task remembers the ids of so many short words.
-CACHE_WORDS = 400_000
+CACHE_WORDS = 600_000
 CACHED_BYTES = 48
 
+#: Marks that may close a word, none of which begins a contraction or a special token.
+CLOSING_MARKS = b".,;:!?)*#$%&"
+
+#: Latin letters end before this one; other scripts go through the whole tokenizer.
+LATIN_END = "\u0250"
+
+#: How special tokens begin; they are told apart by case, all else is not.
+SPECIAL_OPENING = b"<|"
+
 FILE_OPTIONS = {
     "parquet.writer.version": "v2",
     "parquet.enable.dictionary": "false",
@@ -51,34 +62,57 @@ FILE_OPTIONS = {
 }
 
 
-class WordEncoder:
-    """Encodes texts word by word; ids are little-endian unsigned 32-bit integers."""
+def _byte_letters() -> dict[int, int]:
+    """Byte-level vocabularies write printable bytes as themselves and the others, in order, as code points from 256."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: 256 + i for i, b in enumerate(others)}
+
+
+_BYTE_LETTERS = _byte_letters()
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def _is_plain(text: str) -> bool:
+    """Small Latin letters only, composed."""
+    return text.isalpha() and text.islower() and (text.isascii() or (max(text) < LATIN_END and is_normalized("NFC", text)))
+
+
+class WordEncoder(dict):
+    """The token ids of words, as little-endian unsigned 32-bit integers; a new word is encoded when first asked for."""
 
     def __init__(self, tokenizer_json: str):
+        super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[bytes, bytes] = {}
-
-    def _learn(self, words: list[bytes]) -> dict[bytes, bytes]:
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        return {w: np.array(e.ids, dtype="<u4").tobytes() for w, e in zip(words, encoded, strict=True)}
+        self.model = self.tokenizer.model
+
+    def __missing__(self, word: bytes) -> bytes:
+        core = word.rstrip(CLOSING_MARKS)
+        text = core.decode()
+        if len(core) < len(word) and core[-1:].isalpha():
+            # Marks after an ASCII letter are a token run of their own.
+            ids = self[core] + self[word[len(core) :]]
+        elif len(core) == len(word) and _is_plain(text):
+            # One run of small letters: neither normalised nor split, so the merges apply to it as it stands.
+            ids = _packed([t.id for t in self.model.tokenize(word.decode("latin-1").translate(_BYTE_LETTERS))])
+        else:
+            ids = _packed(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids)
+        if len(word) <= CACHED_BYTES:
+            if len(self) >= CACHE_WORDS:
+                self.clear()
+            self[word] = ids
+        return ids
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text."""
-        split = [t.split() for t in texts]
-        new = list(set().union(*split) - self.known.keys())
-        found = self._learn(new) if new else {}
-        if len(self.known) + len(found) > CACHE_WORDS:
-            # Start over with the words at hand, which hold the frequent ones.
-            found |= {w: self.known[w] for w in set().union(*split) if w in self.known}
-            self.known = {}
-        self.known |= found
-        out = [b"".join(map(self.known.__getitem__, words)) for words in split]
-        for word in [w for w in found if len(w) > CACHED_BYTES]:
-            del self.known[word]
-        return out
+        texts = [t if SPECIAL_OPENING in t else t.lower() for t in texts]
+        return [b"".join(map(self.__getitem__, t.split())) for t in texts]
 
 
 @lru_cache(maxsize=1)
