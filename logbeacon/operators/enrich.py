@@ -57,12 +57,12 @@ def enrich_logs(logs: DataFrame, processed_at: dt.datetime | None = None) -> Dat
     )
 
 
-def distinct_request_logs(logs: DataFrame, key: str = "log_id") -> DataFrame:
+def distinct_request_logs(logs: DataFrame) -> DataFrame:
     """One row per logged request.
 
     The loader is at-least-once and a replayed row repeats every column, so
-    de-duplication on the id alone is exact.  Spark plans this as a partial
-    aggregate before the shuffle on ``log_id``; ids are spread evenly, so no
-    hot key forms even when one client sends most of the traffic.
+    distinct rows are distinct requests.  Spark plans this as a hash aggregate
+    that combines before the shuffle; no hot key forms even when one client
+    sends most of the traffic.
     """
-    return logs.dropDuplicates([key])
+    return logs.distinct()

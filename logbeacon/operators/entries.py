@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from logbeacon.functions.categories import log_level
 from logbeacon.functions.timeparse import iso_timestamp
-from logbeacon.sources.messages import parsed_once
+from logbeacon.sources.messages import one_object, only_object, parsed_once
 
 ENTRY_SOURCE = "kafka-consumer"
 DEFAULT_STATUS = 200
@@ -32,18 +32,16 @@ ALARM_WORDS = ("anomaly", "timeout", "error")
 
 # Fields the dashboard reads.  Integer candidates and the time stay JSON
 # values (VARIANT) so that their JSON type can be tested; text fields are
-# read as text.  The corrupt-record column marks bodies that are not one
-# JSON object.
+# read as text.
 ENTRY_BODY_SCHEMA = (
     "struct<timestamp: variant, status_code: variant, status: variant, response_time: variant, "
     "responseTime: variant, ip: string, method: string, endpoint: string, user_id: string, userId: string, "
-    "session_id: string, sessionId: string, _corrupt: string>"
+    "session_id: string, sessionId: string>"
 )
 STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt",
 }
 
 
@@ -61,7 +59,7 @@ def _event_time(value: Column, fallback: Column) -> Column:
     kind = F.schema_of_variant(value)
     is_number = (kind == "BIGINT") | (kind == "DOUBLE") | (kind == "FLOAT") | kind.startswith("DECIMAL")
     millis = F.try_variant_get(value, "$", "decimal(38,6)")
-    from_millis = F.timestamp_micros((millis * F.lit(1000)).try_cast("bigint"))
+    from_millis = F.timestamp_micros(F.try_multiply(millis, F.lit(1000)).try_cast("bigint"))
     from_text = iso_timestamp(F.try_variant_get(value, "$", "string"))
     parsed = F.when(kind == "STRING", from_text).when(is_number, from_millis)
     return F.coalesce(parsed, fallback)
@@ -76,10 +74,8 @@ def normalize_entries(messages: DataFrame) -> DataFrame:
     missing.  The time falls back to the broker time.  The body is parsed
     once, into only the fields read here.
     """
-    body = F.from_json("msg_value", ENTRY_BODY_SCHEMA, STRICT_JSON)
-    has_text = (F.trim("msg_value") != "").alias("has_text")
-    parsed = parsed_once(messages, ("msg_offset", "broker_ts", has_text), body)
-    objects = parsed.where(F.col("has_text") & F.col("body").isNotNull() & F.col("body._corrupt").isNull())
+    parsed = parsed_once(messages, ("msg_offset", "broker_ts"), one_object("msg_value", ENTRY_BODY_SCHEMA, STRICT_JSON))
+    objects = parsed.withColumn("body", only_object(F.col("body"))).where(F.col("body").isNotNull())
     b = F.col("body")
     return objects.select(
         "msg_offset",

@@ -94,8 +94,14 @@ def compact_table(
     # being deterministic, a retried task sees the same cut points.
     row_hash = F.xxhash64(*[F.col(c) for c in table.columns if c not in PARTITION_COLUMNS])
     keyed = table.withColumns({"_z": z_value(buckets, bits), "_h": row_hash})
-    clustered = keyed.repartitionByRange(tasks, *PARTITION_COLUMNS, "_z", "_h").sortWithinPartitions(
+    # Only partitions of more than one file may be cut; there are at most
+    # ``tasks`` of them.  The others go to one task each, and so to one file.
+    sizes = table.groupBy(*PARTITION_COLUMNS).count().where(F.col("count") > rows_per_file).drop("count").collect()
+    large = spark.createDataFrame(sizes, table.select(*PARTITION_COLUMNS).schema).withColumn("_cut", F.lit(True))
+    keyed = keyed.join(large, list(PARTITION_COLUMNS), "left")
+    cuts_at = [F.when(F.col("_cut"), F.col(c)) for c in ("_z", "_h")]
+    clustered = keyed.repartitionByRange(tasks, *PARTITION_COLUMNS, *cuts_at).sortWithinPartitions(
         *PARTITION_COLUMNS, "_z", *cluster_columns
     )
-    clustered.drop("_z", "_h").write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(target)
+    clustered.drop("_z", "_h", "_cut").write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(target)
     return spark.read.parquet(target)

@@ -17,9 +17,11 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -143,13 +145,13 @@ def load_model(spark: SparkSession, path: str, version: int | None = None) -> Cl
     try:
         centres = spark.read.schema(MODEL_SCHEMA).parquet(path)
         return choose_model(centres, version)
-    except PySparkException as exc:
+    except (PySparkException, Py4JJavaError) as exc:
         log.warning("could not load the model at %s: %s", path, exc)
         return None
 
 
 def _assign(points: DataFrame, centres, ids) -> DataFrame:
-    cols = [F.col(f"x{i}") for i in range(len(MODEL_FEATURES))]
+    cols = [F.col("point")[i] for i in range(len(MODEL_FEATURES))]
     return points.withColumn("cluster", nearest_cluster(cols, centres, ids))
 
 
@@ -157,9 +159,9 @@ def _lloyd_step(points: DataFrame, centres):
     """Assign points to the nearest centre and return (means, counts) per cluster."""
     ids = list(range(len(centres)))
     stats = (
-        _assign(points, centres, ids)
+        _assign(points.select(vector_to_array("features").alias("point")), centres, ids)
         .groupBy("cluster")
-        .agg(F.count(F.lit(1)).alias("n"), *[F.avg(f"x{i}").alias(f"m{i}") for i in range(len(MODEL_FEATURES))])
+        .agg(F.count(F.lit(1)).alias("n"), *[F.avg(F.col("point")[i]).alias(f"m{i}") for i in range(len(MODEL_FEATURES))])
         .collect()
     )
     by_id = {r["cluster"]: r for r in stats}
@@ -175,7 +177,7 @@ def train_cluster_model(
     version: int,
     k: int = N_CLUSTERS,
     seed: int = SEED,
-    max_refinements: int = 100,
+    max_refinements: int = 1000,
     tolerance: float = 1e-9,
 ) -> ClusterModel:
     """Fit the model on the whole table and rank its clusters by size.
@@ -197,18 +199,11 @@ def train_cluster_model(
     scaled = rows.select(
         *[_scaled(n, F.lit(s)).alias(f"x{i}") for i, (n, s) in enumerate(zip(MODEL_FEATURES, scale))]
     )
-    # One cached copy serves both MLlib (the vector column) and the exact
-    # Lloyd steps (the scalar columns); MLlib does not cache it again.
+    # One cached column serves both MLlib and the exact Lloyd steps; MLlib
+    # does not cache it again.
     points = VectorAssembler(
         inputCols=[f"x{i}" for i in range(len(MODEL_FEATURES))], outputCol="features"
-    ).transform(scaled)
-    # The cached points are read once per iteration; when the scan yields
-    # fewer partitions than there are cores (a small input), spread them over
-    # all cores first.  Large inputs already arrive in many splits.
-    cores = logs.sparkSession.sparkContext.defaultParallelism
-    if points.rdd.getNumPartitions() < cores:
-        points = points.repartition(cores)
-    points = points.persist()
+    ).transform(scaled).select("features").persist()
     try:
         fitted = KMeans(k=k, seed=seed, maxIter=50, tol=1e-6, featuresCol="features").fit(points)
         centres = [tuple(float(v) for v in c) for c in fitted.clusterCenters()]
@@ -221,6 +216,8 @@ def train_cluster_model(
             centres = means
             if shift <= tolerance:
                 break
+        else:
+            raise TrainingError(f"K-means still moved its centres after {max_refinements} refinements")
         means, counts = _lloyd_step(points, centres)
         centres = means
     finally:

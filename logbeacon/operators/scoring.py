@@ -110,7 +110,8 @@ def scaled_point(model: ClusterModel, fill_missing: bool = True) -> list[Column]
         value = F.col(name).cast("double")
         if fill_missing:
             value = F.coalesce(value, F.lit(float(mean)))
-        out.append(F.try_divide(value, F.lit(float(scale))))
+        # A feature that was constant in training has scale 0 and tells nothing.
+        out.append(value / F.lit(float(scale)) if scale else F.lit(0.0))
     return out
 
 

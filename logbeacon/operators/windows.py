@@ -70,6 +70,10 @@ def windowed_metrics(
         F.count_if(F.col("status_code") >= 400).alias("error_count"),
         _distinct_ips(exact, rsd).alias("unique_ips"),
     )
+    return _named_window(metrics)
+
+
+def _named_window(metrics: DataFrame) -> DataFrame:
     return metrics.select(
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
@@ -83,6 +87,31 @@ def windowed_metrics(
     )
 
 
+def streamed_window_metrics(logs: DataFrame, window: str = "1 minute") -> DataFrame:
+    """The same metrics, exact, for a stream with a watermark.
+
+    A stream cannot count distinct values, so rows are summed per window,
+    group and address first, and these sums per window and group.  The load of
+    a busy endpoint is thereby spread over its addresses.
+    """
+    ip_cls = ip_class("ip") if "ip_class" not in logs.columns else F.col("ip_class")
+    per_address = logs.where(F.col("timestamp").isNotNull()).groupBy(
+        F.window("timestamp", window).alias("part"), "endpoint", ip_cls.alias("ip_class"), "ip"
+    ).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.sum("response_time").alias("latency"),
+        F.count("response_time").alias("with_latency"),
+        F.count_if(F.col("status_code") >= 400).alias("errors"),
+    )
+    metrics = per_address.groupBy(F.window(F.window_time("part"), window).alias("window"), "endpoint", "ip_class").agg(
+        F.sum("requests").alias("request_count"),
+        F.try_divide(F.sum("latency"), F.sum("with_latency")).alias("avg_response_time"),
+        F.sum("errors").alias("error_count"),
+        F.count("ip").alias("unique_ips"),
+    )
+    return _named_window(metrics)
+
+
 def window_anomalies(
     metrics: DataFrame,
     spike_requests: int = SPIKE_REQUESTS,

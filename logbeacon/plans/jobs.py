@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from logbeacon.operators import reports, windows
 from logbeacon.operators.enrich import distinct_request_logs, enrich_logs, timed_logs
-from logbeacon.operators.layout import table_file_profile
+from logbeacon.operators.layout import compact_table, table_file_profile
 from logbeacon.operators.model import choose_model
 from logbeacon.operators.scoring import rule_scores, score_with_fallback
 from logbeacon.plans.common import REPORT_AS_OF, prepare
-from logbeacon.schema import ENRICHED_COLUMNS, REQUEST_LOG_SCHEMA, SCORE_COLUMNS
+from logbeacon.schema import ENRICHED_COLUMNS, PARTITION_COLUMNS, REQUEST_LOG_SCHEMA, SCORE_COLUMNS
 from logbeacon.session import fresh_dir
 from logbeacon.sources import writers
 from logbeacon.sources.tables import model_centres, request_logs
@@ -163,3 +163,15 @@ def run_anomaly_history_run(spark: SparkSession, data_dir: str) -> DataFrame:
             "top_anomalous_endpoints": reports.top_anomalous_endpoints(stored),
         }
     )
+
+
+SMALL_FILE_TASKS = 4
+
+
+def run_compact_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact a log table that many small appends have left in many small files."""
+    prepare(spark)
+    root = fresh_dir(spark, "compact")
+    rows = enrich_logs(timed_logs(request_logs(spark, data_dir))).select(*ENRICHED_TABLE_COLUMNS)
+    rows.repartition(SMALL_FILE_TASKS).write.partitionBy(*PARTITION_COLUMNS).parquet(f"{root}/source")
+    return compact_table(spark, f"{root}/source", f"{root}/target").select(*ENRICHED_TABLE_COLUMNS)

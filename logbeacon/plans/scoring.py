@@ -89,9 +89,10 @@ def run_model_roundtrip(
     prepare(spark)
     path = output or fresh_dir(spark, "model")
     chosen = _saved_model(spark, data_dir, model_version)
+    loaded = None
     if chosen is not None:
         M.save_model(spark, chosen, path)
-    loaded = M.load_model(spark, path)
+        loaded = M.load_model(spark, path)
     if loaded is None:
         return spark.createDataFrame([], M.MODEL_SCHEMA).drop("trained_at")
     return M.model_frame(spark, loaded).drop("trained_at")

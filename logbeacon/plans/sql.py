@@ -11,8 +11,12 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import re
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from itertools import islice
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -140,6 +144,9 @@ def run_recent_anomalies(
     return _shipped(spark, data_dir, RECENT_ANOMALIES, interval, as_of)
 
 
+SQL_ON_FILES = "spark.sql.runSQLOnFiles"
+TEXTS_AT_ONCE = 256
+OUTCOME_SCHEMA = "text_id long, status string, error string"
 SQL_BOX_COLUMNS = ["request_id", "client_id", "status", "error", "row"]
 
 
@@ -152,22 +159,29 @@ def _clean(text: str | None) -> str | None:
     return body or None
 
 
+# Literals and comments, which may hold any words; and calls of functions that run Java code.
+SQL_TEXT = re.compile(r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|--[^\n]*|/\*.*?\*/""", re.S)
+JAVA_CALL = re.compile(r"\b(?:try_reflect|reflect|java_method)`?\s*\(", re.I)
+
+
 def query_box_result(spark: SparkSession, text: str | None) -> tuple[str, str | None, DataFrame | None]:
     """Check one submitted text and plan it: (status, error, rows as JSON).
 
     Empty or blank text is rejected.  The text is planned as the body of
     ``SELECT * FROM (...)``, so Spark's own parser refuses anything that is
-    not a query (DDL, DML, commands) before it can run; such text and
-    invalid SQL come back as ``failed`` with the parser's message.
+    not a query (DDL, DML, commands) before it can run; such text, calls of
+    Java methods and invalid SQL come back as ``failed`` with the message.
     """
     body = _clean(text)
     if body is None:
         return "rejected", "empty query", None
+    if JAVA_CALL.search(SQL_TEXT.sub(" ", body)):
+        return "failed", "calls of Java methods are not allowed", None
     try:
         planned = spark.sql(f"SELECT * FROM (\n{body}\n) AS submitted")
-        rows = planned.select(F.to_json(F.struct(*[F.col(f"`{c}`") for c in planned.columns])).alias("row"))
+        rows = planned.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row"))
     except PySparkException as exc:
-        return "failed", str(exc).splitlines()[0][:500], None
+        return "failed", str(exc), None
     return "ok", None, rows
 
 
@@ -176,34 +190,50 @@ def _run_one(spark: SparkSession, text_id: int, text: str | None, output: str) -
     if rows is None:
         return text_id, status, error
     try:
-        rows.write.mode("overwrite").parquet(f"{output}/text_id={text_id}")
-    except PySparkException as exc:  # errors raised while running, e.g. a failed cast
-        return text_id, "failed", str(exc).splitlines()[0][:500]
+        rows.write.mode("overwrite").parquet(f"{output}/rows/text_id={text_id}")
+    except (PySparkException, Py4JJavaError) as exc:  # errors raised while running, e.g. a failed cast
+        return text_id, "failed", str(exc)
     return text_id, "ok", None
 
 
+@contextmanager
+def _tables_only(spark: SparkSession):
+    """Refuse file paths in place of table names while submitted texts run."""
+    before = spark.conf.get(SQL_ON_FILES)
+    spark.conf.set(SQL_ON_FILES, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(SQL_ON_FILES, before)
+
+
 def sql_box(spark: SparkSession, submissions: DataFrame, output: str, concurrency: int | None = None) -> DataFrame:
     """Run every submitted text over the registered views and return its rows.
 
     One output row per result row (``row`` is the row as JSON), or a single
     row with NULL ``row`` for a rejected, failed or empty result.  Identical
-    texts run once.  Each text is its own Spark job writing its rows to its
-    own folder under ``output``; several jobs run at once so the cluster is
-    shared by the queries, and no result passes through the driver.
+    texts run once.  Texts are fetched and run a batch at a time; each is its
+    own Spark job writing its rows to its own folder under ``output``, so
+    neither all texts nor any result passes through the driver at once.
     """
-    texts = [r["query_text"] for r in submissions.select("query_text").distinct().collect()]
+    numbered = submissions.select("query_text").distinct().select(F.monotonically_increasing_id().alias("text_id"), "query_text")
+    numbered.write.parquet(f"{output}/texts")
+    texts = spark.read.parquet(f"{output}/texts")
     workers = concurrency or max(1, min(16, spark.sparkContext.defaultParallelism))
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        done = list(pool.map(lambda item: _run_one(spark, item[0], item[1], output), enumerate(texts)))
-    outcomes = [(i, texts[i], status, error) for i, status, error in done]
-    outcome_df = spark.createDataFrame(outcomes, "text_id int, query_text string, status string, error string")
-    keyed = submissions.join(F.broadcast(outcome_df), submissions["query_text"].eqNullSafe(outcome_df["query_text"]))
-    if any(status == "ok" for _, _, status, _ in outcomes):
-        results = spark.read.schema("row string, text_id int").parquet(output)
-        out = keyed.join(results, "text_id", "left")
+    waiting, any_rows = texts.toLocalIterator(), False
+    spark.createDataFrame([], OUTCOME_SCHEMA).write.parquet(f"{output}/outcomes")
+    with _tables_only(spark), ThreadPoolExecutor(max_workers=workers) as pool:
+        while batch := list(islice(waiting, TEXTS_AT_ONCE)):
+            done = list(pool.map(lambda r: _run_one(spark, r["text_id"], r["query_text"], output), batch))
+            spark.createDataFrame(done, OUTCOME_SCHEMA).write.mode("append").parquet(f"{output}/outcomes")
+            any_rows = any_rows or any(status == "ok" for _, status, _ in done)
+    outcomes = spark.read.schema(OUTCOME_SCHEMA).parquet(f"{output}/outcomes")
+    keyed = submissions.join(texts, submissions["query_text"].eqNullSafe(texts["query_text"])).join(outcomes, "text_id")
+    if any_rows:
+        keyed = keyed.join(spark.read.schema("row string, text_id long").parquet(f"{output}/rows"), "text_id", "left")
     else:
-        out = keyed.withColumn("row", F.lit(None).cast("string"))
-    return out.select("request_id", "client_id", "status", "error", "row")
+        keyed = keyed.withColumn("row", F.lit(None).cast("string"))
+    return keyed.select("request_id", "client_id", "status", "error", "row")
 
 
 def run_sql_box_queries(spark: SparkSession, data_dir: str) -> DataFrame:

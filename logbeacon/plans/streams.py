@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from logbeacon.operators.enrich import timed_logs
 from logbeacon.operators.model import choose_model
 from logbeacon.operators.scoring import score_with_fallback
 from logbeacon.operators.windows import ALERT_COLUMNS
@@ -100,3 +102,27 @@ def run_live_metrics_stream(spark: SparkSession, data_dir: str, root: str | None
         "window_start", "window_end", "requests", "errors", "events_per_sec", "error_rate",
         "avg_response_time", "active_sessions",
     )
+
+
+ARRIVAL_SLICES = 7
+
+
+def run_watermarked_window_counts(spark: SparkSession, data_dir: str, slices: int = ARRIVAL_SLICES) -> DataFrame:
+    """Per-minute window metrics of the request log as it landed, without rows that came after their window closed.
+
+    The log arrives in slices of landing time.  The stream runs once after each,
+    from the same checkpoint, so its watermark moves as it would have live.
+    """
+    prepare(spark)
+    root = fresh_dir(spark, "watermark")
+    logs = timed_logs(request_logs(spark, data_dir))
+    first, last = logs.agg(F.min("ingested_at"), F.max("ingested_at")).first()
+    edges = [first + (last - first) * i / slices for i in range(slices)] if first else []
+    for start, end in zip(edges, [*edges[1:], None]):
+        landed = logs.where(F.col("ingested_at") >= F.lit(start))
+        (landed if end is None else landed.where(F.col("ingested_at") < F.lit(end))).write.mode("append").parquet(f"{root}/arrivals")
+        _finish(pipelines.start_window_metrics(
+            table_stream(spark, f"{root}/arrivals"), f"{root}/windows", f"{root}/checkpoint", alerts_only=False,
+            trigger={"availableNow": True}, partitions=_state_partitions(spark),
+        ))
+    return spark.read.parquet(f"{root}/windows")

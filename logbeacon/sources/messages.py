@@ -33,9 +33,26 @@ def parsed_once(frame: DataFrame, keep: tuple[str | Column, ...], parsed: Column
     return frame.select(*keep, F.inline(F.array(F.struct(parsed.alias(name)))))
 
 
+def one_object(value: str, schema: str, options: dict[str, str]) -> Column:
+    """``value`` read as the only element of a list, with an end mark after it.
+
+    On its own, ``from_json`` stops after the first object and ignores what
+    follows.  Inside a list any further text breaks the document or adds an
+    element; ``only_object`` then gives NULL.
+    """
+    wrapped = F.concat(F.lit('{"only":['), F.col(value), F.lit('],"end":1}'))
+    return F.from_json(wrapped, f"struct<only: array<{schema}>, end: int>", options)
+
+
+def only_object(wrapped: Column) -> Column:
+    """The object inside a parse made by ``one_object``; NULL unless there is exactly one."""
+    return F.when((F.size(wrapped["only"]) == 1) & (wrapped["end"] == 1), wrapped["only"][0])
+
+
 def parse_body(messages: DataFrame, keep: tuple[str, ...], value: str = "msg_value") -> DataFrame:
     """Each message with its body parsed once into a struct column ``body``."""
-    return parsed_once(messages, keep, F.from_json(value, RAW_LOG_SCHEMA, JSON_OPTIONS))
+    parsed = parsed_once(messages, keep, one_object(value, RAW_LOG_SCHEMA.simpleString(), JSON_OPTIONS))
+    return parsed.select(*keep, only_object(F.col("body")).alias("body"))
 
 
 def typed_fields(parsed: DataFrame, keep: tuple[str, ...]) -> DataFrame:
@@ -60,9 +77,9 @@ def parse_json_logs(messages: DataFrame, keep: tuple[str, ...] = ("msg_offset",)
     return parse_messages(messages, keep).where(F.col("timestamp").isNotNull())
 
 
-def is_json_object(value: Column | str) -> Column:
+def is_json_object(value: str) -> Column:
     """True when the text is one JSON object (single quotes allowed)."""
-    return F.from_json(value, "map<string,string>", JSON_OPTIONS).isNotNull()
+    return only_object(one_object(value, "map<string,string>", JSON_OPTIONS)).isNotNull()
 
 
 def quarantine_bad_messages(messages: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from logbeacon.operators.enrich import enrich_logs
 from logbeacon.operators.entries import normalize_entries
 from logbeacon.operators.live import live_window_measures
 from logbeacon.operators.scoring import ClusterModel, route_by_method, score_with_fallback
-from logbeacon.operators.windows import window_anomalies, windowed_metrics
+from logbeacon.operators.windows import streamed_window_metrics, window_anomalies
 from logbeacon.schema import ENRICHED_COLUMNS, PARTITION_COLUMNS, RAW_LOG_COLUMNS, SCORE_COLUMNS
 from logbeacon.sources.messages import parse_json_logs
 
@@ -104,21 +104,6 @@ def start_scoring(
     return queries
 
 
-def watermarked_window_metrics(
-    logs: DataFrame, delay: str = "2 minutes", window: str = "1 minute", rsd: float = 0.02
-) -> DataFrame:
-    """Per-window metrics of a stream; rows later than the watermark are dropped.
-
-    Distinct addresses are a HyperLogLog++ estimate (streams cannot count
-    distinct values exactly).  At the default 2% relative standard deviation
-    a window keeps 4,096 registers (about 3 KB of state), and counts of the
-    size a one-minute window holds are estimated almost exactly; 1% would
-    quadruple the state (measured: three times slower), 5% quarter it.
-    For large state, run with the RocksDB state store provider.
-    """
-    return windowed_metrics(logs.withWatermark("timestamp", delay), window, exact=False, rsd=rsd)
-
-
 def start_window_metrics(
     logs: DataFrame,
     output: str,
@@ -126,7 +111,6 @@ def start_window_metrics(
     alerts_only: bool = True,
     delay: str = "2 minutes",
     window: str = "1 minute",
-    rsd: float = 0.02,
     trigger: dict | None = None,
     console: bool = False,
     partitions: int | None = None,
@@ -136,7 +120,7 @@ def start_window_metrics(
     State of a window is dropped when it is emitted, so the state store holds
     only the windows still open within the watermark delay.
     """
-    metrics = watermarked_window_metrics(logs, delay, window, rsd)
+    metrics = streamed_window_metrics(logs.withWatermark("timestamp", delay), window)
     rows = window_anomalies(metrics) if alerts_only else metrics
     with state_partitions(rows, partitions):
         queries = [
