@@ -101,27 +101,27 @@ def minute_series(entries: DataFrame, n: int = 10) -> DataFrame:
     ).orderBy("hour")
 
 
-def sliding_live_metrics(entries: DataFrame, length: str = "60 seconds", slide: str = "5 seconds") -> DataFrame:
-    """The live measures for every sliding window holding an entry (batch form).
-
-    Entries are first reduced per slide bucket and session, then the partial
-    counts are fanned out to the ``length / slide`` windows covering each
-    bucket; distinct sessions are counted over the fanned-out session rows.
-    """
-    length_s, slide_s = interval_seconds(length), interval_seconds(slide)
-    if length_s % slide_s:
-        raise ValueError("the window length must be a multiple of the slide")
-    steps = length_s // slide_s
-    per_bucket = entries.groupBy(
-        F.window("timestamp", slide).start.alias("bucket"), F.col("session_id")
-    ).agg(
+def session_sums(entries: DataFrame, slide: str = "5 seconds") -> DataFrame:
+    """Requests, errors and latency per slide bucket and session; such sums can be added up later."""
+    return entries.groupBy(F.window("timestamp", slide).start.alias("bucket"), F.col("session_id")).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("status") >= SERVER_ERROR).alias("errors"),
         F.sum(_latency_or_zero()).alias("latency_sum"),
     )
-    fanned = per_bucket.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(steps - 1)))).withColumn(
-        "window_start", F.timestamp_seconds(F.unix_seconds("bucket") - F.col("step") * F.lit(slide_s))
-    )
+
+
+def in_windows(buckets: DataFrame, length: str = "60 seconds", slide: str = "5 seconds") -> DataFrame:
+    """Each bucket's row once for every window that covers it, as ``window_start``."""
+    length_s, slide_s = interval_seconds(length), interval_seconds(slide)
+    if length_s % slide_s:
+        raise ValueError("the window length must be a multiple of the slide")
+    steps = F.explode(F.sequence(F.lit(0), F.lit(length_s // slide_s - 1)))
+    start = F.timestamp_seconds(F.unix_seconds("bucket") - F.col("step") * F.lit(slide_s))
+    return buckets.withColumn("step", steps).withColumn("window_start", start).drop("step")
+
+
+def merged_live_metrics(fanned: DataFrame, length: str = "60 seconds") -> DataFrame:
+    """The live measures of every window from its session sums."""
     per_window = fanned.groupBy("window_start").agg(
         F.sum("n").alias("requests"),
         F.sum("errors").alias("errors"),
@@ -129,7 +129,17 @@ def sliding_live_metrics(entries: DataFrame, length: str = "60 seconds", slide:
         F.count_distinct("session_id").alias("sessions"),
         F.max(F.when(F.col("session_id").isNull(), 1).otherwise(0)).alias("null_session"),
     )
-    return live_window_measures(per_window, length_s)
+    return live_window_measures(per_window, interval_seconds(length))
+
+
+def sliding_live_metrics(entries: DataFrame, length: str = "60 seconds", slide: str = "5 seconds") -> DataFrame:
+    """The live measures for every sliding window holding an entry (batch form).
+
+    Entries are first reduced per slide bucket and session, then the partial
+    counts are fanned out to the ``length / slide`` windows covering each
+    bucket; distinct sessions are counted over the fanned-out session rows.
+    """
+    return merged_live_metrics(in_windows(session_sums(entries, slide), length, slide), length)
 
 
 def live_window_measures(per_window: DataFrame, length_s: int) -> DataFrame:

@@ -96,7 +96,7 @@ def run_live_metrics_stream(spark: SparkSession, data_dir: str, root: str | None
     prepare(spark)
     root = root or fresh_dir(spark, "live")
     _finish([pipelines.start_live_metrics(
-        _topic(spark, data_dir), f"{root}/updates", f"{root}/checkpoint", RUN_ONCE, partitions=_state_partitions(spark)
+        _topic(spark, data_dir), f"{root}/updates", f"{root}/checkpoint", RUN_ONCE
     )])
     return pipelines.current_live_metrics(spark.read.parquet(f"{root}/updates")).select(
         "window_start", "window_end", "requests", "errors", "events_per_sec", "error_rate",

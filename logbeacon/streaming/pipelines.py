@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logbeacon.functions.timeframes import interval_seconds
 from logbeacon.operators.enrich import enrich_logs
 from logbeacon.operators.entries import normalize_entries
-from logbeacon.operators.live import live_window_measures
+from logbeacon.operators.live import in_windows, merged_live_metrics, session_sums
 from logbeacon.operators.scoring import ClusterModel, route_by_method, score_with_fallback
 from logbeacon.operators.windows import streamed_window_metrics, window_anomalies
 from logbeacon.schema import ENRICHED_COLUMNS, PARTITION_COLUMNS, RAW_LOG_COLUMNS, SCORE_COLUMNS
@@ -135,59 +135,42 @@ def start_window_metrics(
     return queries
 
 
-LIVE_LATE_AFTER = "10 minutes"
-
-
-def live_metrics_updates(
-    messages: DataFrame, length: str = "60 seconds", slide: str = "5 seconds", late_after: str | None = LIVE_LATE_AFTER
-) -> DataFrame:
-    """Sliding-window live measures over the entries of a message stream.
-
-    Distinct sessions come from a per-window set of session ids (a NULL
-    session counts once); the set holds at most the sessions active within
-    one window.  ``late_after`` sets the watermark that lets finished
-    windows leave the state store (ten minutes by default: the dashboard
-    shows the last minute, so later entries no longer matter to it); None
-    keeps every window open for good.
-    """
-    entries = normalize_entries(messages)
-    if late_after:
-        entries = entries.withWatermark("timestamp", late_after)
-    length_s = interval_seconds(length)
-    per_window = entries.groupBy(F.window("timestamp", length, slide).alias("w")).agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.count_if(F.col("status") >= 500).alias("errors"),
-        F.sum(F.coalesce(F.col("response_time"), F.lit(0))).alias("latency_sum"),
-        F.size(F.collect_set("session_id")).alias("sessions"),
-        F.max(F.when(F.col("session_id").isNull(), 1).otherwise(0)).alias("null_session"),
-    )
-    return live_window_measures(per_window.withColumn("window_start", F.col("w.start")), length_s)
-
-
 def start_live_metrics(
     messages: DataFrame,
     output: str,
     checkpoint: str,
     trigger: dict | None = None,
-    late_after: str | None = LIVE_LATE_AFTER,
-    partitions: int | None = None,
+    length: str = "60 seconds",
+    slide: str = "5 seconds",
 ) -> StreamingQuery:
-    """Emit updated window measures each trigger into a table of updates.
+    """Emit the measures of every window that a micro-batch has touched into a table of updates.
 
-    Each micro-batch's changed windows are appended with the batch id; the
-    newest row per window is the current value (see ``current_live_metrics``),
-    so a replayed batch after a failure changes nothing.
+    Each batch stores its sums per slide bucket and session, and merges those
+    of all batches for the windows it touched.  The stream keeps no state, so
+    an entry counts however late it comes.  A batch writes to folders of its
+    own, and replaying it after a failure replaces them.  The newest row per
+    window is the current value (see ``current_live_metrics``).
     """
-    updates = live_metrics_updates(messages, late_after=late_after)
-
-    def append_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(output)
-
-    with state_partitions(updates, partitions):
-        return (
-            updates.writeStream.outputMode("update").foreachBatch(append_batch)
-            .option("checkpointLocation", checkpoint).trigger(**(trigger or LIVE_TRIGGER)).start()
-        )
+    sums = f"{output}-sums"
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        own = f"{sums}/batch_id={batch_id}"
+        session_sums(batch, slide).write.mode("overwrite").parquet(own)
+        touched = in_windows(spark.read.parquet(own).select("bucket").distinct(), length, slide).select("window_start").distinct()
+        first, last = touched.agg(F.min("window_start"), F.max("window_start")).first()
+        stored = spark.read.parquet(sums).where(F.col("batch_id") <= batch_id)
+        if first is not None:
+            # Bounds on the bucket let the scan skip the files of other times.
+            end = F.lit(last) + F.expr(f"INTERVAL {interval_seconds(length)} SECONDS")
+            stored = stored.where((F.col("bucket") >= F.lit(first)) & (F.col("bucket") < end))
+        fanned = in_windows(stored, length, slide).join(touched, "window_start", "left_semi")
+        merged_live_metrics(fanned, length).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+
+    return (
+        normalize_entries(messages).writeStream.foreachBatch(merge_batch)
+        .option("checkpointLocation", checkpoint).trigger(**(trigger or LIVE_TRIGGER)).start()
+    )
 
 
 def current_live_metrics(updates: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -125,6 +126,28 @@ def test_live_stream_equals_batch_windows(spark, small_dir, scratch):
     assert Counter(tuple(r) for r in streamed.select(*cols).collect()) == Counter(tuple(r) for r in batch.select(*cols).collect())
 
 
+def test_late_entries_and_replayed_batches_count_once(spark, small_dir, scratch):
+    """The topic in many small batches out of order equals the batch result, also after its last batch runs again."""
+    rows = log_messages(spark, small_dir)
+    for i in (3, 0, 4, 1, 2):
+        rows.where(f"msg_offset % 5 = {i}").coalesce(1).write.mode("append").parquet(f"{scratch}/topic")
+    topic = file_messages(spark, f"{scratch}/topic", max_files_per_trigger=1)
+    run([pipelines.start_live_metrics(topic, f"{scratch}/updates", f"{scratch}/cp", ONCE)])
+    want = Counter(tuple(r) for r in sliding_live_metrics(normalize_entries(rows)).collect())
+
+    def current():
+        found = pipelines.current_live_metrics(spark.read.parquet(f"{scratch}/updates"))
+        return Counter(tuple(r) for r in found.select(*sliding_live_metrics(normalize_entries(rows)).columns).collect())
+
+    assert current() == want
+    batches = sorted(int(p.name) for p in Path(scratch, "cp", "commits").iterdir() if p.name.isdigit())
+    assert len(batches) >= 5
+    for name in (f"{batches[-1]}", f".{batches[-1]}.crc"):
+        Path(scratch, "cp", "commits", name).unlink()
+    run([pipelines.start_live_metrics(topic, f"{scratch}/updates", f"{scratch}/cp", ONCE)])
+    assert current() == want
+
+
 def test_console_views_run_alongside_the_sinks(spark, small_dir, scratch, capsys):
     topic = file_messages(spark, small_dir, file_pattern="log_messages.parquet")
     queries = pipelines.start_scoring(topic, f"{scratch}/rule", f"{scratch}/model", f"{scratch}/cp", None, True, ONCE, console=True)
