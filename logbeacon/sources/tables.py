@@ -36,3 +36,8 @@ def model_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 def sql_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """SQL texts submitted to the query box."""
     return read_table(spark, data_dir, "sql_requests")
+
+
+def anomaly_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdicts of people on single requests."""
+    return read_table(spark, data_dir, "anomaly_reviews")

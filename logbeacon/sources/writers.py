@@ -8,6 +8,8 @@ together, so neither one huge task nor thousands of tiny files appear.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,9 @@ JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 JSON_WRITE_OPTIONS = {"timestampFormat": JSON_TIMESTAMP_FORMAT, "ignoreNullFields": "false", "timeZone": "UTC"}
 
 
-def write_partitioned(rows: DataFrame, path: str, mode: str = "append", replace_partitions: bool = False) -> None:
+def write_partitioned(
+    rows: DataFrame, path: str, mode: str = "append", replace_partitions: bool = False, fmt: str = "parquet"
+) -> None:
     """Write a log table partitioned by date and hour.
 
     ``replace_partitions`` overwrites only the partitions present in
@@ -30,19 +34,44 @@ def write_partitioned(rows: DataFrame, path: str, mode: str = "append", replace_
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
         writer = writer.mode(mode)
-    writer.parquet(path)
+    writer.format(fmt).save(path)
 
 
-def read_table(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, path: str, merge_schema: bool = False, fmt: str = "parquet") -> DataFrame:
     """Read a stored table; with ``merge_schema`` files of older and newer layouts are read together.
 
     The merged schema is made nullable before the real read, so files that
     lack a newer column, or were written with it marked required, read NULL.
     """
     if not merge_schema:
-        return spark.read.parquet(path)
-    merged = spark.read.option("mergeSchema", "true").parquet(path).schema
-    return spark.read.schema(nullable(merged)).option("mergeSchema", "true").parquet(path)
+        return spark.read.format(fmt).load(path)
+    merged = spark.read.format(fmt).option("mergeSchema", "true").load(path).schema
+    return spark.read.format(fmt).schema(nullable(merged)).option("mergeSchema", "true").load(path)
+
+
+def require_format(spark: SparkSession, fmt: str) -> None:
+    """Raise ValueError unless the session can read tables of this format."""
+    try:
+        spark.read.format(fmt).schema("x int").load("/").schema
+    except (PySparkException, Py4JJavaError) as exc:
+        if "DATA_SOURCE_NOT_FOUND" in str(exc):
+            raise ValueError(f"table format {fmt!r} is not installed") from exc
+
+
+def convert_table(spark: SparkSession, source: str, target: str, source_format: str, target_format: str) -> None:
+    """Copy a partitioned log table to a new location in another format; the source is only read.
+
+    Raises RuntimeError when a partition of the copy has another number of rows.
+    """
+    require_format(spark, source_format)
+    require_format(spark, target_format)
+    write_partitioned(read_table(spark, source, fmt=source_format), target, mode="error", fmt=target_format)
+    before, after = (
+        read_table(spark, path, fmt=fmt).groupBy(*PARTITION_COLUMNS).count()
+        for path, fmt in ((source, source_format), (target, target_format))
+    )
+    if not before.exceptAll(after).isEmpty() or not after.exceptAll(before).isEmpty():
+        raise RuntimeError(f"the copy at {target} differs from {source} in rows per partition")
 
 
 def export_json_lines(logs: DataFrame, path: str) -> None:

@@ -11,7 +11,7 @@ from pathlib import Path
 import duckdb
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "logbeacon" / "plans" / "sql"
-TABLES = ("request_logs", "log_messages", "model_centres", "sql_requests")
+TABLES = ("request_logs", "log_messages", "model_centres", "sql_requests", "anomaly_reviews")
 
 
 def reference_sql(name: str) -> str:
