@@ -2,7 +2,7 @@ WITH r AS (SELECT DISTINCT * FROM request_logs WHERE timestamp IS NOT NULL),
 w AS (
   SELECT endpoint, date_trunc('minute', timestamp) AS m,
          CASE WHEN starts_with(ip, '192.168') OR starts_with(ip, '10.') THEN 'internal' ELSE 'external' END AS c,
-         count(*) AS n, count_if(status_code >= 400) / count(*) AS e, avg(response_time) AS l
+         count(*) AS n, count(*) FILTER (WHERE status_code >= 400) / count(*) AS e, avg(response_time) AS l
   FROM r GROUP BY ALL
 ), a AS (
   SELECT endpoint, m, e, CASE WHEN n > 1000 THEN 'TRAFFIC_SPIKE' WHEN e > 0.1 THEN 'HIGH_ERROR_RATE' ELSE 'SLOW_RESPONSE' END AS kind
@@ -13,6 +13,6 @@ i AS (
   FROM g GROUP BY endpoint, run
 )
 SELECT i.endpoint, started_at, ended_at, anomaly_types, worst AS worst_error_rate, count(*) AS requests,
-       count_if(status_code >= 400) AS errors, count(DISTINCT ip) AS unique_ips, avg(response_time) AS avg_response_time
+       count(*) FILTER (WHERE status_code >= 400) AS errors, count(DISTINCT ip) AS unique_ips, avg(response_time) AS avg_response_time
 FROM i JOIN r ON i.endpoint IS NOT DISTINCT FROM r.endpoint AND timestamp >= started_at AND timestamp < ended_at
 GROUP BY ALL

@@ -20,15 +20,18 @@ from logbeacon.plans.jobs import write_enriched_table
 from logbeacon.session import fresh_dir
 from logbeacon.sources.tables import log_messages, model_centres, request_logs, table_path
 from logbeacon.sources.writers import read_table
-from logbeacon.streaming import pipelines
+from logbeacon.streaming import pipelines, rollup
 from logbeacon.streaming.topic import file_messages, stream_location, table_stream
 
 RUN_ONCE = {"availableNow": True}
 
+# A backlog of topic files is read in batches of so many.
+FILES_PER_BATCH = 100
+
 
 def _topic(spark: SparkSession, data_dir: str):
     folder, pattern = stream_location(spark, table_path(data_dir, "log_messages"))
-    return file_messages(spark, folder, file_pattern=pattern)
+    return file_messages(spark, folder, file_pattern=pattern, max_files_per_trigger=FILES_PER_BATCH)
 
 
 def _state_partitions(spark: SparkSession) -> int:
@@ -126,3 +129,11 @@ def run_watermarked_window_counts(spark: SparkSession, data_dir: str, slices: in
             trigger={"availableNow": True}, partitions=_state_partitions(spark),
         ))
     return spark.read.parquet(f"{root}/windows")
+
+
+def run_endpoint_hour_rollup(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stream the topic into the hourly table per endpoint and return it."""
+    prepare(spark)
+    root = root or fresh_dir(spark, "rollup")
+    _finish([rollup.start_hour_rollup(_topic(spark, data_dir), f"{root}/hours", f"{root}/checkpoint", RUN_ONCE)])
+    return rollup.read_hour_rollup(spark, f"{root}/hours")

@@ -15,8 +15,9 @@ from logbeacon.operators.windows import window_anomalies, windowed_metrics
 from logbeacon.plans.jobs import write_enriched_table
 from logbeacon.sources.messages import parse_json_logs
 from logbeacon.sources.tables import log_messages, model_centres, request_logs
-from logbeacon.streaming import pipelines
+from logbeacon.streaming import pipelines, rollup
 from logbeacon.streaming.topic import file_messages, table_stream
+from tests.compare import assert_same, reference_sql
 
 ONCE = {"availableNow": True}
 
@@ -148,6 +149,18 @@ def test_late_entries_and_replayed_batches_count_once(spark, small_dir, scratch)
     assert current() == want
 
 
+def test_hour_rollup_is_the_same_however_it_is_cut(spark, small_dir, scratch):
+    """Many batches out of order, with a stop between them, give the table of one batch."""
+    rows = log_messages(spark, small_dir)
+    for part in ((3, 0), (4, 1, 2)):
+        for i in part:
+            rows.where(f"msg_offset % 5 = {i}").coalesce(1).write.mode("append").parquet(f"{scratch}/topic")
+        topic = file_messages(spark, f"{scratch}/topic", max_files_per_trigger=1)
+        run([rollup.start_hour_rollup(topic, f"{scratch}/hours", f"{scratch}/cp", ONCE)])
+    got = rollup.read_hour_rollup(spark, f"{scratch}/hours")
+    assert assert_same(got, small_dir, reference_sql("endpoint_hour_rollup")) > 100
+
+
 def test_console_views_run_alongside_the_sinks(spark, small_dir, scratch, capsys):
     topic = file_messages(spark, small_dir, file_pattern="log_messages.parquet")
     queries = pipelines.start_scoring(topic, f"{scratch}/rule", f"{scratch}/model", f"{scratch}/cp", None, True, ONCE, console=True)
