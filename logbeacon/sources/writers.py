@@ -8,6 +8,8 @@ together, so neither one huge task nor thousands of tiny files appear.
 
 from __future__ import annotations
 
+import uuid
+
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -51,8 +53,9 @@ def read_table(spark: SparkSession, path: str, merge_schema: bool = False, fmt:
 
 def require_format(spark: SparkSession, fmt: str) -> None:
     """Raise ValueError unless the session can read tables of this format."""
+    nowhere = f"/{uuid.uuid4().hex}"
     try:
-        spark.read.format(fmt).schema("x int").load("/").schema
+        spark.read.format(fmt).schema("x int").load(nowhere)
     except (PySparkException, Py4JJavaError) as exc:
         if "DATA_SOURCE_NOT_FOUND" in str(exc):
             raise ValueError(f"table format {fmt!r} is not installed") from exc
