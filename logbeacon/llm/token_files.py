@@ -22,6 +22,7 @@ import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 from pathlib import Path
 from unicodedata import is_normalized
 
@@ -78,7 +79,7 @@ def _packed(ids: list[int]) -> bytes:
 
 def _is_plain(text: str) -> bool:
     """Small Latin letters only, composed."""
-    return text.isalpha() and text.islower() and (text.isascii() or (max(text) < LATIN_END and is_normalized("NFC", text)))
+    return text.isalpha() and text.islower() and max(text) < LATIN_END and is_normalized("NFC", text)
 
 
 class WordEncoder(dict):
@@ -93,19 +94,22 @@ class WordEncoder(dict):
         self.model = self.tokenizer.model
 
     def __missing__(self, word: bytes) -> bytes:
-        core = word.rstrip(CLOSING_MARKS)
-        text = core.decode()
-        if len(core) < len(word) and core[-1:].isalpha():
+        core = word if word.isalpha() else word.rstrip(CLOSING_MARKS)
+        if word.isalpha() and word.islower():
+            # One run of small letters: neither normalised nor split, so the merges apply to it as it stands.
+            ids = _packed([t.id for t in self.model.tokenize(word.decode())])
+        elif len(core) < len(word) and core[-1:].isalpha():
             # Marks after an ASCII letter are a token run of their own.
             ids = self[core] + self[word[len(core) :]]
-        elif len(core) == len(word) and _is_plain(text):
-            # One run of small letters: neither normalised nor split, so the merges apply to it as it stands.
+        elif len(core) == len(word) and _is_plain(core.decode()):
             ids = _packed([t.id for t in self.model.tokenize(word.decode("latin-1").translate(_BYTE_LETTERS))])
         else:
             ids = _packed(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids)
         if len(word) <= CACHED_BYTES:
             if len(self) >= CACHE_WORDS:
-                self.clear()
+                # Frequent words are mostly met first, so the later half goes.
+                for late in list(islice(reversed(self), CACHE_WORDS // 2)):
+                    del self[late]
             self[word] = ids
         return ids
 
