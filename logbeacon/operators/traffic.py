@@ -54,7 +54,8 @@ def session_summary(logs: DataFrame, gap: dt.timedelta = SESSION_GAP) -> DataFra
     inside one, so comparing a bucket's first time with the previous
     bucket's last time finds every break exactly.  The window function then
     runs over buckets, not requests, so even a session holding a large share
-    of all traffic costs at most one row per minute.
+    of all traffic costs at most one row per minute.  Rows are counted as they
+    landed; pass ``distinct_request_logs`` output to leave out loader replays.
     """
     bucket_s = int(min(gap, SUMMARY_BUCKET).total_seconds())
     if gap <= dt.timedelta(seconds=bucket_s):
