@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from logbeacon.operators.enrich import distinct_request_logs, enrich_logs, timed_logs
@@ -12,6 +13,7 @@ from logbeacon.operators.journeys import FUNNEL_STAGES, checkout_funnel, seasona
 from logbeacon.operators.model import choose_model
 from logbeacon.operators.reviews import detector_accuracy, latency_thresholds
 from logbeacon.operators.scoring import cluster_scores, rule_scores
+from logbeacon.operators.verdicts import classify, request_features, train_classifier
 from logbeacon.plans.common import prepare
 from logbeacon.plans.jobs import ENRICHED_TABLE_COLUMNS
 from logbeacon.session import fresh_dir
@@ -45,6 +47,19 @@ def run_tune_latency_thresholds(spark: SparkSession, data_dir: str) -> DataFrame
     return latency_thresholds(_requests(spark, data_dir), anomaly_reviews(spark, data_dir))
 
 
+def run_train_request_classifier(
+    spark: SparkSession,
+    data_dir: str,
+    split: dt.datetime = dt.datetime(2026, 3, 11, tzinfo=dt.timezone.utc),
+    output: str | None = None,
+) -> DataFrame:
+    """Learn from the reviews before ``split``, save the classifier and score every request with it."""
+    features = request_features(_requests(spark, data_dir))
+    path = output or fresh_dir(spark, "classifier")
+    train_classifier(features, anomaly_reviews(spark, data_dir), split).write().overwrite().save(path)
+    return classify(features, PipelineModel.load(path))
+
+
 def run_checkout_funnel(spark: SparkSession, data_dir: str, stages: tuple[str, ...] = FUNNEL_STAGES) -> DataFrame:
     """Sessions per day from catalogue to cart to checkout."""
     return checkout_funnel(_requests(spark, data_dir), stages)

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from logbeacon.operators import verdicts
+from logbeacon.operators.reviews import detector_accuracy
+from logbeacon.operators.scoring import rule_scores
 from logbeacon.plans import insights, scoring
 from logbeacon.plans.jobs import ENRICHED_TABLE_COLUMNS
 from logbeacon.sources import writers
@@ -17,7 +22,7 @@ def test_accuracy_matches_plain_python(spark, odd_dir):
     for r in sorted(anomaly_reviews(spark, odd_dir).collect(), key=lambda r: (r["reviewed_at"], r["review_id"])):
         if r["is_anomaly"] is not None:
             truth[r["log_id"]] = r["is_anomaly"]
-    flags = {"RULE_BASED": insights.rule_scores(request_logs(spark, odd_dir)), "ML": scoring.run_cluster_scores(spark, odd_dir)}
+    flags = {"RULE_BASED": rule_scores(request_logs(spark, odd_dir)), "ML": scoring.run_cluster_scores(spark, odd_dir)}
     days = {r["log_id"]: r["timestamp"].date() for r in request_logs(spark, odd_dir).where("timestamp IS NOT NULL").collect()}
     want = defaultdict(Counter)
     for method, scored in flags.items():
@@ -45,3 +50,31 @@ def test_missing_format_is_refused_first(spark, small_dir, scratch, tmp_path):
     with pytest.raises(ValueError):
         insights.run_convert_log_table(spark, small_dir, target_format="nosuchformat", root=f"{scratch}/t")
     assert not any(tmp_path.iterdir())
+
+
+def test_classifier_beats_the_rules_on_later_requests(spark, odd_dir, scratch):
+    split = dt.datetime(2026, 3, 11, tzinfo=dt.timezone.utc)
+    logs = request_logs(spark, odd_dir).where("timestamp IS NOT NULL").distinct()
+    # An earlier save is replaced.
+    insights.run_train_request_classifier(spark, odd_dir, dt.datetime(2000, 1, 1, tzinfo=dt.timezone.utc), f"{scratch}/c")
+    learned = insights.run_train_request_classifier(spark, odd_dir, split, f"{scratch}/c").cache()
+    assert learned.count() == learned.select("log_id").distinct().count() == logs.count()
+    assert learned.where("anomaly_score NOT BETWEEN 0 AND 1 OR is_anomaly <> (anomaly_score > 0.5)").isEmpty()
+    columns = ("log_id", "timestamp", "is_anomaly", "detection_method")
+    both = rule_scores(logs).select(*columns).union(
+        learned.join(logs.select("log_id", "timestamp"), "log_id").withColumn("detection_method", F.lit("LEARNED")).select(*columns)
+    )
+    days = detector_accuracy(both.where(F.col("timestamp") >= F.lit(split)), anomaly_reviews(spark, odd_dir))
+    sums = days.groupBy("detection_method").agg(*(F.sum(f"{c}_positives").alias(c) for c in ("true", "false")), F.sum("false_negatives").alias("missed"))
+    f1 = {r["detection_method"]: 2 * r["true"] / (2 * r["true"] + r["false"] + r["missed"]) for r in sums.collect()}
+    assert f1["LEARNED"] > 0.7 > f1["RULE_BASED"]
+
+
+@pytest.mark.parametrize("verdict", [True, False, None])
+def test_classifier_repeats_the_only_verdict_it_knows(spark, small_dir, verdict):
+    """One verdict for all gives that verdict; no verdict at all gives normal."""
+    features = verdicts.request_features(request_logs(spark, small_dir).where("timestamp IS NOT NULL").distinct())
+    reviews = anomaly_reviews(spark, small_dir).withColumn("is_anomaly", F.lit(verdict).cast("boolean"))
+    classifier = verdicts.train_classifier(features, reviews, dt.datetime(2026, 3, 11, tzinfo=dt.timezone.utc))
+    got = verdicts.classify(features, classifier).select("anomaly_score", "is_anomaly").distinct().collect()
+    assert [tuple(r) for r in got] == [(float(verdict or 0), bool(verdict))]
