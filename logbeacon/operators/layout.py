@@ -84,7 +84,7 @@ def compact_table(
     Parquet min/max statistics selective for filters on either column.  The
     source is only read; the result goes to ``target``.
     """
-    table = spark.read.parquet(source)
+    table = spark.read.load(source)
     total = table.count()
     tasks = max(1, math.ceil(total / rows_per_file))
     cuts = sampled_boundaries(table, cluster_columns, 2**bits - 1, total)
@@ -103,5 +103,5 @@ def compact_table(
     clustered = keyed.repartitionByRange(tasks, *PARTITION_COLUMNS, *cuts_at).sortWithinPartitions(
         *PARTITION_COLUMNS, "_z", *cluster_columns
     )
-    clustered.drop("_z", "_h", "_cut").write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(target)
-    return spark.read.parquet(target)
+    clustered.drop("_z", "_h", "_cut").write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).save(target)
+    return spark.read.load(target)

@@ -42,7 +42,7 @@ def write_enriched_table(logs: DataFrame, path: str) -> None:
 
 
 def read_enriched_table(spark: SparkSession, path: str, columns=ENRICHED_TABLE_COLUMNS) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
+    return spark.read.load(path).select(*columns)
 
 
 def run_backfill_enriched_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -58,7 +58,7 @@ def run_table_file_profile(spark: SparkSession, data_dir: str, output: str | Non
     prepare(spark)
     path = output or fresh_dir(spark, "enriched")
     write_enriched_table(request_logs(spark, data_dir), path)
-    return table_file_profile(spark.read.parquet(path)).select("date", "hour", "files", "bytes", "rows")
+    return table_file_profile(spark.read.load(path)).select("date", "hour", "files", "bytes", "rows")
 
 
 def run_widen_scored_table(
@@ -140,7 +140,7 @@ def run_scoring_analytics_run(spark: SparkSession, data_dir: str, as_of: dt.date
     model = choose_model(model_centres(spark, data_dir))
     scored = score_with_fallback(enrich_logs(timed_logs(request_logs(spark, data_dir))), model)
     writers.write_partitioned(scored.select(*SCORED_TABLE_COLUMNS), path)
-    table = spark.read.parquet(path)
+    table = spark.read.load(path)
     return report_rows(
         {
             "anomaly_class_summary": reports.anomaly_class_summary(table, as_of),
@@ -155,8 +155,8 @@ def run_anomaly_history_run(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     path = fresh_dir(spark, "alerts")
     alerts = windows.window_anomalies(windows.windowed_metrics(request_logs(spark, data_dir)))
-    alerts.write.mode("append").parquet(path)
-    stored = spark.read.parquet(path)
+    alerts.write.mode("append").save(path)
+    stored = spark.read.load(path)
     return report_rows(
         {
             "anomaly_type_summary": reports.anomaly_type_summary(stored),
@@ -173,5 +173,5 @@ def run_compact_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     root = fresh_dir(spark, "compact")
     rows = enrich_logs(timed_logs(request_logs(spark, data_dir))).select(*ENRICHED_TABLE_COLUMNS)
-    rows.repartition(SMALL_FILE_TASKS).write.partitionBy(*PARTITION_COLUMNS).parquet(f"{root}/source")
+    rows.repartition(SMALL_FILE_TASKS).write.partitionBy(*PARTITION_COLUMNS).save(f"{root}/source")
     return compact_table(spark, f"{root}/source", f"{root}/target").select(*ENRICHED_TABLE_COLUMNS)

@@ -21,5 +21,5 @@ def run_quarantine_bad_messages(spark: SparkSession, data_dir: str, output: str
     prepare(spark)
     bad = quarantine_bad_messages(log_messages(spark, data_dir))
     path = output or fresh_dir(spark, "quarantine")
-    bad.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    bad.write.mode("append").save(path)
+    return spark.read.load(path)

@@ -115,8 +115,8 @@ def run_daily_endpoint_health(spark: SparkSession, data_dir: str, output: str |
     logs = _logs(spark, data_dir)
     health = reports.daily_endpoint_health(logs)
     path = output or fresh_dir(spark, "daily_endpoint_health")
-    health.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path)
-    stored = spark.read.parquet(path)
+    health.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").save(path)
+    stored = spark.read.load(path)
     return stored.select(
         "date", "endpoint", "requests", "errors", "server_errors",
         "avg_response_time", "p95_response_time", "alert_minutes",

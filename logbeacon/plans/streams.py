@@ -51,7 +51,7 @@ def run_ingest_enriched_logs(spark: SparkSession, data_dir: str, root: str | Non
     prepare(spark)
     root = root or fresh_dir(spark, "ingest")
     _finish([pipelines.start_ingest(_topic(spark, data_dir), f"{root}/table", f"{root}/checkpoint", RUN_ONCE)])
-    return spark.read.parquet(f"{root}/table").select(*pipelines.ENRICHED_STREAM_COLUMNS)
+    return spark.read.load(f"{root}/table").select(*pipelines.ENRICHED_STREAM_COLUMNS)
 
 
 def run_score_stream_logs(spark: SparkSession, data_dir: str, use_model: bool = True, root: str | None = None) -> DataFrame:
@@ -91,7 +91,7 @@ def run_detect_window_anomalies(spark: SparkSession, data_dir: str, root: str |
     _finish(pipelines.start_window_metrics(
         stream, f"{root}/alerts", f"{root}/checkpoint", trigger=RUN_ONCE, partitions=_state_partitions(spark)
     ))
-    return spark.read.parquet(f"{root}/alerts").select(*ALERT_COLUMNS)
+    return spark.read.load(f"{root}/alerts").select(*ALERT_COLUMNS)
 
 
 def run_live_metrics_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -101,7 +101,7 @@ def run_live_metrics_stream(spark: SparkSession, data_dir: str, root: str | None
     _finish([pipelines.start_live_metrics(
         _topic(spark, data_dir), f"{root}/updates", f"{root}/checkpoint", RUN_ONCE
     )])
-    return pipelines.current_live_metrics(spark.read.parquet(f"{root}/updates")).select(
+    return pipelines.current_live_metrics(spark.read.load(f"{root}/updates")).select(
         "window_start", "window_end", "requests", "errors", "events_per_sec", "error_rate",
         "avg_response_time", "active_sessions",
     )
@@ -123,12 +123,12 @@ def run_watermarked_window_counts(spark: SparkSession, data_dir: str, slices: in
     edges = [first + (last - first) * i / slices for i in range(slices)] if first else []
     for start, end in zip(edges, [*edges[1:], None]):
         landed = logs.where(F.col("ingested_at") >= F.lit(start))
-        (landed if end is None else landed.where(F.col("ingested_at") < F.lit(end))).write.mode("append").parquet(f"{root}/arrivals")
+        (landed if end is None else landed.where(F.col("ingested_at") < F.lit(end))).write.mode("append").save(f"{root}/arrivals")
         _finish(pipelines.start_window_metrics(
             table_stream(spark, f"{root}/arrivals"), f"{root}/windows", f"{root}/checkpoint", alerts_only=False,
             trigger={"availableNow": True}, partitions=_state_partitions(spark),
         ))
-    return spark.read.parquet(f"{root}/windows")
+    return spark.read.load(f"{root}/windows")
 
 
 def run_endpoint_hour_rollup(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

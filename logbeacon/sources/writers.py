@@ -1,7 +1,8 @@
 """Writers of log tables, JSON exports and topic messages.
 
-Stored log tables are Parquet partitioned by ``date`` and ``hour``.  Before
-a partitioned write, rows are rebalanced on the partition columns: adaptive
+Stored log tables are partitioned by ``date`` and ``hour``.  Their format is
+the session's ``spark.sql.sources.default`` (Parquet unless set otherwise),
+so one setting moves every job to another format.  Before a partitioned write, rows are rebalanced on the partition columns: adaptive
 execution then splits a hot hour across tasks and packs quiet hours
 together, so neither one huge task nor thousands of tiny files appear.
 """
@@ -24,7 +25,7 @@ JSON_WRITE_OPTIONS = {"timestampFormat": JSON_TIMESTAMP_FORMAT, "ignoreNullField
 
 
 def write_partitioned(
-    rows: DataFrame, path: str, mode: str = "append", replace_partitions: bool = False, fmt: str = "parquet"
+    rows: DataFrame, path: str, mode: str = "append", replace_partitions: bool = False, fmt: str | None = None
 ) -> None:
     """Write a log table partitioned by date and hour.
 
@@ -36,19 +37,19 @@ def write_partitioned(
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
         writer = writer.mode(mode)
-    writer.format(fmt).save(path)
+    writer.save(path, format=fmt)
 
 
-def read_table(spark: SparkSession, path: str, merge_schema: bool = False, fmt: str = "parquet") -> DataFrame:
+def read_table(spark: SparkSession, path: str, merge_schema: bool = False, fmt: str | None = None) -> DataFrame:
     """Read a stored table; with ``merge_schema`` files of older and newer layouts are read together.
 
     The merged schema is made nullable before the real read, so files that
     lack a newer column, or were written with it marked required, read NULL.
     """
     if not merge_schema:
-        return spark.read.format(fmt).load(path)
-    merged = spark.read.format(fmt).option("mergeSchema", "true").load(path).schema
-    return spark.read.format(fmt).schema(nullable(merged)).option("mergeSchema", "true").load(path)
+        return spark.read.load(path, format=fmt)
+    merged = spark.read.option("mergeSchema", "true").load(path, format=fmt).schema
+    return spark.read.option("mergeSchema", "true").load(path, format=fmt, schema=nullable(merged))
 
 
 def require_format(spark: SparkSession, fmt: str) -> None:

@@ -53,7 +53,7 @@ def enriched_messages(messages: DataFrame) -> DataFrame:
 
 def _partitioned_sink(rows: DataFrame, output: str, checkpoint: str, trigger: dict | None, name: str | None):
     writer = (
-        rows.writeStream.format("parquet")
+        rows.writeStream
         .partitionBy(*PARTITION_COLUMNS)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
@@ -124,7 +124,7 @@ def start_window_metrics(
     rows = window_anomalies(metrics) if alerts_only else metrics
     with state_partitions(rows, partitions):
         queries = [
-            rows.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+            rows.writeStream.option("checkpointLocation", checkpoint)
             .outputMode("append").trigger(**(trigger or DETECT_TRIGGER)).start(output)
         ]
         if console:
@@ -165,7 +165,7 @@ def start_live_metrics(
             end = F.lit(last) + F.expr(f"INTERVAL {interval_seconds(length)} SECONDS")
             stored = stored.where((F.col("bucket") >= F.lit(first)) & (F.col("bucket") < end))
         fanned = in_windows(stored, length, slide).join(touched, "window_start", "left_semi")
-        merged_live_metrics(fanned, length).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        merged_live_metrics(fanned, length).write.mode("overwrite").save(f"{output}/batch_id={batch_id}")
 
     return (
         normalize_entries(messages).writeStream.foreachBatch(merge_batch)

@@ -68,6 +68,6 @@ def start_hour_rollup(messages: DataFrame, output: str, checkpoint: str, trigger
 def read_hour_rollup(spark: SparkSession, path: str) -> DataFrame:
     """The stored table with one timestamp per hour."""
     start = F.timestamp_seconds(F.unix_seconds(F.col("date").cast("timestamp")) + 3600 * F.col("hour"))
-    return spark.read.parquet(path).select(
+    return spark.read.load(path).select(
         start.alias("hour_start"), "endpoint", "requests", "errors", "unique_ips", "avg_response_time"
     )
