@@ -30,9 +30,11 @@ from logbeacon.llm.frames import free_name, stored, table, with_struct
 from logbeacon.llm.texts import IS_CHAR_START, IS_SPACE, TextBlock, mix, span_hashes, text_blocks, word_spans
 
 ORDER = 5
-#: An n-gram enters the model when at least this share of all n-grams are its
-#: occurrences, so no order ever has more than 1 / MIN_SHARE entries.
-MIN_SHARE = 1e-6
+#: An n-gram enters the model when it occurs at least (bytes of the corpus) ** (2/3)
+#: / DETAIL times.  The model so grows with the corpus, yet no order has more than
+#: DETAIL times the cube root of its bytes as entries: 0.9 million at 100 MB,
+#: 93 million at 100 TB.
+DETAIL = 2000.0
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -215,15 +217,15 @@ def _discounts(seen: dict[int, int]) -> np.ndarray:
     return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0, [0, 1, 2, 3])
 
 
-def fit(documents: DataFrame, text: str = "text", order: int = ORDER, min_share: float = MIN_SHARE) -> ByteModel:
+def fit(documents: DataFrame, text: str = "text", order: int = ORDER, detail: float = DETAIL) -> ByteModel:
     """Count the corpus on Spark and smooth the counts of its frequent n-grams.
 
     Continuation counts, context totals and discounts come from all n-grams;
-    only what ``min_share`` admits is brought together for the model.
+    only what ``detail`` admits is brought together for the model.
     """
     counted = documents.select(text).mapInArrow(_count_grams, "gram long, n long")
     level = stored(counted.groupBy("gram").agg(F.sum("n").alias("n")).withColumn("mass", F.col("n")), "grams")
-    least = (level.agg(F.sum("mass")).first()[0] or 0) * min_share
+    least = (level.agg(F.sum("mass")).first()[0] or 0) ** (2 / 3) / detail
     tables = {order: level}
     for size in range(order - 1, 0, -1):
         suffix = F.col("gram").bitwiseAND((1 << (8 * size)) - 1).alias("gram")

@@ -47,13 +47,24 @@ def test_hash_arrays_find_only_what_they_hold():
 
 
 def test_smoothed_probabilities_sum_to_one(spark):
-    model = perplexity.fit(spark.createDataFrame([(prose("aa", 300, i),) for i in range(20)], "text string"), min_share=0)
+    model = perplexity.fit(spark.createDataFrame([(prose("aa", 300, i),) for i in range(20)], "text string"))
     for context in (b"lo m", b"zzzz", b"ten "):
         old = int.from_bytes(context, "big") << 8
         bits = model.bits(np.arange(256, dtype=np.uint64) + np.uint64(old))
         assert np.exp2(-bits.astype(np.float64)).sum() == pytest.approx(1, abs=0.01)
 
 
+def test_model_grows_with_the_corpus_within_its_bound(spark):
+    sizes = []
+    for n in (10, 80):
+        texts = [prose("aa", 300, i) for i in range(n)]
+        model = perplexity.fit(spark.createDataFrame([(t,) for t in texts], "text string"), detail=20)
+        # Each array ends with one entry that stands for none.
+        sizes.append(max(len(g.values) - 1 for g in model.grams))
+        assert sizes[-1] <= 20 * sum(map(len, texts)) ** (1 / 3)
+    assert sizes[1] > sizes[0] > 0
+
+
 def test_quality_filter_keeps_prose_and_rejects_junk(spark, odd_documents):
     junk = " ".join(f"K{i % 7}X{i}Q##" for i in range(120))
     docs = odd_documents.union(odd_documents.limit(1).withColumn("text", F.lit(junk)).withColumn("doc_id", F.lit(999).cast("long")))
