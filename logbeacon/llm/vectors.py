@@ -30,7 +30,7 @@ from logbeacon.llm.components import local_roots, smallest_members
 from logbeacon.llm.frames import stored, table
 
 MIN_COSINE = 0.95
-MISS = 1e-4
+MISS = 1e-6
 BUCKET_ROWS = 256
 CELL_ROWS = 1024
 SEED = 7
