@@ -1,14 +1,10 @@
 """Quality rules: simple counts per document, and perplexity under a model of the corpus.
 
 The model is a byte n-gram model with modified Kneser-Ney smoothing.  Spark
-counts the n-grams of all reference documents; the smoothed probabilities
-are kept in arrays sorted by hash, small enough to send to every task.  A
-document is rejected when the counts show it to be too short or repetitive, or
-when its perplexity lies outside the band of its language.
-
-Reference documents are those that read as prose: they pass the counting
-rules, and hold few symbols and few capitals.  Leaving the rest out keeps
-junk that is frequent in the corpus from looking probable.
+counts the n-grams of all documents; the smoothed probabilities are kept in
+arrays sorted by hash, small enough to send to every task.  A document is
+rejected when the counts show it to be too short or repetitive, or when its
+perplexity lies outside the band of its language.
 
 Defined results: a null or empty text has no words and fails the counting
 rules; documents without a language share one band; an empty table gives an
@@ -39,15 +35,10 @@ DETAIL = 2000.0
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
-#: Prose has at most one symbol in so many words, and one capital in so many bytes.
-WORDS_PER_SYMBOL = 20
-BYTES_PER_CAPITAL = 10
-
 #: A language's band reaches from LOWER to UPPER times its median bits per byte.
 LOWER, UPPER = 0.5, 1.6
 
 _SYMBOL = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
-_CAPITAL = np.isin(np.arange(256), np.arange(ord("A"), ord("Z") + 1))
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 MEASURE_FIELDS = T.StructType([*(T.StructField(c, T.LongType()) for c in MEASURES), T.StructField("bits", T.DoubleType())])
@@ -130,19 +121,12 @@ def _merge(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.n
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the n-grams of a partition's reference documents, one row per n-gram."""
+    """Count the n-grams of a partition's documents, one row per n-gram."""
     parts: list[tuple[np.ndarray, np.ndarray]] = []
     for batch in batches:
         for block in text_blocks(batch.column(0)):
-            m = measure_block(block)
-            size = np.diff(block.bounds)
-            prose = (
-                ~_failed(m["n_words"], m["n_repeat_words"])
-                & (m["n_symbols"] * WORDS_PER_SYMBOL <= m["n_words"])
-                & (block.per_doc(_CAPITAL[block.data]) * BYTES_PER_CAPITAL <= size)
-            )
-            if prose.any():
-                parts.append(np.unique(grams(block)[np.repeat(prose, size)], return_counts=True))
+            if len(block.data):
+                parts.append(np.unique(grams(block), return_counts=True))
             if len(parts) > 8:
                 parts = [_merge(parts)]
     if parts:

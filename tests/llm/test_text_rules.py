@@ -75,6 +75,14 @@ def test_quality_filter_keeps_prose_and_rejects_junk(spark, odd_documents):
     assert ids[5] == 3 and ids[None] == 1 and all(ids[i] for i in [*range(60), 100, 101, 106])
 
 
+def test_quality_filter_learns_tables(spark):
+    """Price lists, full of symbols and capitals, are part of the corpus like any other text."""
+    texts = [prose("aa", 200, i) for i in range(40)]
+    texts += ["\n".join(f"| ART-{i * 97 + k * 7919} | $ {k * 31 % 89}.{i + 10} | QTY {k * i % 53} |" for k in range(60)) for i in range(1, 13)]
+    docs = spark.createDataFrame([(i, t, "aa") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    assert perplexity.filter_quality(docs).count() == len(texts)
+
+
 def test_quality_filter_of_nothing(no_documents):
     assert perplexity.filter_quality(no_documents).count() == 0
 
