@@ -1,13 +1,13 @@
 """Quality rules: simple counts per document, and perplexity under a model of the corpus.
 
-The model is a byte n-gram model with modified Kneser-Ney smoothing.  Spark
+Each language has a byte n-gram model with modified Kneser-Ney smoothing.  Spark
 counts the n-grams of all documents; the smoothed probabilities are kept in
 arrays sorted by hash, small enough to send to every task.  A document is
 rejected when the counts show it to be too short or repetitive, or when its
-perplexity lies outside the band of its language.
+perplexity under its language's model lies outside the band of that language.
 
 Defined results: a null or empty text has no words and fails the counting
-rules; documents without a language share one band; an empty table gives an
+rules; documents without a language share one model and band; an empty table gives an
 empty result; repeated rows are each judged, alike.
 """
 
@@ -18,7 +18,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,12 +27,16 @@ from logbeacon.llm.frames import free_name, stored, table, with_struct
 from logbeacon.llm.texts import IS_CHAR_START, IS_SPACE, TextBlock, mix, span_hashes, text_blocks, word_spans
 
 ORDER = 5
-#: An n-gram enters the model when it occurs at least (bytes of the corpus) ** (2/3)
-#: / DETAIL times.  The model so grows with the corpus, yet no order has more than
-#: DETAIL times the cube root of its bytes as entries: 0.9 million at 100 MB,
-#: 93 million at 100 TB.
+#: An n-gram enters its language's model when it occurs at least (bytes of the
+#: language) ** (2/3) / DETAIL times, and at least twice: one seen
+#: once would only make its own text probable.  The model so grows with the language, whatever
+#: else the corpus holds, yet no order has more than DETAIL times the cube root of the
+#: language's bytes as entries: 0.9 million at 100 MB, 93 million at 100 TB.
 DETAIL = 2000.0
 
+#: An n-gram is one integer: its bytes in the low bits, the number of its language above.
+_BYTES_BITS = 8 * ORDER
+
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
@@ -120,13 +125,25 @@ def _merge(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.n
     return keys[first], np.add.reduceat(counts, first)
 
 
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the n-grams of a partition's documents, one row per n-gram."""
+def numbers(tongues: pa.Array, languages: pa.Array) -> np.ndarray:
+    """The place of each document's language in ``languages``."""
+    return pc.index_in(tongues, value_set=languages).to_numpy(zero_copy_only=False).astype(np.uint64)
+
+
+def language_grams(block: TextBlock, number: np.ndarray) -> np.ndarray:
+    """The n-grams of a block, each with the number of its document's language; ``number`` is that of a whole batch."""
+    mine = number[block.first : block.first + block.n_docs] << np.uint64(_BYTES_BITS)
+    return grams(block) | np.repeat(mine, np.diff(block.bounds))
+
+
+def _count_grams(batches: Iterator[pa.RecordBatch], languages: pa.Array) -> Iterator[pa.RecordBatch]:
+    """Count the n-grams of a partition's documents, one row per n-gram and language."""
     parts: list[tuple[np.ndarray, np.ndarray]] = []
     for batch in batches:
+        number = numbers(batch.column(1), languages)
         for block in text_blocks(batch.column(0)):
             if len(block.data):
-                parts.append(np.unique(grams(block), return_counts=True))
+                parts.append(np.unique(language_grams(block, number), return_counts=True))
             if len(parts) > 8:
                 parts = [_merge(parts)]
     if parts:
@@ -170,12 +187,18 @@ class HashArrays:
         return self.values[at], seen == wanted
 
 
+def _suffix(size: int) -> int:
+    """The bits that hold an n-gram's language and its newest ``size`` bytes."""
+    return (-1 << _BYTES_BITS) | ((1 << (8 * size)) - 1)
+
+
 @dataclass
 class ByteModel:
-    """Bits of each stored n-gram, and of backing off from each stored context, by order."""
+    """Bits of each stored n-gram, and of backing off from each stored context, by order, for all languages."""
 
     grams: list[HashArrays]
     contexts: list[HashArrays]
+    languages: pa.Array
 
     def bits(self, keys: np.ndarray) -> np.ndarray:
         """The cost in bits of each n-gram's newest byte after its older ones."""
@@ -189,7 +212,7 @@ class ByteModel:
                 return out
             back, known = self.contexts[order - 1].find(keys >> np.uint64(8))
             out[todo] += np.where(known, back, 0)
-            keys = keys & np.uint64((1 << (8 * (order - 1))) - 1)
+            keys = keys & np.uint64(_suffix(order - 1) % (1 << 64))
         out[todo] += 8
         return out
 
@@ -201,70 +224,93 @@ def _discounts(seen: dict[int, int]) -> np.ndarray:
     return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0, [0, 1, 2, 3])
 
 
-def fit(documents: DataFrame, text: str = "text", order: int = ORDER, detail: float = DETAIL) -> ByteModel:
-    """Count the corpus on Spark and smooth the counts of its frequent n-grams.
+def _tongue(language: str | None) -> Column:
+    """The language of a document; those without one share the empty name."""
+    return F.coalesce(F.col(language).cast("string"), F.lit("")) if language else F.lit("")
+
+
+def fit(documents: DataFrame, text: str = "text", language: str | None = None, detail: float = DETAIL) -> ByteModel:
+    """Count the corpus on Spark and smooth the counts of each language's frequent n-grams.
 
     Continuation counts, context totals and discounts come from all n-grams;
     only what ``detail`` admits is brought together for the model.
     """
-    counted = documents.select(text).mapInArrow(_count_grams, "gram long, n long")
+    tongues = documents.select(_tongue(language).alias("tongue"))
+    languages = tongues.distinct().orderBy("tongue").toArrow()["tongue"].combine_chunks()
+    counted = documents.select(text, _tongue(language).alias("tongue")).mapInArrow(
+        lambda batches: _count_grams(batches, languages), "gram long, n long"
+    )
     level = stored(counted.groupBy("gram").agg(F.sum("n").alias("n")).withColumn("mass", F.col("n")), "grams")
-    least = (level.agg(F.sum("mass")).first()[0] or 0) ** (2 / 3) / detail
-    tables = {order: level}
-    for size in range(order - 1, 0, -1):
-        suffix = F.col("gram").bitwiseAND((1 << (8 * size)) - 1).alias("gram")
+    number = F.shiftright("gram", _BYTES_BITS).alias("number")
+    least = F.greatest(F.lit(2.0), F.pow(F.sum("mass"), 2 / 3) / detail)
+    limits = stored(level.groupBy(number).agg(least.alias("least")), "limits")
+    tables = {ORDER: level}
+    for size in range(ORDER - 1, 0, -1):
+        suffix = F.col("gram").bitwiseAND(F.lit(_suffix(size))).alias("gram")
         # A shorter n-gram counts once for every byte found before it.
         level = stored(level.groupBy(suffix).agg(F.count("*").alias("n"), F.sum("mass").alias("mass")), "grams")
         tables[size] = level
 
+    def frequent(rows: DataFrame, key: str, bits: int) -> DataFrame:
+        """The rows whose mass reaches the limit of their language."""
+        mine = F.shiftright(key, bits) == F.col("number")
+        return rows.join(F.broadcast(limits), mine).where("mass >= least").drop("mass", "number", "least")
+
     stored_grams, stored_contexts = [], []
-    below_keys, below = np.zeros(1, np.uint64), np.full(1, 1 / 256)
-    for size in range(1, order + 1):
+    below_keys = np.arange(len(languages), dtype=np.uint64) << np.uint64(_BYTES_BITS)
+    below = np.full(len(languages), 1 / 256)
+    for size in range(1, ORDER + 1):
         rows = tables[size]
-        seen = {r["n"]: r["k"] for r in rows.where("n <= 4").groupBy("n").agg(F.count("*").alias("k")).collect()}
-        discount = _discounts(seen)
-        ctx = (
-            rows.groupBy(F.shiftright("gram", 8).alias("ctx"))
-            .agg(F.sum("n").alias("n"), *(F.count_if(F.least("n", F.lit(3)) == i).alias(f"n{i}") for i in (1, 2, 3)), F.sum("mass").alias("mass"))
-            .where(F.col("mass") >= least).drop("mass").toArrow()
+        seen: list[dict[int, int]] = [{} for _ in range(len(languages))]
+        for r in rows.where("n <= 4").groupBy(number, "n").agg(F.count("*").alias("k")).collect():
+            seen[r["number"]][r["n"]] = r["k"]
+        discount = np.array([_discounts(s) for s in seen]).reshape(-1, 4)
+        ctx = rows.groupBy(F.shiftright("gram", 8).alias("ctx")).agg(
+            F.sum("n").alias("n"), *(F.count_if(F.least("n", F.lit(3)) == i).alias(f"n{i}") for i in (1, 2, 3)), F.sum("mass").alias("mass")
         )
-        kept = rows.where(F.col("mass") >= least).select("gram", "n").toArrow()
+        ctx = frequent(ctx, "ctx", _BYTES_BITS - 8).toArrow()
+        kept = frequent(rows, "gram", _BYTES_BITS).select("gram", "n").toArrow()
         ctx_keys = ctx["ctx"].to_numpy().view(np.uint64)
         by_key = np.argsort(ctx_keys)
         ctx_keys, total = ctx_keys[by_key], ctx["n"].to_numpy()[by_key]
-        spare = sum(discount[i] * ctx[f"n{i}"].to_numpy()[by_key] for i in (1, 2, 3)) / np.maximum(total, 1)
+        off = discount[ctx_keys >> np.uint64(_BYTES_BITS - 8)]
+        spare = sum(off[:, i] * ctx[f"n{i}"].to_numpy()[by_key] for i in (1, 2, 3)) / np.maximum(total, 1)
         keys, n = kept["gram"].to_numpy().view(np.uint64), kept["n"].to_numpy()
         by_key = np.argsort(keys)
         keys, n = keys[by_key], n[by_key]
         at = np.searchsorted(ctx_keys, keys >> np.uint64(8))
-        shorter = np.searchsorted(below_keys, keys & np.uint64((1 << (8 * (size - 1))) - 1))
-        p = (n - discount[np.minimum(n, 3)]) / total[at] + spare[at] * below[shorter] if len(keys) else np.zeros(0)
+        shorter = np.searchsorted(below_keys, keys & np.uint64(_suffix(size - 1) % (1 << 64)))
+        off = discount[keys >> np.uint64(_BYTES_BITS), np.minimum(n, 3)]
+        p = (n - off) / total[at] + spare[at] * below[shorter] if len(keys) else np.zeros(0)
         stored_grams.append(HashArrays.build(keys, -np.log2(p)))
         stored_contexts.append(HashArrays.build(ctx_keys, -np.log2(np.clip(spare, 1e-9, 1))))
         below_keys, below = keys, p
-    return ByteModel(stored_grams, stored_contexts)
+    return ByteModel(stored_grams, stored_contexts, languages)
 
 
-def measured(documents: DataFrame, name: str, text: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """Append the counts and the bits per byte of each text as one struct column."""
-    model = documents.sparkSession.sparkContext.broadcast(fit(documents, text))
+def measured(documents: DataFrame, name: str, text: str = "text", language: str = "lang", keep: list[str] | None = None) -> DataFrame:
+    """Append the counts of each text, and its bits per byte under its language's model, as one struct column."""
+    model = documents.sparkSession.sparkContext.broadcast(fit(documents, text, language))
+    both = free_name(documents.columns, "both")
+    documents = documents.withColumn(both, F.struct(F.col(text).alias("text"), _tongue(language).alias("tongue")))
 
-    def compute(texts: pa.Array) -> dict[str, np.ndarray]:
-        found = []
+    def compute(rows: pa.StructArray) -> dict[str, np.ndarray]:
+        texts, tongues = rows.flatten()
+        number, found = numbers(tongues, model.value.languages), []
         for block in text_blocks(texts):
-            bits = block.per_doc_sum(model.value.bits(grams(block)))
+            bits = block.per_doc_sum(model.value.bits(language_grams(block, number)))
             found.append(measure_block(block) | {"bits": bits / np.maximum(np.diff(block.bounds), 1)})
         return {c: np.concatenate([f[c] for f in found]) if found else np.zeros(0) for c in MEASURE_FIELDS.names}
 
-    return with_struct(documents, name, MEASURE_FIELDS, text, compute, keep)
+    return with_struct(documents, name, MEASURE_FIELDS, both, compute, keep)
 
 
 def judged(documents: DataFrame, text: str = "text", language: str = "lang", keep: list[str] | None = None) -> tuple[DataFrame, str]:
     """Append a struct of counts, bits per byte, ``base_failed`` and ``kept``; returns also the struct's name."""
     carried = list(dict.fromkeys([*(documents.columns if keep is None else keep), language]))
     name = free_name(documents.columns, "quality")
-    rows = stored(measured(documents, name, text, carried), "quality")
-    tongue = F.coalesce(rows[language], F.lit("")).alias(free_name(rows.columns, "tongue"))
+    rows = stored(measured(documents, name, text, language, carried), "quality")
+    tongue = _tongue(language).alias(free_name(rows.columns, "tongue"))
     rows = rows.withColumn(name, F.col(name).withField("base_failed", _failed(F.col(f"{name}.n_words"), F.col(f"{name}.n_repeat_words"))))
     middle = free_name(rows.columns, "middle")
     bands = stored(
@@ -273,7 +319,7 @@ def judged(documents: DataFrame, text: str = "text", language: str = "lang", kee
         "bands",
     )
     key = bands.columns[0]
-    joined = rows.join(bands, F.coalesce(rows[language], F.lit("")) == bands[key], "left")
+    joined = rows.join(bands, _tongue(language) == bands[key], "left")
     inside = F.col(f"{name}.bits").between(LOWER * F.col(middle), UPPER * F.col(middle))
     kept = ~F.col(f"{name}.base_failed") & F.coalesce(inside, F.lit(False))
     return joined.withColumn(name, F.col(name).withField("kept", kept)).drop(key, middle), name

@@ -83,6 +83,20 @@ def test_quality_filter_learns_tables(spark):
     assert perplexity.filter_quality(docs).count() == len(texts)
 
 
+def test_small_language_is_judged_by_its_own_model(spark):
+    """Texts in another language change neither the bits nor the verdicts of a small one."""
+    # Random letters stand for a corrupted text, made up for this test.
+    noise = " ".join("".join(np.random.default_rng(i).choice(list("bcdfghjkqwxyz"), 6)) for i in range(150))
+    small = [(i, prose("bb", 100, i), "bb") for i in range(15)] + [(99, noise, "bb")]
+    large = [(1000 + i, prose("aa", 400, i), "aa") for i in range(300)]
+    found = []
+    for rows in (small, small + large):
+        judged, name = perplexity.judged(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+        found.append({r[0]: (round(r[1], 4), r[2]) for r in judged.where("lang = 'bb'").select("doc_id", f"{name}.bits", f"{name}.kept").collect()})
+    assert found[0] == found[1]
+    assert [i for i, (_, kept) in found[1].items() if not kept] == [99]
+
+
 def test_quality_filter_of_nothing(no_documents):
     assert perplexity.filter_quality(no_documents).count() == 0
 
