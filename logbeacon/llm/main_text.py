@@ -50,7 +50,7 @@ _CONTAINERS = frozenset(
     "address article aside blockquote body center details dialog div dl fieldset figure footer form header main menu nav ol "
     "section table tbody td th tr ul".split()
 )
-_ENDS_PAGE_PART = frozenset("nav footer aside form menu dialog".split())
+_ENDS_PAGE_PART = frozenset("nav footer aside menu dialog".split())
 
 #: Words of class names and ids that mark what is not the article.
 _OUTER_WORDS = re.compile(
@@ -61,7 +61,10 @@ _OUTER_WORDS = re.compile(
 _HEAD_WORDS = re.compile(r"(?<![a-z])(?:header|masthead|banner|top-?bar|complementary|contentinfo)(?![a-z])")
 _INNER_WORDS = re.compile(r"(?<![a-z])(?:article|post|entry|story|content|main)(?![a-z])")
 
-_OUTER, _HEAD, _INNER, _MAYBE_INNER = -6.0, -5.0, 5.0, 2.0
+#: Nothing inside an element of evidence ``_APART`` is content; ``_OUTER`` ends at the page's article.
+_APART, _OUTER, _HEAD, _INNER, _MAYBE_INNER = -6.5, -6.0, -5.0, 5.0, 2.0
+#: What outer words, or a form, take from an element around the article: they name its layout.
+_LAYOUT = 1.0
 
 
 @dataclass
@@ -78,15 +81,24 @@ class Block:
         return " ".join(unescape("".join(self.pieces)).split())
 
 
-def _evidence(tag: str, attributes: str, around: float) -> float:
-    """Evidence for the text inside an element, given that of the element around it."""
-    if tag == "body":
+def _evidence(tag: str, attributes: str, around: float, holds_article: bool) -> float:
+    """Evidence for the text inside an element, given that of the element around it.
+
+    ``holds_article`` tells whether the page's article is this element or lies inside it.
+    """
+    if tag == "body" or around == _APART:
         return around
     names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower().replace("_", "-") if attributes else ""
-    if tag in _ENDS_PAGE_PART or (names and _OUTER_WORDS.search(names)) or (attributes and _UNSHOWN.search(attributes)):
+    if tag in _ENDS_PAGE_PART or (attributes and _UNSHOWN.search(attributes)):
+        return _APART
+    outer = tag == "form" or (names and _OUTER_WORDS.search(names))
+    if holds_article:
+        if tag in ("article", "main"):
+            return _INNER
+        if outer:
+            return around - _LAYOUT
+    if outer or around == _OUTER:
         return _OUTER
-    if around == _OUTER:
-        return around
     if tag in ("article", "main"):
         return _INNER
     if around < _INNER and (tag == "header" or (names and _HEAD_WORDS.search(names))):
@@ -97,8 +109,10 @@ def _evidence(tag: str, attributes: str, around: float) -> float:
 def read_blocks(html: str) -> list[Block]:
     """The non-empty text blocks of a page, in page order."""
     blocks: list[Block] = []
-    open_elements: list[tuple[str, int, float]] = [("", 0, 0.0)]
-    made = 0
+    open_elements: list[tuple[str, int]] = [("", 0)]
+    # Tag, attributes and surrounding element of each container, and those that hold a main element or the first article.
+    elements: list[tuple[str, str, int]] = [("body", "", 0)]
+    holders: set[int] = set()
     current = Block(0, 0.0)
     in_link = False
 
@@ -107,7 +121,7 @@ def read_blocks(html: str) -> list[Block]:
         if current.pieces:
             blocks.append(current)
         in_link = False
-        return Block(open_elements[-1][1], open_elements[-1][2], heading)
+        return Block(open_elements[-1][1], 0.0, heading)
 
     def add(text: str) -> None:
         if text and (current.pieces or not text.isspace()):
@@ -129,14 +143,21 @@ def read_blocks(html: str) -> list[Block]:
             continue
         if tag in _CONTAINERS:
             if not found[2]:
-                made += 1
-                open_elements.append((tag, made, _evidence(tag, found[4], open_elements[-1][2])))
-            elif any(tag == name for name, _, _ in open_elements):
+                elements.append((tag, found[4], open_elements[-1][1]))
+                open_elements.append((tag, len(elements) - 1))
+                if tag == "main" or (tag == "article" and not holders and not any(t in _ENDS_PAGE_PART for t, _ in open_elements)):
+                    holders.update(i for _, i in open_elements)
+            elif any(tag == name for name, _ in open_elements):
                 while open_elements.pop()[0] != tag:
                     pass
         current = close(tag[0] == "h" and tag[1:].isdigit())
     add(html[at:])
     close()
+    evidence = [0.0]
+    for i, (tag, attributes, around) in enumerate(elements[1:], 1):
+        evidence.append(_evidence(tag, attributes, evidence[around], i in holders))
+    for block in blocks:
+        block.evidence = evidence[block.container]
     return blocks
 
 

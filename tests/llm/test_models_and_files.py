@@ -30,6 +30,12 @@ def test_main_text_of_a_page():
     assert main_text.main_text(None) == main_text.main_text("<!-- open") == main_text.main_text("<script>x") == ""
 
 
+@pytest.mark.parametrize("wrapper", ['div class="content-sidebar-wrap"', 'div class="site has-sidebar"', "form", 'div id="search-page"'])
+def test_main_text_inside_a_layout_wrapper(wrapper):
+    page = PAGE.replace("<body>", f"<body><{wrapper}>") + f"</{wrapper.split()[0]}>"
+    assert main_text.main_text(page.replace("<form>Name <input></form>", "")) == main_text.main_text(PAGE)
+
+
 def test_cut_is_minimal():
     rng = random.Random(1)
     for _ in range(300):
