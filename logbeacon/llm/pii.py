@@ -47,6 +47,22 @@ def _is_account(value: Column) -> Column:
     return rest == 1
 
 
+#: Characters of a bank account number after its country and check digits, by country.
+_ACCOUNT_LENGTHS = {
+    11: "NO", 12: "BE", 14: "DK|FI|FK|FO|GL|NL|SD", 15: "MK|SI", 16: "AT|BA|EE|KZ|LT|LU|MN|XK", 17: "CH|HR|LI|LV",
+    18: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 19: "AE|GI|IL|IQ|OM|SO|TL", 20: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 21: "LY|PT|ST",
+    22: "IS|TR", 23: "BI|DJ|FR|GR|IT|MC|MR|SM", 24: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV", 25: "BR|EG|PS|QA|UA",
+    26: "JO|KW|MU|YE", 27: "MT|SC", 28: "LC", 29: "RU",
+}
+
+
+def _account_pattern() -> str:
+    """An account ends where its country's numbers do, whatever follows; those of other countries run on."""
+    known = [rf"(?:{c})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{n}}}" for n, c in _ACCOUNT_LENGTHS.items()]
+    other = rf"(?!{'|'.join(_ACCOUNT_LENGTHS.values())})[A-Z]{{2}}[0-9]{{2}}(?:\x20?[A-Z0-9]){{11,30}}"
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join([*known, other])})(?![A-Za-z0-9])"
+
+
 @dataclass(frozen=True)
 class Kind:
     """How one kind of personal data looks, is checked and is spoken of."""
@@ -75,7 +91,7 @@ KINDS = (
         lambda v: F.length(_digits(v)).between(9, 15), 0.6, r"phone|\btel\b|call|mobile|fax|appel|llam|ruf",
     ),
     Kind(
-        "iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])", "",
+        "iban", _account_pattern(), "",
         _is_account, 0.6, "iban|account|konto|compte|cuenta|bank",
     ),
     Kind(

@@ -111,6 +111,9 @@ SAMPLES = {
     "ring +1 (555) 010-9999). or +12": ["phone:5:22"],
     "DE89 3704 0044 0532 0130 00": ["iban:0:27"],
     "DE88 3704 0044 0532 0130 00": [],
+    "DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX": ["iban:0:27"],
+    "DE89 3704 0044 0532 0130 00 2024": ["iban:0:27"],
+    "GB82WEST12345698765432 EUR 50": ["iban:0:22"],
     "ssn 123-45-6789": ["ssn:4:15"],
     "part 123-45-6789": [],
 }
