@@ -32,9 +32,11 @@ GRAM_SIZES = (3, 4)
 BUCKETS = 1 << 15
 DIMENSIONS = 16
 
-#: The training sample: so many documents of each of the most frequent labels, each of at most so many characters.
+#: The training sample: so many documents of each label, fewer when there are many labels so that the whole stays
+#: near SAMPLE_SIZE, but LEAST_PER_LANGUAGE at least.  A long text takes part with its first characters.
 SAMPLE_PER_LANGUAGE = 600
-MAX_LANGUAGES = 200
+SAMPLE_SIZE = 120_000
+LEAST_PER_LANGUAGE = 50
 MAX_TRAIN_CHARS = 50_000
 
 EPOCHS, BATCH, RATE = 12, 32, 0.05
@@ -74,12 +76,13 @@ class LanguageModel:
         total = np.zeros((block.n_docs, len(self.languages)))
         data = _FOLD[block.data]
         doc = np.repeat(np.arange(block.n_docs), np.diff(block.bounds))
+        step = max(1, _SLICE // (1 + len(self.languages) // 200))
         for size in GRAM_SIZES:
             found = buckets(data, size)
-            for lo in range(0, len(data), _SLICE):
-                at = doc[lo : lo + _SLICE]
+            for lo in range(0, len(data), step):
+                at = doc[lo : lo + step]
                 edges = np.flatnonzero(np.diff(at, prepend=-1))
-                total[at[edges]] += np.add.reduceat(self.scores[found[lo : lo + _SLICE]], edges, axis=0)
+                total[at[edges]] += np.add.reduceat(self.scores[found[lo : lo + step]], edges, axis=0)
         return total / np.maximum(len(GRAM_SIZES) * np.diff(block.bounds), 1)[:, None] + self.bias
 
     def probabilities(self, block: TextBlock) -> np.ndarray:
@@ -115,7 +118,10 @@ def train(texts: pa.Array, labels: list[str], seed: int = 1) -> LanguageModel:
     weights = rng.normal(0, 0.1, (DIMENSIONS, len(languages))).astype(np.float32)
     bias = np.zeros(len(languages), dtype=np.float32)
     order = rng.permutation(len(bags))
-    checked, learned = order[: len(order) // 5], order[len(order) // 5 :]
+    # One text of each language is always learned from.
+    held = np.arange(len(order)) < len(order) // 5
+    held[np.unique(target[order], return_index=True)[1]] = False
+    checked, learned = order[held], order[~held]
     # A mean over many n-grams moves each little, so the embeddings take larger steps.
     for epoch in range(EPOCHS):
         rate = RATE * (1 - epoch / EPOCHS)
@@ -152,12 +158,13 @@ def _calibrated(model: LanguageModel, bags: list, target: np.ndarray) -> Languag
 
 def fit(labelled: DataFrame, text: str = "text", language: str = "lang") -> LanguageModel | None:
     """Train on a stratified sample of ``labelled``; None when there is nothing to learn from."""
-    usable = labelled.where(F.col(language).isNotNull() & (F.length(text) > 0) & (F.length(text) <= MAX_TRAIN_CHARS))
-    sizes = usable.groupBy(language).count().orderBy(F.desc("count"), language).limit(MAX_LANGUAGES).collect()
+    usable = labelled.where(F.col(language).isNotNull() & (F.length(text) > 0))
+    sizes = usable.groupBy(language).count().collect()
     if not sizes:
         return None
-    shares = {r[0]: min(1.0, SAMPLE_PER_LANGUAGE / r["count"]) for r in sizes}
-    sample = usable.select(text, language).sampleBy(language, shares, seed=1).toArrow()
+    each = max(LEAST_PER_LANGUAGE, min(SAMPLE_PER_LANGUAGE, SAMPLE_SIZE // len(sizes)))
+    shares = {r[0]: min(1.0, each / r["count"]) for r in sizes}
+    sample = usable.select(F.left(text, F.lit(MAX_TRAIN_CHARS)).alias(text), language).sampleBy(language, shares, seed=1).toArrow()
     return train(sample[text], sample[language].to_pylist()) if len(sample) else None
 
 

@@ -67,6 +67,14 @@ def test_language_on_texts_not_learned(odd_documents, no_documents):
     assert untrained.select(f"{name}.lang").distinct().collect() == [("und",)]
 
 
+def test_every_language_is_learned(spark):
+    """More labels than usual, one with a single text and one with a very long text only."""
+    rows = [(prose("aa", 30, i), f"l{i % 230:03}") for i in range(460)]
+    rows += [(prose("bb", 30, 1), "rare"), (prose("bb", 12_000, 2), "long")]
+    model = language.fit(spark.createDataFrame(rows, "text string, lang string"))
+    assert model.languages == sorted({label for _, label in rows})
+
+
 def test_quality_network_on_texts_not_learned():
     good = [prose("aa", 60 + i, i) for i in range(80)]
     bad = [" ".join(w + "***" for w in t.split()) if i % 2 else " ".join(w for w in t.split()[:9] for _ in range(9)) for i, t in enumerate(good)]
