@@ -12,8 +12,8 @@ A block whose own score outweighs all its edges keeps its label in every
 minimum cut, so it is settled first; the flow runs on what is left.
 
 Defined results: a null or empty page, and one without content, has the empty
-text; an unclosed comment or script runs to the end of the page; repeated rows
-are treated alike; an empty table gives an empty result.
+text; an unclosed comment or script runs to the end of the page, an unclosed
+button to the next block-level tag; repeated rows are treated alike; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -33,23 +33,29 @@ from logbeacon.llm.frames import free_name, table, with_struct
 # Reading a page ---------------------------------------------------------------
 
 #: Elements whose text is never shown as text of the page.
-_HIDDEN = "script|style|noscript|template|title|textarea|select|button|iframe|object|svg|math"
-_MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_HIDDEN})\b[^<>]*(?<!/)>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^<>\"']++|\"[^\"<]*+\"|'[^'<]*+'|[\"'])*+)>|<[!?][^<>]*>",
-    re.I | re.S,
-)
+_HIDDEN = "script|style|noscript|template|title|textarea|iframe|svg|annotation-xml|annotation"
+_CONTROLS = "select|button|object"
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _UNSHOWN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong "
-    "sub sup time tt u var wbr br".split()
+    "sub sup time tt u var wbr br "
+    "math semantics mrow mi mn mo ms mtext mspace msup msub msubsup mfrac msqrt mroot mover munder munderover mmultiscripts "
+    "mprescripts mtable mtr mtd mstyle mpadded mphantom menclose mfenced merror maction".split()
 )
 _CONTAINERS = frozenset(
     "address article aside blockquote body center details dialog div dl fieldset figure footer form header main menu nav ol "
     "section table tbody td th tr ul".split()
 )
+#: A control left open ends at the next control of its kind or block-level tag.
+_BLOCK_TAG = rf"</?(?:p|pre|hr|h[1-6]|{'|'.join(sorted(_CONTAINERS))})(?![a-z0-9:-])"
+_MARKUP = re.compile(
+    rf"<!--.*?(?:-->|\Z)|<({_HIDDEN})\b[^<>]*(?<!/)>.*?(?:</\1\s*>|\Z)"
+    rf"|<({_CONTROLS})\b[^<>]*(?<!/)>(?:(?:(?!<\2\b).)*?</\2\s*>|.*?(?=<\2\b|{_BLOCK_TAG}|\Z))"
+    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^<>\"']++|\"[^\"<]*+\"|'[^'<]*+'|[\"'])*+)>|<[!?][^<>]*>",
+    re.I | re.S,
+)
 _ENDS_PAGE_PART = frozenset("nav footer aside menu dialog".split())
 
 #: Words of class names and ids that mark what is not the article.
@@ -132,18 +138,18 @@ def read_blocks(html: str) -> list[Block]:
     for found in _MARKUP.finditer(html):
         add(html[at : found.start()])
         at = found.end()
-        tag = (found[3] or "").lower()
+        tag = (found[4] or "").lower()
         if not tag:
             continue
         if tag in _INLINE:
             if tag == "a":
-                in_link = not found[2]
+                in_link = not found[3]
             elif tag == "br":
                 add(" ")
             continue
         if tag in _CONTAINERS:
-            if not found[2]:
-                elements.append((tag, found[4], open_elements[-1][1]))
+            if not found[3]:
+                elements.append((tag, found[5], open_elements[-1][1]))
                 open_elements.append((tag, len(elements) - 1))
                 if tag == "main" or (tag == "article" and not holders and not any(t in _ENDS_PAGE_PART for t, _ in open_elements)):
                     holders.update(i for _, i in open_elements)

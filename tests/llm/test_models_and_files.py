@@ -36,6 +36,14 @@ def test_main_text_inside_a_layout_wrapper(wrapper):
     assert main_text.main_text(page.replace("<form>Name <input></form>", "")) == main_text.main_text(PAGE)
 
 
+def test_formulas_stay_and_open_controls_end():
+    formula = "<article><p>The area is <math><mi>a</mi><mo>=</mo><msup><mi>r</mi><mn>2</mn></msup></math> here.</p></article>"
+    assert main_text.main_text(formula) == "The area is a=r2 here."
+    for tag in ("button", "select", "object"):
+        page = f"<article><{tag}>Share<p>A first paragraph.</p><{tag}><div>Print</div></{tag}><p>The last one.</p></article>"
+        assert main_text.main_text(page) == "A first paragraph.\n\nThe last one."
+
+
 def test_cut_is_minimal():
     rng = random.Random(1)
     for _ in range(300):
