@@ -21,20 +21,25 @@ from logbeacon.sources import writers
 from logbeacon.sources.tables import anomaly_reviews, model_centres, request_logs
 
 
-def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every timed request once."""
+def _requests(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Some columns of every timed request, once.
+
+    Replays are equal in every column and differ from other requests in
+    ``log_id``, so only the columns that a report needs are read and shuffled.
+    """
     prepare(spark)
-    return distinct_request_logs(timed_logs(request_logs(spark, data_dir)))
+    return distinct_request_logs(timed_logs(request_logs(spark, data_dir)).select("log_id", "timestamp", *columns))
 
 
 def run_incident_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts joined into incidents per endpoint."""
-    return incident_report(_requests(spark, data_dir))
+    return incident_report(_requests(spark, data_dir, "endpoint", "ip", "status_code", "response_time"))
 
 
 def run_detector_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule ladder and the saved model against human verdicts, day by day."""
-    logs, columns = _requests(spark, data_dir), ("log_id", "timestamp", "is_anomaly", "detection_method")
+    logs = _requests(spark, data_dir, "status_code", "response_time", "bytes_sent")
+    columns = ("log_id", "timestamp", "is_anomaly", "detection_method")
     scored = rule_scores(logs).select(*columns)
     model = choose_model(model_centres(spark, data_dir))
     if model is not None:
@@ -44,7 +49,7 @@ def run_detector_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_tune_latency_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best latency limit for each HTTP method."""
-    return latency_thresholds(_requests(spark, data_dir), anomaly_reviews(spark, data_dir))
+    return latency_thresholds(_requests(spark, data_dir, "method", "response_time"), anomaly_reviews(spark, data_dir))
 
 
 def run_train_request_classifier(
@@ -54,7 +59,9 @@ def run_train_request_classifier(
     output: str | None = None,
 ) -> DataFrame:
     """Learn from the reviews before ``split``, save the classifier and score every request with it."""
-    features = request_features(_requests(spark, data_dir))
+    features = request_features(
+        _requests(spark, data_dir, "ip", "endpoint", "user_agent", "status_code", "response_time", "bytes_sent")
+    )
     path = output or fresh_dir(spark, "classifier")
     train_classifier(features, anomaly_reviews(spark, data_dir), split).write().overwrite().save(path)
     return classify(features, PipelineModel.load(path))
@@ -62,7 +69,7 @@ def run_train_request_classifier(
 
 def run_checkout_funnel(spark: SparkSession, data_dir: str, stages: tuple[str, ...] = FUNNEL_STAGES) -> DataFrame:
     """Sessions per day from catalogue to cart to checkout."""
-    return checkout_funnel(_requests(spark, data_dir), stages)
+    return checkout_funnel(_requests(spark, data_dir, "session_id", "endpoint", "status_code"), stages)
 
 
 def run_seasonal_traffic_shifts(
@@ -73,7 +80,7 @@ def run_seasonal_traffic_shifts(
     factor: float = 3,
 ) -> DataFrame:
     """Hours in which an endpoint got far more or far less traffic than usual."""
-    return seasonal_traffic_shifts(_requests(spark, data_dir), first_date, last_date, factor)
+    return seasonal_traffic_shifts(_requests(spark, data_dir, "endpoint"), first_date, last_date, factor)
 
 
 def run_convert_log_table(

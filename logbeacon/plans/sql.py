@@ -96,8 +96,11 @@ def register_log_views(spark: SparkSession, logs: DataFrame, name: str = "logs",
 
 
 def register_table(spark: SparkSession, name: str, path: str, partitioned: bool = True) -> DataFrame:
-    """Register a stored Parquet table under ``name``, discovering its partitions."""
-    spark.catalog.createTable(name, path=path, source="parquet")
+    """Register a stored table under ``name``, discovering its partitions.
+
+    Its format is the session's ``spark.sql.sources.default``, in which all jobs store their tables.
+    """
+    spark.catalog.createTable(name, path=path, source=spark.conf.get("spark.sql.sources.default"))
     if partitioned:
         spark.catalog.recoverPartitions(name)
     return spark.table(name)

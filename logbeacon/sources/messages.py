@@ -39,9 +39,15 @@ def one_object(value: str, schema: str, options: dict[str, str]) -> Column:
     On its own, ``from_json`` stops after the first object and ignores what
     follows.  Inside a list any further text breaks the document or adds an
     element; ``only_object`` then gives NULL.
+
+    A text could still close that list itself and go on.  As the first element
+    of a plain list, such a text would end the list early and leave the second
+    element out, so texts with a closing bracket are read that way too.
     """
     wrapped = F.concat(F.lit('{"only":['), F.col(value), F.lit('],"end":1}'))
-    return F.from_json(wrapped, f"struct<only: array<{schema}>, end: int>", options)
+    pair = F.from_json(F.concat(F.lit("["), F.col(value), F.lit(',{"end":1}]')), "array<struct<end: int>>", options)
+    stays_inside = ~F.col(value).contains("]") | (F.size(pair) == 2)
+    return F.when(stays_inside, F.from_json(wrapped, f"struct<only: array<{schema}>, end: int>", options))
 
 
 def only_object(wrapped: Column) -> Column:

@@ -16,6 +16,7 @@ from logbeacon.operators.scoring import ClusterModel, route_by_method, score_wit
 from logbeacon.operators.windows import streamed_window_metrics, window_anomalies
 from logbeacon.schema import ENRICHED_COLUMNS, PARTITION_COLUMNS, RAW_LOG_COLUMNS, SCORE_COLUMNS
 from logbeacon.sources.messages import parse_json_logs
+from logbeacon.streaming.hours import OWN_COLUMNS, add_to_hours, read_hours, touched_hours, with_hour
 
 INGEST_TRIGGER = {"processingTime": "10 seconds"}
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -145,27 +146,32 @@ def start_live_metrics(
 ) -> StreamingQuery:
     """Emit the measures of every window that a micro-batch has touched into a table of updates.
 
-    Each batch stores its sums per slide bucket and session, and merges those
-    of all batches for the windows it touched.  The stream keeps no state, so
-    an entry counts however late it comes.  A batch writes to folders of its
-    own, and replaying it after a failure replaces them.  The newest row per
-    window is the current value (see ``current_live_metrics``).
+    Each batch adds its sums per slide bucket and session to the stored ones of
+    their hours, and merges those of the windows it touched.  The stream keeps
+    no state, so an entry counts however late it comes, and both stored tables
+    keep to a fixed number of files per hour.  The newest row per window is the
+    current value (see ``current_live_metrics``).
     """
     sums = f"{output}-sums"
+    seconds = interval_seconds(length)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        own = f"{sums}/batch_id={batch_id}"
-        session_sums(batch, slide).write.mode("overwrite").parquet(own)
-        touched = in_windows(spark.read.parquet(own).select("bucket").distinct(), length, slide).select("window_start").distinct()
-        first, last = touched.agg(F.min("window_start"), F.max("window_start")).first()
-        stored = spark.read.parquet(sums).where(F.col("batch_id") <= batch_id)
-        if first is not None:
-            # Bounds on the bucket let the scan skip the files of other times.
-            end = F.lit(last) + F.expr(f"INTERVAL {interval_seconds(length)} SECONDS")
-            stored = stored.where((F.col("bucket") >= F.lit(first)) & (F.col("bucket") < end))
-        fanned = in_windows(stored, length, slide).join(touched, "window_start", "left_semi")
-        merged_live_metrics(fanned, length).write.mode("overwrite").save(f"{output}/batch_id={batch_id}")
+        own = with_hour(session_sums(batch, slide), "bucket").persist()
+        add_to_hours(own, sums, batch_id, added_sums)
+        touched = in_windows(own.select("bucket").distinct(), length, slide).select("window_start").distinct().persist()
+        # Buckets of a touched window lie in the hour of its start or of its end.
+        ends = touched.select("window_start").union(touched.select(F.timestamp_seconds(F.unix_seconds("window_start") + F.lit(seconds))))
+        hours = touched_hours(with_hour(ends, "window_start"))
+        if hours:
+            stored = read_hours(spark, sums, own.schema, hours)
+            fanned = in_windows(stored, length, slide).join(touched, "window_start", "left_semi")
+            measures = with_hour(merged_live_metrics(fanned, length), "window_start").withColumn("as_of_batch", F.lit(batch_id).cast("long"))
+            measures = measures.persist()
+            add_to_hours(measures, output, batch_id, newest_windows)
+            measures.unpersist()
+        touched.unpersist()
+        own.unpersist()
 
     return (
         normalize_entries(messages).writeStream.foreachBatch(merge_batch)
@@ -173,8 +179,19 @@ def start_live_metrics(
     )
 
 
+def added_sums(sums: DataFrame) -> DataFrame:
+    """One row per slide bucket and session."""
+    keys = [*PARTITION_COLUMNS, "bucket", "session_id"]
+    return sums.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in ("n", "errors", "latency_sum")))
+
+
+def newest_windows(updates: DataFrame) -> DataFrame:
+    """The latest row of every window."""
+    keys = [*PARTITION_COLUMNS, "window_start"]
+    rest = [c for c in updates.columns if c not in keys]
+    return updates.groupBy(*keys).agg(F.max_by(F.struct(*rest), "as_of_batch").alias("v")).select(*keys, "v.*")
+
+
 def current_live_metrics(updates: DataFrame) -> DataFrame:
     """The latest value of every window in a table of live-metric updates."""
-    cols = [c for c in updates.columns if c not in ("batch_id", "window_start")]
-    latest = updates.groupBy("window_start").agg(F.max_by(F.struct(*cols), "batch_id").alias("v"))
-    return latest.select("window_start", *[F.col(f"v.{c}").alias(c) for c in cols])
+    return newest_windows(updates).drop(*OWN_COLUMNS, "as_of_batch")

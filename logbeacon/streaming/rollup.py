@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logbeacon.schema import PARTITION_COLUMNS
 from logbeacon.sources.messages import parse_json_logs
 from logbeacon.sources.writers import write_partitioned
+from logbeacon.streaming.hours import add_to_hours, read_hours
 
 ROLLUP_TRIGGER = {"processingTime": "1 minute"}
 
@@ -38,26 +39,20 @@ def hourly_traffic(requests: DataFrame) -> DataFrame:
 def start_hour_rollup(messages: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Correct the stored hours that each micro-batch touches.
 
-    A batch stores its requests in a folder of its own, then counts its hours
-    anew from all batches and replaces them.  A redelivered message has the
-    same time, so it meets its first copy within the hour; no message is too
-    late, the stream keeps no state, and a batch that runs again after a
-    failure changes nothing.
+    A batch adds its requests to those stored for their hours, then counts these
+    hours anew and replaces them.  A redelivered message has the same time, so
+    it meets its first copy within the hour; no message is too late, the stream
+    keeps no state, and a batch that runs again after a failure changes nothing.
     """
     stored = f"{output}-requests"
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        own = f"{stored}/batch_id={batch_id}"
-        batch.distinct().write.mode("overwrite").parquet(own)
-        touched = spark.read.parquet(own).select(*PARTITION_COLUMNS).distinct()
-        first, last = touched.agg(F.min("date"), F.max("date")).first()
-        if first is None:
-            return
-        known = spark.read.parquet(stored).where(F.col("batch_id") <= batch_id).drop("batch_id")
-        # Bounds on the date let the scan skip the files of other days.
-        known = known.where(F.col("date").between(F.lit(first), F.lit(last))).join(touched, list(PARTITION_COLUMNS), "left_semi")
-        write_partitioned(hourly_traffic(known), output, replace_partitions=True)
+        own = batch.distinct().persist()
+        hours = add_to_hours(own, stored, batch_id, DataFrame.distinct)
+        if hours:
+            known = read_hours(batch.sparkSession, stored, own.schema, hours)
+            write_partitioned(hourly_traffic(known), output, replace_partitions=True)
+        own.unpersist()
 
     return (
         message_requests(messages).writeStream.foreachBatch(merge_batch)

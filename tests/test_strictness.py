@@ -23,6 +23,8 @@ TIME = '"timestamp": "2026-03-01T10:00:00"'
 # Made-up message bodies: the first three are one object each, the rest are not.
 OBJECTS = ["{%s}" % TIME, " {%s, \"status_code\": \"x\", \"ip\": \"1.1.1.1\"} " % TIME, '{"timestamp": 1e30}']
 OTHERS = ["{%s} trailing" % TIME, '{%s}{"a": 1}' % TIME, "{%s}]" % TIME, "{%s}, {%s}" % (TIME, TIME), "[{%s}]" % TIME, "", " ", "null", "7", None]
+# These close the list that a parser may put around a body, and go on.
+OTHERS += ['{%s}],"x":[1' % TIME, '{%s}],"end":1}' % TIME, '{%s},{"end":1}]' % TIME, '{%s}],"end":1,"only":[{%s}' % (TIME, TIME)]
 
 
 def messages(spark, bodies):
