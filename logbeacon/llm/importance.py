@@ -24,6 +24,7 @@ import math
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +52,9 @@ PAIR_WORDS = 1_000
 COUNTED_WORDS = 500_000
 BLOCK_WORDS = 200_000
 
+#: Words whose frequencies differ by less than a 64th of a doubling enter the head together.
+_FREQUENCY_STEPS = 64
+
 FIELDS = T.StructType([T.StructField(n, T.LongType()) for n in ("n_words", "n_features", "weight")])
 
 
@@ -180,7 +184,7 @@ def feature_blocks(texts: list[bytes], words: Vocabulary) -> Iterator[tuple[int,
 
 
 def frequent_words(documents: DataFrame, text: str, most: int = HEAD_WORDS) -> list[bytes]:
-    """The ``most`` frequent words of all texts, most frequent first."""
+    """At most ``most`` words: all that reach some number of uses in all texts, most frequent first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: Counter[bytes] = Counter()
@@ -198,8 +202,15 @@ def frequent_words(documents: DataFrame, text: str, most: int = HEAD_WORDS) -> l
                         yield spill()
         yield spill()
 
-    counts = documents.select(text).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [bytes(r["word"]) for r in counts.orderBy(F.desc("n"), "word").limit(most).collect()]
+    counts = stored(documents.select(text).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
+    # The driver reads how many words there are of each frequency, and then only those of the head.
+    step = F.floor(F.log2("n") * _FREQUENCY_STEPS)
+    steps = counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect()
+    upto = list(accumulate(r["count"] for r in steps))
+    least = min((r["step"] for r, n in zip(steps, upto, strict=True) if n <= most), default=None)
+    if least is None:
+        return []
+    return [bytes(r["word"]) for r in sorted(counts.where(step >= least).collect(), key=lambda r: (-r["n"], r["word"]))]
 
 
 def bucket_totals(texts: DataFrame, text: str, head: Broadcast) -> np.ndarray:

@@ -87,18 +87,29 @@ def user_activity(entries: DataFrame, n: int = 10) -> DataFrame:
     return per_user.orderBy("first_seen").limit(n).select("user_id", "sessions", "page_views")
 
 
-def minute_series(entries: DataFrame, n: int = 10) -> DataFrame:
-    """Chart points of the n latest UTC minutes: requests, server errors, rounded latency."""
-    bucket = F.date_format("timestamp", "yyyy-MM-dd HH:mm")
-    per_minute = entries.groupBy(bucket.alias("hour")).agg(
+def minute_sums(entries: DataFrame) -> DataFrame:
+    """Requests, server errors and total latency per UTC minute; such sums can be added up later."""
+    return entries.groupBy(F.date_trunc("minute", "timestamp").alias("minute")).agg(
         F.count(F.lit(1)).alias("total_requests"),
         F.count_if(F.col("status") >= SERVER_ERROR).alias("errors"),
         F.sum(_latency_or_zero()).alias("latency_sum"),
     )
-    latest = per_minute.orderBy(F.desc("hour")).limit(n)
-    return latest.select(
-        "hour", "total_requests", "errors", mean_half_up(F.col("latency_sum"), F.col("total_requests")).alias("avg_response_time")
-    ).orderBy("hour")
+
+
+def minute_points(minutes: DataFrame, n: int = 10) -> DataFrame:
+    """Chart points of the n latest minutes from their sums."""
+    latest = minutes.orderBy(F.desc("minute")).limit(n).select(
+        F.date_format("minute", "yyyy-MM-dd HH:mm").alias("hour"),
+        "total_requests",
+        "errors",
+        mean_half_up(F.col("latency_sum"), F.col("total_requests")).alias("avg_response_time"),
+    )
+    return latest.orderBy("hour")
+
+
+def minute_series(entries: DataFrame, n: int = 10) -> DataFrame:
+    """Chart points of the n latest UTC minutes: requests, server errors, rounded latency."""
+    return minute_points(minute_sums(entries), n)
 
 
 def session_sums(entries: DataFrame, slide: str = "5 seconds") -> DataFrame:

@@ -20,7 +20,7 @@ from logbeacon.plans.jobs import write_enriched_table
 from logbeacon.session import fresh_dir
 from logbeacon.sources.tables import log_messages, model_centres, request_logs, table_path
 from logbeacon.sources.writers import read_table
-from logbeacon.streaming import pipelines, rollup
+from logbeacon.streaming import entry_table, pipelines, rollup
 from logbeacon.streaming.topic import file_messages, stream_location, table_stream
 
 RUN_ONCE = {"availableNow": True}
@@ -137,3 +137,21 @@ def run_endpoint_hour_rollup(spark: SparkSession, data_dir: str, root: str | Non
     root = root or fresh_dir(spark, "rollup")
     _finish([rollup.start_hour_rollup(_topic(spark, data_dir), f"{root}/hours", f"{root}/checkpoint", RUN_ONCE)])
     return rollup.read_hour_rollup(spark, f"{root}/hours")
+
+
+def _entry_table(spark: SparkSession, data_dir: str, root: str | None) -> str:
+    """Stream the topic's entries into a stored table; returns its path."""
+    prepare(spark)
+    root = root or fresh_dir(spark, "entries")
+    _finish([entry_table.start_entry_table(_topic(spark, data_dir), f"{root}/entries", f"{root}/checkpoint", RUN_ONCE)])
+    return f"{root}/entries"
+
+
+def run_stored_recent_logs(spark: SparkSession, data_dir: str, n: int = 1000, root: str | None = None) -> DataFrame:
+    """Keep the entry table from the topic and read its latest entries."""
+    return entry_table.stored_recent_logs(spark, _entry_table(spark, data_dir, root), n)
+
+
+def run_stored_minute_series(spark: SparkSession, data_dir: str, n: int = 10, root: str | None = None) -> DataFrame:
+    """Keep the entry table from the topic and read the chart points of its latest minutes."""
+    return entry_table.stored_minute_series(spark, _entry_table(spark, data_dir, root), n)

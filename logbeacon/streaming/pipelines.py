@@ -53,8 +53,9 @@ def enriched_messages(messages: DataFrame) -> DataFrame:
 
 
 def _partitioned_sink(rows: DataFrame, output: str, checkpoint: str, trigger: dict | None, name: str | None):
+    # Adaptive execution sizes the tasks of each micro-batch: quiet hours share one, a busy hour is split.
     writer = (
-        rows.writeStream
+        rows.hint("rebalance", *PARTITION_COLUMNS).writeStream
         .partitionBy(*PARTITION_COLUMNS)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
