@@ -53,14 +53,22 @@ FIELDS = T.StructType(
 )
 
 
-def buckets(data: np.ndarray, size: int) -> np.ndarray:
-    """The bucket of the n-gram that starts at each byte (the last few are cut short)."""
+def buckets(data: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
+    """The bucket of the n-gram that starts at each byte; a document's last few are cut short at its end."""
     key = np.full(len(data), size, dtype=np.uint64)
-    for ahead in range(size):
+    for ahead in range(min(size, len(data))):
         key[: len(data) - ahead] |= data[ahead:].astype(np.uint64) << np.uint64(8 * ahead + 8)
+    for left in range(1, size):
+        at = bounds[1:] - left
+        key[at[at >= bounds[:-1]]] &= np.uint64((1 << 8 * left + 8) - 1)
     return (mix(key) >> np.uint64(64 - BUCKETS.bit_length() + 1)).astype(np.int32)
 
 
+def _exact(scores: np.ndarray) -> np.ndarray:
+    """Scores in steps of 2**-16, whose sums have no rounding and so do not depend on their order."""
+    return np.rint(scores.astype(np.float64) * 65536) / 65536
+
+
 @dataclass
 class LanguageModel:
     """Scores of each bucket for each language, with the calibration of their softmax."""
@@ -78,7 +86,7 @@ class LanguageModel:
         doc = np.repeat(np.arange(block.n_docs), np.diff(block.bounds))
         step = max(1, _SLICE // (1 + len(self.languages) // 200))
         for size in GRAM_SIZES:
-            found = buckets(data, size)
+            found = buckets(data, block.bounds, size)
             for lo in range(0, len(data), step):
                 at = doc[lo : lo + step]
                 edges = np.flatnonzero(np.diff(at, prepend=-1))
@@ -112,7 +120,7 @@ def train(texts: pa.Array, labels: list[str], seed: int = 1) -> LanguageModel:
     for block in text_blocks(texts):
         for i in range(block.n_docs):
             data = _FOLD[block.data[block.bounds[i] : block.bounds[i + 1]]]
-            found, n = np.unique(np.concatenate([buckets(data, s) for s in GRAM_SIZES]), return_counts=True)
+            found, n = np.unique(np.concatenate([buckets(data, np.array([0, len(data)]), s) for s in GRAM_SIZES]), return_counts=True)
             bags.append((found, (n / max(1, n.sum())).astype(np.float32)))
     embedding = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
     weights = rng.normal(0, 0.1, (DIMENSIONS, len(languages))).astype(np.float32)
@@ -136,7 +144,7 @@ def train(texts: pa.Array, labels: list[str], seed: int = 1) -> LanguageModel:
             for i, step in zip(some, back, strict=True):
                 embedding[bags[i][0]] -= rate * 100 * bags[i][1][:, None] * step
         learned = rng.permutation(learned)
-    model = LanguageModel(languages, (embedding @ weights).astype(np.float32), bias)
+    model = LanguageModel(languages, _exact(embedding @ weights), bias)
     return _calibrated(model, [bags[i] for i in checked], target[checked])
 
 
