@@ -32,7 +32,7 @@ FILTERS = 12
 WIDTH, STEP = 8, 4
 HALF_CHUNK = 256
 
-#: The training sample: so many texts of each label, each of at most so many characters.
+#: The training sample: so many texts of each label, long ones with their first characters.
 SAMPLE_PER_LABEL = 1200
 MAX_TRAIN_CHARS = 20_000
 
@@ -212,8 +212,8 @@ def run_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document; labels of fold 1 take no part in training."""
     documents = table(spark, data_dir, "documents")
     chosen = stored(label_sample(table(spark, data_dir, "labels").where(fold("doc_id", 3) != 1), "quality"), "labels")
-    short = documents.where(F.length("text") <= MAX_TRAIN_CHARS)
-    net = fit(short.join(chosen, "doc_id"), label="quality")
+    opening = documents.select("doc_id", F.left("text", F.lit(MAX_TRAIN_CHARS)).alias("text"))
+    net = fit(opening.join(chosen, "doc_id"), label="quality")
     found, name = with_quality(documents, net, keep=["doc_id"])
     score = F.col(f"{name}.score")
     return found.select(

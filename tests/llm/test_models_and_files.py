@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from logbeacon.llm import language, main_text, mixing, packing, quality_net, token_files
-from logbeacon.llm.texts import text_blocks
+from logbeacon.llm.texts import mix, text_blocks
 from tests.llm.conftest import prose
 
 PAGE = """<html><body><header><a href=/>Shop</a></header><div class="cookie-notice">We use cookies on this site.</div>
@@ -183,3 +183,44 @@ def test_pipeline_handles_odd_rows(spark, odd_documents, no_documents, scratch):
         docs.write.parquet(f"{scratch}/{name}/documents.parquet")
         packed = corpus_pipeline.run(spark, f"{scratch}/{name}")
         assert (packed.agg(F.sum("n_tokens")).first()[0] or 0) > 0 or name == "none"
+
+
+def plain_buckets(text: bytes, size: int) -> list[int]:
+    """The n-gram at each byte, cut at the end of the text, one at a time."""
+    grams = [text[i : i + size] for i in range(len(text))]
+    keys = [size | int.from_bytes(g, "little") << 8 for g in grams]
+    return (mix(np.array(keys, dtype=np.uint64)) >> np.uint64(64 - language.BUCKETS.bit_length() + 1)).astype(int).tolist()
+
+
+def test_language_scores_do_not_depend_on_neighbours():
+    """Texts of a few bytes, learned and predicted beside others, score as when each stands alone."""
+    short = ["", "o", "ok", "é", "su", "abc", "él ", "ab12"]
+    learned = short[1:] * 3 + [prose("aa", 60, i) for i in range(20)] + [prose("bb", 60, i) for i in range(20)]
+    labels = ["aa" if i % 2 else "bb" for i in range(21)] + ["aa"] * 20 + ["bb"] * 20
+    model = language.train(pa.array(learned), labels)
+    texts = [t for pair in itertools.product(short, repeat=2) for t in pair] + learned
+    scores = {}
+    for block in text_blocks(pa.array(texts)):
+        for i, logits in enumerate(model.logits(block)):
+            scores.setdefault(texts[block.first + i], set()).add(tuple(logits))
+    for text, found in scores.items():
+        raw = text.lower().encode() if text.isascii() else "".join(c.lower() if c.isascii() else c for c in text).encode()
+        total = sum((model.scores[b] for size in language.GRAM_SIZES for b in plain_buckets(raw, size)), np.zeros(len(model.languages)))
+        assert found == {tuple(total / max(1, 2 * len(raw)) + model.bias)}
+
+
+def test_language_of_short_labelled_documents(spark, odd_documents):
+    short = spark.createDataFrame([(500 + i, "ok", "aa") for i in range(30)] + [(600, "é", "bb")], "doc_id long, text string, lang string")
+    both = odd_documents.select("doc_id", "text", "lang").union(short)
+    found, name = language.with_language(both, language.fit(both))
+    assert found.count() == both.count()
+    assert found.where("text = 'ok'").select(f"{name}.*").distinct().count() == 1
+
+
+def test_quality_learns_a_label_of_long_texts_only(spark, scratch):
+    rows = [(i, prose("aa", 40, i), 1) for i in range(60)] + [(100 + i, "12 #$ " * 5000, 0) for i in range(12)]
+    spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    truth = {r[0]: r[2] for r in rows}
+    got = quality_net.run_quality_scores(spark, scratch).collect()
+    assert {r["doc_id"]: r["predicted"] for r in got} == truth
