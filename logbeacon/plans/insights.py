@@ -8,6 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from logbeacon.operators.enrich import distinct_request_logs, enrich_logs, timed_logs
+from logbeacon.operators.failures import ALLOWED_SHARE, endpoint_error_budget, failure_hotspots, suspicious_networks
 from logbeacon.operators.incidents import incident_report
 from logbeacon.operators.journeys import FUNNEL_STAGES, checkout_funnel, seasonal_traffic_shifts
 from logbeacon.operators.model import choose_model
@@ -83,6 +84,24 @@ def run_seasonal_traffic_shifts(
     return seasonal_traffic_shifts(_requests(spark, data_dir, "endpoint"), first_date, last_date, factor)
 
 
+def run_failure_hotspots(spark: SparkSession, data_dir: str, min_failures: int = 5, limit: float = 4) -> DataFrame:
+    """Endpoints, methods, programs and addresses on which each hour's failures concentrate."""
+    logs = _requests(spark, data_dir, "endpoint", "method", "user_agent", "ip", "status_code")
+    return failure_hotspots(logs, min_failures, limit)
+
+
+def run_endpoint_error_budget(spark: SparkSession, data_dir: str, allowed_share: float = ALLOWED_SHARE) -> DataFrame:
+    """The share of each endpoint's monthly error budget used, day by day."""
+    return endpoint_error_budget(_requests(spark, data_dir, "endpoint", "status_code"), allowed_share)
+
+
+def run_suspicious_networks(spark: SparkSession, data_dir: str, min_suspicious: int = 2) -> DataFrame:
+    """Address ranges to block, from human verdicts; requests without a time count too."""
+    prepare(spark)
+    logs = request_logs(spark, data_dir).select("log_id", "ip", "user_id", "ingested_at")
+    return suspicious_networks(distinct_request_logs(logs), anomaly_reviews(spark, data_dir), min_suspicious)
+
+
 def run_convert_log_table(
     spark: SparkSession, data_dir: str, source_format: str = "parquet", target_format: str = "orc", root: str | None = None
 ) -> DataFrame:

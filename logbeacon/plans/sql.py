@@ -12,6 +12,8 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import re
+import threading
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from itertools import islice
@@ -188,12 +190,30 @@ def query_box_result(spark: SparkSession, text: str | None) -> tuple[str, str |
     return "ok", None, rows
 
 
-def _run_one(spark: SparkSession, text_id: int, text: str | None, output: str) -> tuple[int, str, str | None]:
+@contextmanager
+def _time_limit(spark: SparkSession, seconds: float | None):
+    """Interrupt what this thread runs in the session once ``seconds`` have passed (None: never)."""
+    if seconds is None:
+        yield
+        return
+    tag = f"limited-{uuid.uuid4().hex}"
+    spark.addTag(tag)
+    timer = threading.Timer(seconds, spark.interruptTag, [tag])
+    timer.start()
+    try:
+        yield
+    finally:
+        timer.cancel()
+        spark.removeTag(tag)
+
+
+def _run_one(spark: SparkSession, text_id: int, text: str | None, output: str, seconds: float | None) -> tuple[int, str, str | None]:
     status, error, rows = query_box_result(spark, text)
     if rows is None:
         return text_id, status, error
     try:
-        rows.write.mode("overwrite").parquet(f"{output}/rows/text_id={text_id}")
+        with _time_limit(spark, seconds):
+            rows.write.mode("overwrite").parquet(f"{output}/rows/text_id={text_id}")
     except (PySparkException, Py4JJavaError) as exc:  # errors raised while running, e.g. a failed cast
         return text_id, "failed", str(exc)
     return text_id, "ok", None
@@ -210,14 +230,18 @@ def _tables_only(spark: SparkSession):
         spark.conf.set(SQL_ON_FILES, before)
 
 
-def sql_box(spark: SparkSession, submissions: DataFrame, output: str, concurrency: int | None = None) -> DataFrame:
+def sql_box(
+    spark: SparkSession, submissions: DataFrame, output: str, concurrency: int | None = None, seconds_per_text: float | None = None
+) -> DataFrame:
     """Run every submitted text over the registered views and return its rows.
 
     One output row per result row (``row`` is the row as JSON), or a single
     row with NULL ``row`` for a rejected, failed or empty result.  Identical
     texts run once.  Texts are fetched and run a batch at a time; each is its
     own Spark job writing its rows to its own folder under ``output``, so
-    neither all texts nor any result passes through the driver at once.
+    neither all texts nor any result passes through the driver at once.  A text
+    that runs longer than ``seconds_per_text`` is stopped and comes back as
+    ``failed``; the others go on.
     """
     numbered = submissions.select("query_text").distinct().select(F.monotonically_increasing_id().alias("text_id"), "query_text")
     numbered.write.parquet(f"{output}/texts")
@@ -227,7 +251,7 @@ def sql_box(spark: SparkSession, submissions: DataFrame, output: str, concurrenc
     spark.createDataFrame([], OUTCOME_SCHEMA).write.parquet(f"{output}/outcomes")
     with _tables_only(spark), ThreadPoolExecutor(max_workers=workers) as pool:
         while batch := list(islice(waiting, TEXTS_AT_ONCE)):
-            done = list(pool.map(lambda r: _run_one(spark, r["text_id"], r["query_text"], output), batch))
+            done = list(pool.map(lambda r: _run_one(spark, r["text_id"], r["query_text"], output, seconds_per_text), batch))
             spark.createDataFrame(done, OUTCOME_SCHEMA).write.mode("append").parquet(f"{output}/outcomes")
             any_rows = any_rows or any(status == "ok" for _, status, _ in done)
     outcomes = spark.read.schema(OUTCOME_SCHEMA).parquet(f"{output}/outcomes")
