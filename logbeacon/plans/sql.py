@@ -196,15 +196,14 @@ def _time_limit(spark: SparkSession, seconds: float | None):
     if seconds is None:
         yield
         return
-    tag = f"limited-{uuid.uuid4().hex}"
-    spark.addTag(tag)
-    timer = threading.Timer(seconds, spark.interruptTag, [tag])
+    context, group = spark.sparkContext, f"limited-{uuid.uuid4().hex}"
+    context.setJobGroup(group, "submitted text with a time limit", interruptOnCancel=True)
+    timer = threading.Timer(seconds, context.cancelJobGroup, [group])
     timer.start()
     try:
         yield
     finally:
         timer.cancel()
-        spark.removeTag(tag)
 
 
 def _run_one(spark: SparkSession, text_id: int, text: str | None, output: str, seconds: float | None) -> tuple[int, str, str | None]:

@@ -46,3 +46,10 @@ def test_shipped_queries_run_as_sql(spark, sf_dir):
     assert {r["name"] for r in names} == {"logs", "anomalies"}
     assert sql.run_minute_traffic(spark, sf_dir).count() == 10
     assert sql.run_user_session_analysis(spark, sf_dir).count() == 10
+
+
+def test_a_runaway_text_is_stopped_alone(spark, scratch):
+    # Made-up submissions: one counts far more pairs than any limit allows.
+    texts = ["SELECT count(*) FROM range(1000000) a JOIN range(100000) b ON a.id * b.id % 7 = 3", "SELECT 1 AS one"]
+    out = sql.sql_box(spark, submissions(spark, texts), f"{scratch}/box", seconds_per_text=10).collect()
+    assert {r["request_id"]: r["status"] for r in out} == {0: "failed", 1: "ok"}
