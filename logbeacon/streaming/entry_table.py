@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logbeacon.functions.timeframes import UTC
 from logbeacon.operators.entries import normalize_entries, recent_logs
 from logbeacon.operators.live import minute_points, minute_sums
-from logbeacon.streaming.hours import add_to_hours, read_hours, with_hour
+from logbeacon.streaming.hours import add_to_hours, read_hours, with_day, with_hour
 
 ENTRY_TRIGGER = {"processingTime": "5 seconds"}
 
@@ -39,10 +39,6 @@ def _minutes_path(table: str) -> str:
     return f"{table}-minutes"
 
 
-def _by_day(minutes: DataFrame) -> DataFrame:
-    return minutes.withColumns({"date": F.to_date("minute"), "hour": F.lit(0)})
-
-
 def _added(minutes: DataFrame) -> DataFrame:
     sums = (F.sum(c).alias(c) for c in ("total_requests", "errors", "latency_sum"))
     return minutes.groupBy("date", "hour", "minute").agg(*sums)
@@ -54,7 +50,7 @@ def start_entry_table(messages: DataFrame, output: str, checkpoint: str, trigger
     def keep(batch: DataFrame, batch_id: int) -> None:
         own = with_hour(batch, "timestamp").persist()
         add_to_hours(own, output, batch_id)
-        minutes = _by_day(minute_sums(own)).persist()
+        minutes = with_day(minute_sums(own), "minute").persist()
         add_to_hours(minutes, _minutes_path(output), batch_id, _added)
         minutes.unpersist()
         own.unpersist()
@@ -73,7 +69,7 @@ def _newest_first(spark: SparkSession, table: str) -> Iterator[DataFrame]:
     days = sorted({dt.date.fromisoformat(m[1]) for f in files if (m := re.search(r"/date=([^/]+)/", f))}, reverse=True)
     known = 1
     while True:
-        yield _added(_by_day(read_hours(spark, path, MINUTE_SCHEMA, [(day, 0) for day in days[:known]])))
+        yield _added(with_day(read_hours(spark, path, MINUTE_SCHEMA, [(day, 0) for day in days[:known]]), "minute"))
         if known >= len(days):
             return
         known *= 2

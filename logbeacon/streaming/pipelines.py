@@ -16,7 +16,7 @@ from logbeacon.operators.scoring import ClusterModel, route_by_method, score_wit
 from logbeacon.operators.windows import streamed_window_metrics, window_anomalies
 from logbeacon.schema import ENRICHED_COLUMNS, PARTITION_COLUMNS, RAW_LOG_COLUMNS, SCORE_COLUMNS
 from logbeacon.sources.messages import parse_json_logs
-from logbeacon.streaming.hours import OWN_COLUMNS, add_to_hours, read_hours, touched_hours, with_hour
+from logbeacon.streaming.hours import OWN_COLUMNS, add_to_hours, read_hours, touched_hours, with_day, with_hour
 
 INGEST_TRIGGER = {"processingTime": "10 seconds"}
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -167,7 +167,7 @@ def start_live_metrics(
         if hours:
             stored = read_hours(spark, sums, own.schema, hours)
             fanned = in_windows(stored, length, slide).join(touched, "window_start", "left_semi")
-            measures = with_hour(merged_live_metrics(fanned, length), "window_start").withColumn("as_of_batch", F.lit(batch_id).cast("long"))
+            measures = with_day(merged_live_metrics(fanned, length), "window_start").withColumn("as_of_batch", F.lit(batch_id).cast("long"))
             measures = measures.persist()
             add_to_hours(measures, output, batch_id, newest_windows)
             measures.unpersist()
