@@ -19,7 +19,7 @@ button to the next block-level tag; repeated rows are treated alike; an empty ta
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -60,9 +60,13 @@ _ENDS_PAGE_PART = frozenset("nav footer aside menu dialog".split())
 
 #: Words of class names and ids that mark what is not the article.
 _OUTER_WORDS = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|comments?|disqus|replies|respond|sidebar|nav|navbar|navigation|menu|"
-    r"breadcrumbs?|footer|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|share|sharing|social|related|"
-    r"recommend\w*|login|signup|search|widget|pagination|pager|copyright)(?![a-z])"
+    r"(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|comments?|disqus|replies|respond|"
+    r"footer|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|copyright)(?![a-z])"
+)
+#: Words that mark navigation and side blocks, unless the element holds the page's prose.
+_SIDE_WORDS = re.compile(
+    r"(?<![a-z])(?:sidebar|nav|navbar|navigation|menu|breadcrumbs?|share|sharing|social|related|"
+    r"recommend\w*|login|signup|search|widget|pagination|pager)(?![a-z])"
 )
 _HEAD_WORDS = re.compile(r"(?<![a-z])(?:header|masthead|banner|top-?bar|complementary|contentinfo)(?![a-z])")
 _INNER_WORDS = re.compile(r"(?<![a-z])(?:article|post|entry|story|content|main)(?![a-z])")
@@ -71,6 +75,8 @@ _INNER_WORDS = re.compile(r"(?<![a-z])(?:article|post|entry|story|content|main)(
 _APART, _OUTER, _HEAD, _INNER, _MAYBE_INNER = -6.5, -6.0, -5.0, 5.0, 2.0
 #: What outer words, or a form, take from an element around the article: they name its layout.
 _LAYOUT = 1.0
+#: So many characters outside links are prose that belongs to the article around them.
+_PROSE = 200
 
 
 @dataclass
@@ -87,17 +93,21 @@ class Block:
         return " ".join(unescape("".join(self.pieces)).split())
 
 
-def _evidence(tag: str, attributes: str, around: float, holds_article: bool) -> float:
+def _evidence(tag: str, attributes: str, around: float, holds_article: bool, prose: int, page_prose: int) -> float:
     """Evidence for the text inside an element, given that of the element around it.
 
-    ``holds_article`` tells whether the page's article is this element or lies inside it.
+    ``holds_article`` tells whether the page's article is this element or lies inside it;
+    ``prose`` and ``page_prose`` are the characters outside links in the element and the page.
     """
     if tag == "body" or around == _APART:
         return around
     names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower().replace("_", "-") if attributes else ""
     if tag in _ENDS_PAGE_PART or (attributes and _UNSHOWN.search(attributes)):
         return _APART
-    outer = tag == "form" or (names and _OUTER_WORDS.search(names))
+    # A name alone does not remove a part that holds most of the page, or much prose of the article.
+    telling = prose * 2 > page_prose or (around >= _INNER and prose >= _PROSE)
+    side = tag == "form" or (names and _SIDE_WORDS.search(names))
+    outer = (side and not telling) or (names and _OUTER_WORDS.search(names))
     if holds_article:
         if tag in ("article", "main"):
             return _INNER
@@ -119,6 +129,7 @@ def read_blocks(html: str) -> list[Block]:
     # Tag, attributes and surrounding element of each container, and those that hold a main element or the first article.
     elements: list[tuple[str, str, int]] = [("body", "", 0)]
     holders: set[int] = set()
+    opened: Counter[str] = Counter()
     current = Block(0, 0.0)
     in_link = False
 
@@ -151,17 +162,29 @@ def read_blocks(html: str) -> list[Block]:
             if not found[3]:
                 elements.append((tag, found[5], open_elements[-1][1]))
                 open_elements.append((tag, len(elements) - 1))
-                if tag == "main" or (tag == "article" and not holders and not any(t in _ENDS_PAGE_PART for t, _ in open_elements)):
-                    holders.update(i for _, i in open_elements)
-            elif any(tag == name for name, _ in open_elements):
-                while open_elements.pop()[0] != tag:
-                    pass
+                opened[tag] += 1
+                if tag == "main" or (tag == "article" and not holders and not any(opened[t] for t in _ENDS_PAGE_PART)):
+                    # Whatever is around a holder is one already.
+                    for _, i in reversed(open_elements):
+                        if i in holders:
+                            break
+                        holders.add(i)
+            elif opened[tag]:
+                last = ""
+                while last != tag:
+                    last, _ = open_elements.pop()
+                    opened[last] -= 1
         current = close(tag[0] == "h" and tag[1:].isdigit())
     add(html[at:])
     close()
+    prose = [0] * len(elements)
+    for block in blocks:
+        prose[block.container] += sum(map(len, block.pieces)) - block.linked
+    for i in range(len(elements) - 1, 0, -1):
+        prose[elements[i][2]] += prose[i]
     evidence = [0.0]
     for i, (tag, attributes, around) in enumerate(elements[1:], 1):
-        evidence.append(_evidence(tag, attributes, evidence[around], i in holders))
+        evidence.append(_evidence(tag, attributes, evidence[around], i in holders, prose[i], prose[0]))
     for block in blocks:
         block.evidence = evidence[block.container]
     return blocks

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -224,3 +225,30 @@ def test_quality_learns_a_label_of_long_texts_only(spark, scratch):
     truth = {r[0]: r[2] for r in rows}
     got = quality_net.run_quality_scores(spark, scratch).collect()
     assert {r["doc_id"]: r["predicted"] for r in got} == truth
+
+
+PROSE = "<p>" + "A first long sentence of the page, which has words and a point. " * 6 + "</p><p>" + "Another paragraph, with commas. " * 9 + "</p>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<body><form>{PROSE}</form>",
+        f"<body><div class='content-sidebar-wrap'>{PROSE}</div><div class=sidebar><a href=x>Other pages</a></div>",
+        f"<article><div class='nav-history'>{PROSE}</div></article>",
+        f"<main><div class='search-friendly'>{PROSE}</div></main><div class=search>Search this site</div>",
+        f"<article><section id='related-work'>{PROSE}</section><div class=related>More to read</div></article>",
+    ],
+)
+def test_names_alone_do_not_remove_the_article(page):
+    assert main_text.main_text(page) == main_text.main_text(f"<article>{PROSE}</article>") != ""
+
+
+def test_stray_tags_take_time_in_proportion():
+    def seconds(n):
+        start = time.perf_counter()
+        assert main_text.main_text("<div>" * n + "text" + "</section></p></div>" * n) is not None
+        return time.perf_counter() - start
+
+    seconds(1000)
+    assert seconds(40_000) < 20 * seconds(5_000)
