@@ -6,10 +6,11 @@ A model is a small table with one row per cluster: ``model_version``,
 nine numbers as literals (see ``scoring.cluster_scores``), so it needs no
 model object on the executors and no Python in the row path.
 
-Training fits MLlib's K-means (k-means|| start, seed 42) on the scaled
-features and then runs exact Lloyd steps as DataFrame aggregates until the
-assignment no longer changes, so every centre is the mean of the rows
-nearest to it.  Clusters are then numbered by size, largest first.
+Training counts how many rows share each combination of features, fits
+MLlib's K-means (k-means|| starts from seed 42 on) to the scaled combinations,
+weighted by those counts, keeps the closest fit and then runs exact Lloyd
+steps as DataFrame aggregates until the assignment no longer changes, so every
+centre is the mean of the rows nearest to it.  Clusters are then numbered by size, largest first.
 """
 
 from __future__ import annotations
@@ -44,6 +45,9 @@ MODEL_SCHEMA = T.StructType(
 MODEL_COLUMNS = [f.name for f in MODEL_SCHEMA.fields]
 N_CLUSTERS = 3
 SEED = 42
+#: Few starts find the best clusters, so several are tried for a few passes and the closest fit goes on.
+N_STARTS = 5
+START_PASSES = 8
 
 
 class TrainingError(RuntimeError):
@@ -150,25 +154,42 @@ def load_model(spark: SparkSession, path: str, version: int | None = None) -> Cl
         return None
 
 
-def _assign(points: DataFrame, centres, ids) -> DataFrame:
-    cols = [F.col("point")[i] for i in range(len(MODEL_FEATURES))]
-    return points.withColumn("cluster", nearest_cluster(cols, centres, ids))
+def weighted_points(logs: DataFrame) -> DataFrame:
+    """The distinct feature triples of the training rows, with the number of rows that have each as ``n``."""
+    return training_rows(logs).groupBy(*[F.col(n).cast("double").alias(n) for n in MODEL_FEATURES]).agg(F.count(F.lit(1)).alias("n"))
+
+
+def _weighted_means(values: list[Column]) -> list[Column]:
+    return [F.try_divide(F.sum(v * F.col("n")), F.sum("n")).alias(f"m{i}") for i, v in enumerate(values)]
+
+
+def _means_and_deviations(points: DataFrame) -> tuple[int, list[float], list[float]]:
+    """Rows, and the mean and sample standard deviation of each feature over them."""
+    first = points.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows"), *_weighted_means([F.col(c) for c in MODEL_FEATURES])).first()
+    rows, means = first["rows"], [first[f"m{i}"] for i in range(len(MODEL_FEATURES))]
+    if rows < 2:
+        return rows, means, [0.0] * len(means)
+    # Squares of distances from the mean, known by now, lose no digits to its size.
+    spread = points.agg(*_weighted_means([(F.col(c) - m) * (F.col(c) - m) for c, m in zip(MODEL_FEATURES, means)])).first()
+    return rows, means, [(v * rows / (rows - 1)) ** 0.5 for v in spread]
 
 
 def _lloyd_step(points: DataFrame, centres):
     """Assign points to the nearest centre and return (means, counts) per cluster."""
     ids = list(range(len(centres)))
+    at = [F.col("point")[i] for i in range(len(MODEL_FEATURES))]
     stats = (
-        _assign(points.select(vector_to_array("features").alias("point")), centres, ids)
+        points.select(vector_to_array("features").alias("point"), "n")
+        .withColumn("cluster", nearest_cluster(at, centres, ids))
         .groupBy("cluster")
-        .agg(F.count(F.lit(1)).alias("n"), *[F.avg(F.col("point")[i]).alias(f"m{i}") for i in range(len(MODEL_FEATURES))])
+        .agg(F.sum("n").alias("rows"), *_weighted_means(at))
         .collect()
     )
     by_id = {r["cluster"]: r for r in stats}
     if len(by_id) != len(centres):
         raise TrainingError(f"K-means left an empty cluster ({len(by_id)} of {len(centres)} used)")
     means = [tuple(by_id[i][f"m{j}"] for j in range(len(MODEL_FEATURES))) for i in ids]
-    counts = [int(by_id[i]["n"]) for i in ids]
+    counts = [int(by_id[i]["rows"]) for i in ids]
     return means, counts
 
 
@@ -182,30 +203,26 @@ def train_cluster_model(
 ) -> ClusterModel:
     """Fit the model on the whole table and rank its clusters by size.
 
-    The scaled training points are persisted for the iterations (recomputed
-    from the scan if an executor is lost); each Lloyd step is one aggregate
+    The log is read once: rows with equal features become one point with a
+    weight.  The points are persisted for the iterations (recomputed from
+    the scan if an executor is lost); each Lloyd step is one aggregate
     with three groups, combined map-side before a tiny shuffle.
     """
-    rows = training_rows(logs)
-    stats = rows.agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.stddev_samp(F.col(n).cast("double")).alias(f"s_{n}") for n in MODEL_FEATURES],
-        *[F.avg(F.col(n).cast("double")).alias(f"m_{n}") for n in MODEL_FEATURES],
-    ).first()
-    if stats is None or stats["n"] < k:
-        raise TrainingError(f"need at least {k} complete rows to train, found {0 if stats is None else stats['n']}")
-    scale = tuple(float(stats[f"s_{n}"] or 0.0) for n in MODEL_FEATURES)
-    mean = tuple(float(stats[f"m_{n}"]) for n in MODEL_FEATURES)
-    scaled = rows.select(
-        *[_scaled(n, F.lit(s)).alias(f"x{i}") for i, (n, s) in enumerate(zip(MODEL_FEATURES, scale))]
-    )
-    # One cached column serves both MLlib and the exact Lloyd steps; MLlib
-    # does not cache it again.
-    points = VectorAssembler(
-        inputCols=[f"x{i}" for i in range(len(MODEL_FEATURES))], outputCol="features"
-    ).transform(scaled).select("features").persist()
+    distinct = weighted_points(logs).persist()
+    points = None
     try:
-        fitted = KMeans(k=k, seed=seed, maxIter=50, tol=1e-6, featuresCol="features").fit(points)
+        rows, mean, scale = _means_and_deviations(distinct)
+        if rows < k:
+            raise TrainingError(f"need at least {k} complete rows to train, found {rows}")
+        scaled = distinct.select("n", *[_scaled(n, F.lit(s)).alias(f"x{i}") for i, (n, s) in enumerate(zip(MODEL_FEATURES, scale))])
+        # One cached column serves both MLlib and the exact Lloyd steps; MLlib
+        # does not cache it again.
+        inputs = [f"x{i}" for i in range(len(MODEL_FEATURES))]
+        points = VectorAssembler(inputCols=inputs, outputCol="features").transform(scaled).select("features", "n").persist()
+        starts = [
+            KMeans(k=k, seed=seed + i, maxIter=START_PASSES, featuresCol="features", weightCol="n").fit(points) for i in range(N_STARTS)
+        ]
+        fitted = min(starts, key=lambda start: start.summary.trainingCost)
         centres = [tuple(float(v) for v in c) for c in fitted.clusterCenters()]
         if len(centres) != k:
             raise TrainingError(f"K-means returned {len(centres)} centres, wanted {k}")
@@ -221,13 +238,15 @@ def train_cluster_model(
         means, counts = _lloyd_step(points, centres)
         centres = means
     finally:
-        points.unpersist()
+        distinct.unpersist()
+        if points is not None:
+            points.unpersist()
     order = sorted(range(k), key=lambda i: (-counts[i], centres[i][0]))
     return ClusterModel(
         version=version,
         cluster_ids=tuple(range(k)),
         centres=tuple(centres[i] for i in order),
-        feature_scale=scale,
-        feature_mean=mean,
+        feature_scale=tuple(scale),
+        feature_mean=tuple(mean),
         train_rows=tuple(counts[i] for i in order),
     )

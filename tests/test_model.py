@@ -7,6 +7,7 @@ import math
 import random
 
 import numpy as np
+import pytest
 
 from logbeacon.operators import model as M
 from logbeacon.operators.scoring import ClusterModel, cluster_scores, score_with_fallback
@@ -47,6 +48,25 @@ def test_training_recovers_planted_clusters_at_a_fixed_point(spark):
     assert math.isclose(model.feature_mean[0], pts[:, 0].mean(), rel_tol=1e-12)
 
 
+def test_repeated_rows_weigh_as_often_as_they_occur(spark):
+    # Three made-up requests, of which each pass reads one point, however often they were logged.
+    kinds = spark.createDataFrame([(100, 200, 2000, 700), (3000, 200, 2000, 200), (120, 503, 40000, 100)], "t int, s int, b int, n int")
+    logs = kinds.selectExpr("TIMESTAMP'2026-03-01' AS timestamp", "t AS response_time", "s AS status_code", "b AS bytes_sent", "explode(sequence(1, n))")
+    assert M.weighted_points(logs).count() == 3
+    model = M.train_cluster_model(logs, version=1)
+    assert model.train_rows == (700, 200, 100)
+    raw = np.repeat([[100, 200, 2000], [3000, 200, 2000], [120, 503, 40000]], [700, 200, 100], axis=0).astype(float)
+    assert np.allclose(model.feature_mean, raw.mean(axis=0), rtol=1e-12)
+    assert np.allclose(model.feature_scale, raw.std(axis=0, ddof=1), rtol=1e-12)
+    assert np.allclose(model.centres, raw[[0, 700, 900]] / raw.std(axis=0, ddof=1), rtol=1e-9)
+
+
+def test_too_few_rows_fail_loudly(spark):
+    rows = spark.createDataFrame([], REQUEST_LOG_SCHEMA)
+    with pytest.raises(M.TrainingError, match="found 0"):
+        M.train_cluster_model(rows, version=1)
+
+
 def test_risk_follows_size_not_cluster_ids(spark):
     logs = planted(spark)
     model = M.train_cluster_model(logs, version=1)
