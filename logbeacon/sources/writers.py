@@ -10,46 +10,50 @@ together, so neither one huge task nor thousands of tiny files appear.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from operator import and_
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logbeacon.schema import PARTITION_COLUMNS, RAW_LOG_COLUMNS, REQUEST_LOG_SCHEMA, nullable
+from logbeacon.schema import PARTITION_COLUMNS, RAW_LOG_COLUMNS, REQUEST_LOG_SCHEMA
+from logbeacon.sources.schema_history import record_schema, recorded_schema, stored_schema
 
 # Timestamps in JSON text: ISO-8601 with microseconds and a zone offset
 # ("Z" for UTC), which the log parser reads back exactly.
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 JSON_WRITE_OPTIONS = {"timestampFormat": JSON_TIMESTAMP_FORMAT, "ignoreNullFields": "false", "timeZone": "UTC"}
+JSON_READ_OPTIONS = {"timestampFormat": JSON_TIMESTAMP_FORMAT, "timeZone": "UTC"}
 
 
 def write_partitioned(
     rows: DataFrame, path: str, mode: str = "append", replace_partitions: bool = False, fmt: str | None = None
 ) -> None:
-    """Write a log table partitioned by date and hour.
+    """Write a log table partitioned by date and hour, noting the columns it gains.
 
     ``replace_partitions`` overwrites only the partitions present in
     ``rows`` (dynamic partition overwrite) and leaves the others alone.
     """
+    record_schema(rows, path, fmt, afresh=mode == "overwrite" and not replace_partitions)
     writer = rows.hint("rebalance", *PARTITION_COLUMNS).write.partitionBy(*PARTITION_COLUMNS)
     if replace_partitions:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
         writer = writer.mode(mode)
-    writer.save(path, format=fmt)
+    writer.options(**JSON_WRITE_OPTIONS).save(path, format=fmt)
 
 
 def read_table(spark: SparkSession, path: str, merge_schema: bool = False, fmt: str | None = None) -> DataFrame:
-    """Read a stored table; with ``merge_schema`` files of older and newer layouts are read together.
+    """Read a stored table, files of older and newer layouts together; missing columns read NULL.
 
-    The merged schema is made nullable before the real read, so files that
-    lack a newer column, or were written with it marked required, read NULL.
+    The layout comes from the table's history.  Only a table without one is
+    read as its files are: with ``merge_schema`` all their footers make up the
+    layout, else any one of them does.
     """
-    if not merge_schema:
-        return spark.read.load(path, format=fmt)
-    merged = spark.read.option("mergeSchema", "true").load(path, format=fmt).schema
-    return spark.read.option("mergeSchema", "true").load(path, format=fmt, schema=nullable(merged))
+    layout = recorded_schema(spark, path) or (stored_schema(spark, path, fmt) if merge_schema else None)
+    return spark.read.options(**JSON_READ_OPTIONS).load(path, format=fmt, schema=layout)
 
 
 def require_format(spark: SparkSession, fmt: str) -> None:
@@ -62,20 +66,31 @@ def require_format(spark: SparkSession, fmt: str) -> None:
             raise ValueError(f"table format {fmt!r} is not installed") from exc
 
 
+def _content(table: DataFrame) -> DataFrame:
+    """Rows of each partition, and a sum over the hashes of their values that ignores order only."""
+    values = F.xxhash64(*[F.struct(F.col(c).isNull(), c) for c in sorted(table.columns)])
+    return table.groupBy(*PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("rows"), F.sum(values.cast("decimal(20,0)")).alias("content"))
+
+
 def convert_table(spark: SparkSession, source: str, target: str, source_format: str, target_format: str) -> None:
     """Copy a partitioned log table to a new location in another format; the source is only read.
 
-    Raises RuntimeError when a partition of the copy has another number of rows.
+    The copy has the columns and types of the source in every format, text
+    formats included.  Raises RuntimeError when a partition of the copy, read
+    back, has another number of rows or other values.
     """
     require_format(spark, source_format)
     require_format(spark, target_format)
-    write_partitioned(read_table(spark, source, fmt=source_format), target, mode="error", fmt=target_format)
+    write_partitioned(read_table(spark, source, merge_schema=True, fmt=source_format), target, mode="error", fmt=target_format)
     before, after = (
-        read_table(spark, path, fmt=fmt).groupBy(*PARTITION_COLUMNS).count()
-        for path, fmt in ((source, source_format), (target, target_format))
+        _content(read_table(spark, path, merge_schema=True, fmt=fmt)).alias(side)
+        for side, path, fmt in (("before", source, source_format), ("after", target, target_format))
     )
-    if not before.exceptAll(after).isEmpty() or not after.exceptAll(before).isEmpty():
-        raise RuntimeError(f"the copy at {target} differs from {source} in rows per partition")
+    same = reduce(and_, (F.col(f"before.{c}").eqNullSafe(F.col(f"after.{c}")) for c in PARTITION_COLUMNS))
+    equal = F.col("before.rows").eqNullSafe(F.col("after.rows")) & F.col("before.content").eqNullSafe(F.col("after.content"))
+    differing = before.join(after, same, "full").where(~equal).count()
+    if differing:
+        raise RuntimeError(f"the copy at {target} differs from {source} in {differing} partitions; {target_format} may not keep all values")
 
 
 def export_json_lines(logs: DataFrame, path: str) -> None:
@@ -89,7 +104,7 @@ def read_json_lines(spark: SparkSession, path: str, schema=REQUEST_LOG_SCHEMA, a
     ``array_form`` reads files that each hold one JSON array of rows instead
     (such a file cannot be split, so it is read by one task per file).
     """
-    reader = spark.read.schema(schema).options(timestampFormat=JSON_TIMESTAMP_FORMAT, timeZone="UTC")
+    reader = spark.read.schema(schema).options(**JSON_READ_OPTIONS)
     if array_form:
         reader = reader.option("multiLine", "true")
     return reader.json(path)

@@ -16,6 +16,7 @@ from logbeacon.operators.scoring import ClusterModel, route_by_method, score_wit
 from logbeacon.operators.windows import streamed_window_metrics, window_anomalies
 from logbeacon.schema import ENRICHED_COLUMNS, PARTITION_COLUMNS, RAW_LOG_COLUMNS, SCORE_COLUMNS
 from logbeacon.sources.messages import parse_json_logs
+from logbeacon.sources.schema_history import record_schema
 from logbeacon.streaming.hours import OWN_COLUMNS, add_to_hours, read_hours, touched_hours, with_day, with_hour
 
 INGEST_TRIGGER = {"processingTime": "10 seconds"}
@@ -53,6 +54,7 @@ def enriched_messages(messages: DataFrame) -> DataFrame:
 
 
 def _partitioned_sink(rows: DataFrame, output: str, checkpoint: str, trigger: dict | None, name: str | None):
+    record_schema(rows, output)
     # Adaptive execution sizes the tasks of each micro-batch: quiet hours share one, a busy hour is split.
     writer = (
         rows.hint("rebalance", *PARTITION_COLUMNS).writeStream

@@ -38,14 +38,23 @@ def test_accuracy_matches_plain_python(spark, odd_dir):
         assert r["f1"] == (pytest.approx(2 * tp / (2 * tp + fp + fn)) if tp + fp + fn else None)
 
 
-def test_converted_table_holds_the_same_rows(spark, odd_dir, scratch):
-    got = insights.run_convert_log_table(spark, odd_dir, root=f"{scratch}/t")
+@pytest.mark.parametrize("target_format", ["orc", "json"])
+def test_converted_table_holds_the_same_rows(spark, odd_dir, scratch, target_format):
+    got = insights.run_convert_log_table(spark, odd_dir, target_format=target_format, root=f"{scratch}/t")
     source = writers.read_table(spark, f"{scratch}/t/source").select(*ENRICHED_TABLE_COLUMNS)
     assert got.count() == source.count() > 0
     assert got.exceptAll(source).isEmpty()
     assert [(f.name, f.dataType) for f in got.schema] == [(f.name, f.dataType) for f in source.schema]
 
 
+def test_format_that_changes_values_fails(spark, scratch):
+    # A line break inside a text ends the row in CSV.
+    rows = spark.sql("SELECT 'one\\ntwo' AS endpoint, DATE'2026-03-01' AS date, 5 AS hour")
+    writers.write_partitioned(rows, f"{scratch}/t")
+    with pytest.raises(RuntimeError, match="differs"):
+        writers.convert_table(spark, f"{scratch}/t", f"{scratch}/csv", "parquet", "csv")
+
+
 def test_missing_format_is_refused_first(spark, small_dir, scratch, tmp_path):
     with pytest.raises(ValueError):
         insights.run_convert_log_table(spark, small_dir, target_format="nosuchformat", root=f"{scratch}/t")
