@@ -3,6 +3,9 @@
 Every source's share of tokens is raised to an exponent between 0 (all equal)
 and 1 (as they are).  Bisection finds the largest exponent that reaches a target
 entropy, or else the smallest under which no source repeats more than a limit.
+Rare sources, which hold a hundredth of all tokens together, do not set the
+exponent: one tiny source would otherwise leave the mix as it was.  The limit
+holds for each of them on its own.
 The weights become budgets of tokens.  A source fills its budget with blocks,
 each a new permutation of its documents: whole blocks first, then one that ends
 where the budget does.  Blocks are spread over the whole stream, so every
@@ -25,6 +28,7 @@ from pyspark.sql import functions as F
 from logbeacon.llm.frames import free_name, stored, table
 
 MAX_REPEATS = 2.0
+RARE_SHARE = 0.01
 
 #: Sources whose sizes differ by less than this factor share one entry of the plan.
 _SIZE_STEPS = 256
@@ -47,15 +51,22 @@ def entropy(tokens: np.ndarray, sources: np.ndarray, exponent: float) -> float:
 
 
 def find_exponent(
-    tokens: np.ndarray, sources: np.ndarray, target_entropy: float | None = None, max_repeats: float = MAX_REPEATS
+    tokens: np.ndarray,
+    sources: np.ndarray,
+    target_entropy: float | None = None,
+    max_repeats: float = MAX_REPEATS,
+    rare_share: float = RARE_SHARE,
 ) -> float:
-    """The exponent that meets the target entropy as far as the repetition limit allows."""
+    """The exponent that meets the target entropy as far as the repetition limit of all but rare sources allows."""
+    by_size = np.argsort(tokens)
+    held = np.cumsum((tokens * sources)[by_size])
+    smallest = tokens[by_size][np.searchsorted(held, rare_share * held[-1], side="right")]
 
     def flat_enough(exponent: float) -> bool:
         return target_entropy is not None and entropy(tokens, sources, exponent) >= target_entropy
 
     def repeats_too_much(exponent: float) -> bool:
-        return (tokens.min() / tokens.max()) ** (exponent - 1) > max_repeats
+        return (smallest / tokens.max()) ** (exponent - 1) > max_repeats
 
     def bisect(holds) -> float:
         """The largest exponent for which ``holds``, which is true below some point."""
@@ -102,7 +113,8 @@ def mix_sources(
         return documents
     tokens, sources = plan["tokens"].to_numpy(), plan["sources"].to_numpy()
     exponent = find_exponent(tokens, sources, target_entropy, max_repeats)
-    sizes = sizes.withColumn(repeats, F.greatest(F.lit(1.0), F.pow(F.col(total) / float(tokens.max()), exponent - 1)))
+    wanted = F.pow(F.col(total) / float(tokens.max()), exponent - 1)
+    sizes = sizes.withColumn(repeats, F.greatest(F.lit(1.0), F.least(wanted, F.lit(float(max_repeats)))))
 
     # The last block takes its permutation up to the budget: whole bins, then rows of one bin.
     whole = F.floor(repeats)
@@ -117,8 +129,9 @@ def mix_sources(
     running = F.col(before) + F.sum(n).over(Window.partitionBy(origin).orderBy(turn, spot))
     limits = last.select(origin, F.when(running <= budget, turn).alias(upto)).groupBy(origin).agg(F.max(upto).alias(upto))
     starts = ending.select(origin, (F.col(bin_) / _BINS).alias("start"))
+    part = F.coalesce(upto, F.col("start") - 1e-12, F.lit(2.0))
     cuts = sizes.join(starts.join(limits, origin, "left"), origin, "left").select(
-        origin, repeats, F.coalesce(upto, F.col("start") - 1e-12, F.when(F.col(repeats) > whole, 2.0), F.lit(-1.0)).alias(upto)
+        origin, repeats, F.when(F.col(repeats) > whole, part).otherwise(-1.0).alias(upto)
     )
     used = rows.join(stored(cuts, "cuts"), origin)
     blocks = F.when(turn <= F.col(upto), whole).otherwise(whole - 1)

@@ -143,6 +143,15 @@ def test_mix_meets_budgets_and_loses_nothing(spark):
     assert 0 <= 1.5 * whole - sum(n * (1 + i % 7) for i, n in small) <= 0.05 * whole
 
 
+def test_a_tiny_source_does_not_set_the_mix(spark):
+    sizes = np.array([1e9, 1e8, 1e3])
+    assert mixing.find_exponent(sizes, np.ones(3)) == mixing.find_exponent(sizes[:2], np.ones(2))
+    rows = [(i, "w " * 50, "big" if i % 10 else "small") for i in range(3000)] + [(3000, "w", "tiny")]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    copies = Counter(r["source"] for r in mixed.collect())
+    assert copies["big"] == 2700 and 598 <= copies["small"] <= 600 and 1 <= copies["tiny"] <= 2
+
+
 def test_mix_of_odd_rows(odd_documents, no_documents):
     before, after = (Counter(r["doc_id"] for r in d.collect()) for d in (odd_documents, mixing.mix_sources(odd_documents)))
     assert before.keys() == after.keys() and all(before[i] <= after[i] <= 2 * before[i] for i in before)
@@ -162,6 +171,37 @@ def test_packing_places_every_token_once(spark):
     assert packing.pack(docs.where("false")).count() == 0
 
 
+def test_packed_texts_hold_every_token_in_order(spark, odd_documents, no_documents):
+    long_text = [(300, "word and more " * 9000)]
+    docs = odd_documents.select("doc_id", "text").union(spark.createDataFrame(long_text, "doc_id long, text string"))
+    whole = Tokenizer.from_str(token_files.tokenizer_file())
+    want = Counter()
+    for r in docs.collect():
+        if ids := whole.encode(r["text"] or "", add_special_tokens=False).ids:
+            ids.append(1)
+            want.update((r["doc_id"], s, tuple(ids[s : s + 8192])) for s in range(0, len(ids), 8192))
+    got = Counter()
+    for row in packing.pack_texts(docs).collect():
+        assert len(row["tokens"]) == row["n_tokens"] == sum(p["end"] - p["start"] for p in row["pieces"])
+        assert row["length"] == min(c for c in packing.LENGTHS if c >= row["n_tokens"])
+        at = 0
+        for p in row["pieces"]:
+            size = p["end"] - p["start"]
+            got[p["id"], p["start"], tuple(row["tokens"][at : at + size])] += 1
+            at += size
+    assert got == want
+    assert packing.pack_texts(no_documents).count() == 0
+
+
+def test_packing_keeps_the_order_of_windows(spark):
+    docs = spark.range(0, 4000, 1, 1).selectExpr("id AS doc_id", "array_repeat(CAST(id AS int), 100 + CAST(id * 37 % 900 AS int)) AS tokens")
+    rows = packing.pack_tokens(docs, window_tokens=100_000).collect()
+    firsts = [min(p["id"] for p in r["pieces"]) for r in rows]
+    assert firsts == sorted(firsts) and {t for r in rows for t in r["tokens"]} == set(range(4000))
+    # A window of 100,000 tokens holds some 180 documents, so no sequence mixes the start of the table with its end.
+    assert max(p["id"] - first for r, first in zip(rows, firsts, strict=True) for p in r["pieces"]) < 250
+
+
 def test_token_files_round_trip(spark, odd_documents, scratch):
     definition = token_files.tokenizer_file()
     extra = [(200, "Don't stop—it's 42!", None), (201, "<|endoftext|> É é  中文 x.)", None)]
