@@ -134,30 +134,35 @@ def tokenizer_file(tokenizer_dir: str | None = None) -> str:
     return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE).read_text()
 
 
+def encode_batches(batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id: int) -> Iterator[pa.RecordBatch]:
+    """Encode batches of ``(key, text)`` inside a task; see ``encoded`` for the columns."""
+    encoder, part, at = shared_encoder(tokenizer_json), TaskContext.get().partitionId(), 0
+    end = np.array([end_id], dtype="<u4").tobytes()
+    for batch in batches:
+        for block in text_blocks(batch.column(1)):
+            ids = encoder.encode(_texts(block))
+            sizes = np.array([len(i) // 4 + 1 for i in ids], dtype=np.int64)
+            ends = np.cumsum(sizes)
+            values = np.frombuffer(end.join([*ids, b""]), dtype="<i4")
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.full(len(ids), part, dtype=np.int32)),
+                    batch.column(0).slice(block.first, len(ids)),
+                    pa.array(at + ends - sizes),
+                    pa.array(sizes),
+                    pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), values),
+                ],
+                names=["part", "doc_key", "start", "n_tokens", "tokens"],
+            )
+            at += int(ends[-1])
+
+
 def encoded(documents: DataFrame, tokenizer_json: str, key: str, text: str, end_id: int) -> DataFrame:
     """``(part, key, start, n_tokens, tokens)``; ``start`` counts from the beginning of the partition."""
     source = documents.select(F.col(key).alias("doc_key"), F.col(text).alias("doc_text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, at = shared_encoder(tokenizer_json), TaskContext.get().partitionId(), 0
-        end = np.array([end_id], dtype="<u4").tobytes()
-        for batch in batches:
-            for block in text_blocks(batch.column(1)):
-                ids = encoder.encode(_texts(block))
-                sizes = np.array([len(i) // 4 + 1 for i in ids], dtype=np.int64)
-                ends = np.cumsum(sizes)
-                values = np.frombuffer(end.join([*ids, b""]), dtype="<i4")
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.full(len(ids), part, dtype=np.int32)),
-                        batch.column(0).slice(block.first, len(ids)),
-                        pa.array(at + ends - sizes),
-                        pa.array(sizes),
-                        pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), values),
-                    ],
-                    names=["part", "doc_key", "start", "n_tokens", "tokens"],
-                )
-                at += int(ends[-1])
+        return encode_batches(batches, tokenizer_json, end_id)
 
     kind = source.schema["doc_key"].dataType.simpleString()
     return source.mapInArrow(run, f"part int, doc_key {kind}, start long, n_tokens long, tokens array<int>").withColumnRenamed("doc_key", key)
