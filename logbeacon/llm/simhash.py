@@ -42,7 +42,7 @@ HASH_SEED = 42
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
-_SLICE = 200_000
+_SLICE = 50_000
 
 PRINT_FIELDS = T.StructType([T.StructField("fingerprint", T.LongType())])
 
@@ -164,7 +164,8 @@ def close_prints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     left = _at_anchors(prints, homes).withColumnRenamed("print", "a")
     right = _at_anchors(prints, reaches).withColumnRenamed("print", "b")
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
-    return left.join(right, "anchor").where((F.col("a") < F.col("b")) & near).select("a", "b")
+    # Spark takes the copies to be as few as the fingerprints they come from and would broadcast them; they are about 100 times as many.
+    return left.hint("merge").join(right.hint("merge"), "anchor").where((F.col("a") < F.col("b")) & near).select("a", "b")
 
 
 # Groups -----------------------------------------------------------------------

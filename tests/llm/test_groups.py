@@ -53,6 +53,13 @@ def test_anchors_miss_no_pair_within_three_bits(spark):
     assert {(r["a"], r["b"]) for r in found} == want
 
 
+def test_copies_sent_to_anchors_never_pass_through_one_machine(spark, capsys):
+    """They are a hundred times as many as the fingerprints, which Spark's size estimate does not see."""
+    simhash.close_prints(spark.range(50).withColumnRenamed("id", "node")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_one_document_of_each_group_stays(odd_documents, no_documents):
     kept = simhash.one_of_each(odd_documents)
     assert kept.columns == odd_documents.columns
