@@ -165,7 +165,8 @@ def run_anomaly_history_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-SMALL_FILE_TASKS = 4
+SMALL_FILES = 4
+ROWS_PER_TASK = 250_000
 
 
 def run_compact_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,5 +174,8 @@ def run_compact_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     root = fresh_dir(spark, "compact")
     rows = enrich_logs(timed_logs(request_logs(spark, data_dir))).select(*ENRICHED_TABLE_COLUMNS)
-    rows.repartition(SMALL_FILE_TASKS).write.partitionBy(*PARTITION_COLUMNS).save(f"{root}/source")
+    # Four small files per hour at most, written by as many tasks as the rows need.
+    tasks = max(SMALL_FILES, -(-rows.count() // ROWS_PER_TASK))
+    piece = F.pmod(F.xxhash64("log_id"), F.lit(SMALL_FILES))
+    rows.repartition(tasks, *PARTITION_COLUMNS, piece).write.partitionBy(*PARTITION_COLUMNS).save(f"{root}/source")
     return compact_table(spark, f"{root}/source", f"{root}/target").select(*ENRICHED_TABLE_COLUMNS)

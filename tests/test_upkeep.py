@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from logbeacon.operators.enrich import enrich_logs, timed_logs
 from logbeacon.operators.upkeep import maintain_log_table
+from logbeacon.plans import jobs
 from logbeacon.plans.jobs import ENRICHED_TABLE_COLUMNS
 from logbeacon.sources.tables import log_messages, request_logs
 from logbeacon.streaming.hours import add_to_hours, read_hours
@@ -86,6 +88,15 @@ def test_replay_repairs_the_table(spark, small_dir, scratch, stop):
     assert all(b[5] == b[1] - b[4] for b in batches)
 
 
+def test_small_files_are_written_by_more_tasks_for_more_rows(spark, small_dir, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(jobs, "fresh_dir", lambda spark, label: f"{scratch}/{label}")
+    jobs.run_compact_log_table(spark, small_dir)
+    files = spark.read.load(f"{scratch}/compact/source").inputFiles()
+    assert len({f.rsplit("/", 1)[1] for f in files}) > jobs.SMALL_FILES
+    assert max(Counter(f.rsplit("/", 1)[0] for f in files).values()) <= jobs.SMALL_FILES
+
+
 def test_replay_of_an_empty_span(spark, small_dir, scratch):
     moment = dt.datetime(2020, 1, 1, tzinfo=UTC)
     assert replay_topic_span(log_messages(spark, small_dir), f"{scratch}/t", f"{scratch}/p", moment, moment).count() == 0
