@@ -14,7 +14,8 @@ from logbeacon.operators.upkeep import maintain_log_table
 from logbeacon.plans import jobs
 from logbeacon.plans.jobs import ENRICHED_TABLE_COLUMNS
 from logbeacon.sources.tables import log_messages, request_logs
-from logbeacon.streaming.hours import add_to_hours, read_hours
+from logbeacon.streaming import replay
+from logbeacon.streaming.hours import add_to_hours, next_batch, read_hours
 from logbeacon.streaming.pipelines import enriched_messages
 from logbeacon.streaming.records import record_ranges
 from logbeacon.streaming.replay import replay_topic_span
@@ -88,6 +89,23 @@ def test_replay_repairs_the_table(spark, small_dir, scratch, stop):
     assert all(b[5] == b[1] - b[4] for b in batches)
 
 
+def test_replay_stopped_before_its_merge_goes_on_and_writes_the_table_once(spark, small_dir, scratch, monkeypatch):
+    messages = log_messages(spark, small_dir)
+    start, end = dt.datetime(2026, 3, 7, tzinfo=UTC), dt.datetime(2026, 3, 9, tzinfo=UTC)
+    want = enriched_messages(messages)
+    add_to_hours(enriched_messages(messages.where((F.col("broker_ts") < F.lit(start)) | (F.col("broker_ts") >= F.lit(end)))), f"{scratch}/t", 0)
+
+    def stopped(*args, **named):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(replay, "add_to_hours", stopped)
+        replay_topic_span(messages, f"{scratch}/t", f"{scratch}/p", start, end, 40)
+    assert replay_topic_span(messages, f"{scratch}/t", f"{scratch}/p", start, end, 40).count() > 1
+    same_rows(read_hours(spark, f"{scratch}/t", want.schema).drop("processed_timestamp"), want.drop("processed_timestamp"))
+    assert next_batch(spark, f"{scratch}/t", want.schema) == 2
+
+
 def test_small_files_are_written_by_more_tasks_for_more_rows(spark, small_dir, scratch, monkeypatch):
     monkeypatch.setattr(jobs, "ROWS_PER_TASK", 100)
     monkeypatch.setattr(jobs, "fresh_dir", lambda spark, label: f"{scratch}/{label}")
