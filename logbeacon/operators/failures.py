@@ -12,8 +12,10 @@ from pyspark.sql.window import Window
 
 from logbeacon.operators.enrich import CRITICAL_STATUS, ERROR_STATUS
 from logbeacon.operators.reviews import deciding_reviews
+from logbeacon.session import cut_lineage, fresh_dir
 
 HOTSPOT_COLUMNS = ("endpoint", "method", "user_agent", "ip")
+MANY_VALUED = ("ip", "endpoint")
 ALLOWED_SHARE = 0.02
 SUSPICIOUS_KIND = "suspicious_ip"
 
@@ -22,31 +24,55 @@ _BYTE = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 NETWORK_PATTERN = rf"\A({_BYTE}\.{_BYTE}\.{_BYTE})\.{_BYTE}\z"
 
 
+def join_rare_values(alike: DataFrame, min_failures: int) -> DataFrame:
+    """Counts per hour and values, those of addresses and endpoints with too few failures together.
+
+    Values come back as structs, as NULL is a value too; a NULL struct stands for all rare ones.
+    """
+    # Rows without failures add nothing to the sums.
+    failed, marked = alike.where(F.col("f") >= min(min_failures, 1)), alike
+    for column in MANY_VALUED:
+        frequent = failed.groupBy(F.col("hour_start").alias("h"), F.col(column).alias("v")).agg(F.sum("f").alias("failures"))
+        frequent = frequent.where(F.col("failures") >= min_failures).drop("failures")
+        marked = marked.join(frequent, (F.col("hour_start") == F.col("h")) & F.col(column).eqNullSafe(F.col("v")), "left")
+        marked = marked.withColumn(column, F.when(F.col("h").isNotNull(), F.struct(F.col(column).alias("value")))).drop("h", "v")
+    marked = marked.groupBy("hour_start", *HOTSPOT_COLUMNS).agg(F.sum("n").alias("n"), F.sum("f").alias("f"))
+    return marked.withColumns({c: F.struct(F.col(c).alias("value")) for c in HOTSPOT_COLUMNS if c not in MANY_VALUED})
+
+
 def failure_hotspots(logs: DataFrame, min_failures: int = 5, limit: float = 4) -> DataFrame:
     """Groups of requests that fail more often than their hour does, for each UTC hour.
 
     A group fixes one or more of endpoint, method, client program and address.
     It stands out when its failures exceed the hour's share by ``limit``
     standard deviations.  Groups inside a wider group that stands out are left
-    out.  Requests alike in all four columns are counted first, so a busy
-    client is one row before the columns are combined.
+    out.
+
+    A value with fewer than ``min_failures`` failures in its hour is in no
+    group that stands out.  Most addresses and endpoints are such values, so
+    they are counted together before the columns are combined.
     """
     columns = list(HOTSPOT_COLUMNS)
     counts = [F.sum("n").alias("n"), F.sum("f").alias("f")]
     alike = logs.groupBy(F.date_trunc("hour", "timestamp").alias("hour_start"), *columns).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("status_code") >= ERROR_STATUS).alias("f")
     )
+    stored = fresh_dir(logs.sparkSession, "hotspots")
+    alike.write.parquet(stored)
+    alike = logs.sparkSession.read.parquet(stored)
     fixed = [list(c) for k in range(1, len(columns) + 1) for c in combinations(columns, k)]
     # A set bit of the grouping id marks an open column, the last column being bit 0.
-    groups = alike.groupingSets([["hour_start", *c] for c in fixed], "hour_start", *columns).agg(*counts, F.grouping_id().alias("open"))
+    bits = {c: 2**k for k, c in enumerate(reversed(columns))}
+    groups = join_rare_values(alike, min_failures).groupingSets([["hour_start", *c] for c in fixed], "hour_start", *columns).agg(*counts, F.grouping_id().alias("open"))
     hours = alike.groupBy("hour_start").agg((F.sum("f") / F.sum("n")).alias("p"))
     n, f, p = F.col("n"), F.col("f"), F.col("p")
     unusual = f - n * p > F.lit(float(limit)) * F.sqrt(n * p * (1 - p))
-    found = groups.where(f >= min_failures).join(hours, "hour_start").where(unusual)
+    frequent = reduce(and_, (F.col(c).isNotNull() | (F.col("open").bitwiseAND(F.lit(b)) != 0) for c, b in bits.items()))
+    found = groups.where(frequent & (f >= min_failures)).join(hours, "hour_start").where(unusual)
+    found = cut_lineage(found.withColumns({c: F.col(c)["value"] for c in columns}))
 
     # Every wider group of a found one: the same values with more columns open.
     more = F.filter(F.sequence(F.lit(1), F.lit(2 ** len(columns) - 2)), lambda m: (m.bitwiseAND(F.col("open")) == F.col("open")) & (m != F.col("open")))
-    bits = {c: 2**k for k, c in enumerate(reversed(columns))}
     wider = found.select("hour_start", *columns, "open", F.explode(more).alias("wide"))
     kept = [F.when(F.col("wide").bitwiseAND(F.lit(b)) == 0, F.col(c)).alias(f"wide_{c}") for c, b in bits.items()]
     wider = wider.select("hour_start", *columns, "open", "wide", *kept)

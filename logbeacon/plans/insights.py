@@ -16,7 +16,7 @@ from logbeacon.operators.reviews import detector_accuracy, latency_thresholds
 from logbeacon.operators.scoring import cluster_scores, rule_scores
 from logbeacon.operators.verdicts import classify, request_features, train_classifier
 from logbeacon.plans.common import prepare
-from logbeacon.plans.jobs import ENRICHED_TABLE_COLUMNS
+from logbeacon.plans.jobs import ENRICHED_TABLE_COLUMNS, ROWS_PER_TASK
 from logbeacon.session import fresh_dir
 from logbeacon.sources import writers
 from logbeacon.sources.tables import anomaly_reviews, model_centres, request_logs
@@ -27,9 +27,12 @@ def _requests(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
     Replays are equal in every column and differ from other requests in
     ``log_id``, so only the columns that a report needs are read and shuffled.
+    More rows are spread over more tasks, as each task holds its rows in memory.
     """
     prepare(spark)
-    return distinct_request_logs(timed_logs(request_logs(spark, data_dir)).select("log_id", "timestamp", *columns))
+    logs = request_logs(spark, data_dir)
+    tasks = max(spark.sparkContext.defaultParallelism, -(-logs.count() // ROWS_PER_TASK))
+    return distinct_request_logs(timed_logs(logs).select("log_id", "timestamp", *columns).repartition(tasks, "log_id"))
 
 
 def run_incident_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logbeacon.operators import verdicts
+from logbeacon.operators.failures import failure_hotspots, join_rare_values
 from logbeacon.operators.reviews import detector_accuracy
 from logbeacon.operators.scoring import rule_scores
 from logbeacon.plans import insights, scoring
@@ -87,3 +88,16 @@ def test_classifier_repeats_the_only_verdict_it_knows(spark, small_dir, verdict)
     classifier = verdicts.train_classifier(features, reviews, dt.datetime(2026, 3, 11, tzinfo=dt.timezone.utc))
     got = verdicts.classify(features, classifier).select("anomaly_score", "is_anomaly").distinct().collect()
     assert [tuple(r) for r in got] == [(float(verdict or 0), bool(verdict))]
+
+
+def test_values_with_few_failures_are_counted_together(spark):
+    hour = dt.datetime(2026, 3, 1, 7, tzinfo=dt.timezone.utc)
+    # Per address and endpoint: requests and failures of one hour; NULL is a value like others.
+    quiet = [(hour, f"/page/{i}", "GET", "agent", f"198.51.100.{i}", 1, i % 2) for i in range(200)]
+    failing = [(hour, None, "GET", "agent", "192.0.2.1", 9, 9), (hour, "/page/1", "GET", "agent", None, 9, 9)]
+    alike = spark.createDataFrame(quiet + failing, "hour_start timestamp, endpoint string, method string, user_agent string, ip string, n long, f long")
+    got = {(r["endpoint"], r["ip"]): (r["n"], r["f"]) for r in join_rare_values(alike, 5).select("endpoint", "ip", "n", "f").collect()}
+    assert got == {(None, None): (199, 99), (("/page/1",), None): (1, 1), ((None,), ("192.0.2.1",)): (9, 9), (("/page/1",), (None,)): (9, 9)}
+    logs = alike.selectExpr("*", "explode(sequence(1, n)) AS k").selectExpr("hour_start AS timestamp", "endpoint", "method", "user_agent", "ip", "IF(k <= f, 500, 200) AS status_code")
+    found = {(r["attributes"], r["endpoint"], r["ip"], r["requests"], r["failures"]) for r in failure_hotspots(logs, limit=2).collect()}
+    assert found == {("endpoint", None, None, 9, 9), ("endpoint", "/page/1", None, 10, 10), ("ip", None, "192.0.2.1", 9, 9), ("ip", None, None, 9, 9)}
