@@ -14,7 +14,7 @@ from logbeacon.operators.upkeep import maintain_log_table
 from logbeacon.plans import jobs
 from logbeacon.plans.jobs import ENRICHED_TABLE_COLUMNS
 from logbeacon.sources.tables import log_messages, request_logs
-from logbeacon.streaming import replay
+from logbeacon.streaming import hours, replay
 from logbeacon.streaming.hours import add_to_hours, next_batch, read_hours
 from logbeacon.streaming.pipelines import enriched_messages
 from logbeacon.streaming.records import record_ranges
@@ -115,6 +115,22 @@ def test_small_files_are_written_by_more_tasks_for_more_rows(spark, small_dir, s
     assert max(Counter(f.rsplit("/", 1)[0] for f in files).values()) <= jobs.SMALL_FILES
 
 
+def test_hours_are_written_by_more_tasks_for_more_rows(spark, small_dir, scratch, monkeypatch):
+    monkeypatch.setattr(hours, "ROWS_PER_TASK", 50)
+    rows = timed_logs(request_logs(spark, small_dir)).selectExpr("*", "date(timestamp) AS date", "hour(timestamp) AS hour")
+    add_to_hours(rows, f"{scratch}/t", 0)
+    add_to_hours(rows, f"{scratch}/t", 1)
+    sizes = [r["count"] for r in rows.groupBy("date", "hour").count().collect()]
+    for merged in (False, True):
+        if merged:
+            maintain_log_table(spark, f"{scratch}/t", rows.schema)
+        part = "part=2" if merged else "part=1"
+        files = list(Path(scratch, "t").rglob(f"{part}/part-*.parquet"))
+        assert len(files) == len(sizes)
+        held = Counter(p.name.split("-")[1] for p in files)
+        assert len(held) >= sum(sizes) / 50 / 2 > 2 * spark.sparkContext.defaultParallelism
+
+
 def test_replay_of_an_empty_span(spark, small_dir, scratch):
     moment = dt.datetime(2020, 1, 1, tzinfo=UTC)
     assert replay_topic_span(log_messages(spark, small_dir), f"{scratch}/t", f"{scratch}/p", moment, moment).count() == 0
