@@ -16,11 +16,12 @@ import threading
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import reduce
 from itertools import islice
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from logbeacon.functions.categories import log_level
@@ -149,8 +150,10 @@ def run_recent_anomalies(
     return _shipped(spark, data_dir, RECENT_ANOMALIES, interval, as_of)
 
 
-SQL_ON_FILES = "spark.sql.runSQLOnFiles"
-TEXTS_AT_ONCE = 256
+# Both are off while submitted texts run.
+BOX_SETTINGS = ("spark.sql.runSQLOnFiles", "spark.sql.unionOutputPartitioning")
+TEXTS_AT_ONCE = 512
+TEXTS_PER_JOB = 32
 OUTCOME_SCHEMA = "text_id long, status string, error string"
 SQL_BOX_COLUMNS = ["request_id", "client_id", "status", "error", "row"]
 
@@ -206,27 +209,35 @@ def _time_limit(spark: SparkSession, seconds: float | None):
         timer.cancel()
 
 
-def _run_one(spark: SparkSession, text_id: int, text: str | None, output: str, seconds: float | None) -> tuple[int, str, str | None]:
-    status, error, rows = query_box_result(spark, text)
-    if rows is None:
-        return text_id, status, error
+def _run_together(spark: SparkSession, texts: list[Row], output: str, seconds: float | None) -> list[tuple[int, str, str | None]]:
+    """Run some texts as one Spark job; if it fails, each half of them on its own."""
+    planned = {r["text_id"]: query_box_result(spark, r["query_text"]) for r in texts}
+    results = [rows.select(F.lit(i).cast("long").alias("text_id"), "row") for i, (_, _, rows) in planned.items() if rows is not None]
+    done = [(i, status, error) for i, (status, error, _) in planned.items()]
+    if not results:
+        return done
     try:
         with _time_limit(spark, seconds):
-            rows.write.mode("overwrite").parquet(f"{output}/rows/text_id={text_id}")
+            reduce(DataFrame.union, results).write.parquet(f"{output}/rows/job={uuid.uuid4().hex}")
     except (PySparkException, Py4JJavaError) as exc:  # errors raised while running, e.g. a failed cast
-        return text_id, "failed", str(exc)
-    return text_id, "ok", None
+        if len(texts) == 1:
+            return [(texts[0]["text_id"], "failed", str(exc))]
+        half = len(texts) // 2
+        return _run_together(spark, texts[:half], output, seconds) + _run_together(spark, texts[half:], output, seconds)
+    return done
 
 
 @contextmanager
-def _tables_only(spark: SparkSession):
-    """Refuse file paths in place of table names while submitted texts run."""
-    before = spark.conf.get(SQL_ON_FILES)
-    spark.conf.set(SQL_ON_FILES, "false")
+def _box_settings(spark: SparkSession):
+    """Refuse file paths in place of table names, and keep the texts of one job in separate tasks."""
+    before = {name: spark.conf.get(name) for name in BOX_SETTINGS}
+    for name in BOX_SETTINGS:
+        spark.conf.set(name, "false")
     try:
         yield
     finally:
-        spark.conf.set(SQL_ON_FILES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def sql_box(
@@ -236,21 +247,26 @@ def sql_box(
 
     One output row per result row (``row`` is the row as JSON), or a single
     row with NULL ``row`` for a rejected, failed or empty result.  Identical
-    texts run once.  Texts are fetched and run a batch at a time; each is its
-    own Spark job writing its rows to its own folder under ``output``, so
-    neither all texts nor any result passes through the driver at once.  A text
-    that runs longer than ``seconds_per_text`` is stopped and comes back as
-    ``failed``; the others go on.
+    texts run once.  Texts are fetched and run a batch at a time and write their
+    rows to folders under ``output``, so neither all texts nor any result passes
+    through the driver at once.
+
+    Texts that begin alike run in one Spark job, in which a grouping that
+    several of them share, as when only their limits differ, reads the log
+    once.  With ``seconds_per_text`` each text is its own job; one that runs
+    longer is stopped and comes back as ``failed``, and the others go on.
     """
     numbered = submissions.select("query_text").distinct().select(F.monotonically_increasing_id().alias("text_id"), "query_text")
     numbered.write.parquet(f"{output}/texts")
     texts = spark.read.parquet(f"{output}/texts")
     workers = concurrency or max(1, min(16, spark.sparkContext.defaultParallelism))
-    waiting, any_rows = texts.toLocalIterator(), False
+    waiting, any_rows = texts.orderBy("query_text").toLocalIterator(), False
+    together = TEXTS_PER_JOB if seconds_per_text is None else 1
     spark.createDataFrame([], OUTCOME_SCHEMA).write.parquet(f"{output}/outcomes")
-    with _tables_only(spark), ThreadPoolExecutor(max_workers=workers) as pool:
+    with _box_settings(spark), ThreadPoolExecutor(max_workers=workers) as pool:
         while batch := list(islice(waiting, TEXTS_AT_ONCE)):
-            done = list(pool.map(lambda r: _run_one(spark, r["text_id"], r["query_text"], output, seconds_per_text), batch))
+            groups = [batch[i : i + together] for i in range(0, len(batch), together)]
+            done = [one for group in pool.map(lambda g: _run_together(spark, g, output, seconds_per_text), groups) for one in group]
             spark.createDataFrame(done, OUTCOME_SCHEMA).write.mode("append").parquet(f"{output}/outcomes")
             any_rows = any_rows or any(status == "ok" for _, status, _ in done)
     outcomes = spark.read.schema(OUTCOME_SCHEMA).parquet(f"{output}/outcomes")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
+from pathlib import Path
 
 from logbeacon.plans import sql
 from logbeacon.sources.tables import request_logs
@@ -53,3 +54,16 @@ def test_a_runaway_text_is_stopped_alone(spark, scratch):
     texts = ["SELECT count(*) FROM range(1000000) a JOIN range(100000) b ON a.id * b.id % 7 = 3", "SELECT 1 AS one"]
     out = sql.sql_box(spark, submissions(spark, texts), f"{scratch}/box", seconds_per_text=10).collect()
     assert {r["request_id"]: r["status"] for r in out} == {0: "failed", 1: "ok"}
+
+
+def test_texts_run_together_and_one_that_fails_alone(spark, small_dir, scratch):
+    sql.register_log_views(spark, request_logs(spark, small_dir))
+    # Made-up submissions: equal but for their limits; the last one fails while it runs.
+    texts = [f"SELECT method, count(*) AS n FROM logs GROUP BY method ORDER BY n DESC, method LIMIT {k}" for k in (1, 2, 3)]
+    sql.sql_box(spark, submissions(spark, texts), f"{scratch}/together")
+    assert len(list(Path(scratch, "together", "rows").iterdir())) == 1
+    failing = "SELECT raise_error(endpoint) AS n FROM logs"
+    out = sql.sql_box(spark, submissions(spark, [*texts, failing]), f"{scratch}/box").collect()
+    assert Counter((r["request_id"], r["status"]) for r in out) == {(0, "ok"): 1, (1, "ok"): 2, (2, "ok"): 3, (3, "failed"): 1}
+    for i, text in enumerate(texts):
+        assert sorted(r["row"] for r in out if r["request_id"] == i) == sorted(spark.sql(text).toJSON().collect())
